@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from eventlens.session import ship_package
+
 
 @F.pandas_udf(DoubleType())
 def mean_of_parts(sums: pd.Series, counts: pd.Series) -> float:
@@ -57,6 +59,7 @@ def mean_by_key_udaf(spark: SparkSession, readings: DataFrame, key: str = "id",
                      value: str = "temperature", parts: int = 64,
                      view: str = "udaf_readings") -> DataFrame:
     """Mean of ``value`` per key through the registered user aggregate."""
+    ship_package(spark)
     _, merge = register_mean_aggregates(spark)
     readings.createOrReplaceTempView(view)
     return spark.sql(MEAN_BY_KEY_SQL.format(key=key, value=value, parts=int(parts),
@@ -93,6 +96,8 @@ def map_with_resource(df: DataFrame, factory: Callable[[], object], schema: Stru
     ``process(pyarrow.RecordBatch) -> pyarrow.RecordBatch``.  The output
     does not depend on how rows are partitioned.
     """
+    ship_package(df.sparkSession)
+
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with factory() as resource:
             for batch in batches:

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.operators.prefix import Running, running
+from eventlens.session import ship_package
 
 
 def tumble_start(ts: str | Column, size_ms: int) -> Column:
@@ -82,17 +84,22 @@ def slide_views_per_visitor(clicks: DataFrame, size_ms: int = 10000, slide_ms: i
 
 def slide_unique_estimate(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 2000,
                           user: str = "user_id", ts: str = "ts_ms",
-                          rsd: float = 0.01) -> DataFrame:
-    """Per sliding window: exact rows and a HyperLogLog++ distinct estimate.
-
-    The sketch is a fixed-size mergeable aggregate, so memory per window does
-    not grow with the number of users.  The estimate is kept within
-    ``[1, rows]``, which always holds for the true value.
+                          lg_config_k: int = 12) -> DataFrame:
+    """Per sliding window: exact rows and a HyperLogLog distinct estimate.
+
+    The sketch (Apache DataSketches HLL, 2^lg_config_k buckets) is a
+    mergeable aggregate of bounded size, so memory per window does not grow
+    with the number of users, and partial sketches combine before the
+    shuffle.  Small windows stay in the sketch's coupon-list mode, which is
+    practically exact; large ones have a relative standard error of about
+    1.04 / 2^(lg_config_k / 2), 1.6% at the default.  The estimate is kept
+    within ``[1, rows]``, which always holds for the true value.
     """
     w = _with_slide(clicks.select(user, ts), ts, size_ms, slide_ms)
     out = w.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("pv"), F.approx_count_distinct(user, rsd).alias("__est"))
-    est = F.least(F.greatest(F.col("__est"), F.lit(1)), F.col("pv")).cast("double")
+        F.count(F.lit(1)).alias("pv"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k)).alias("_est"))
+    est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("pv")).cast("double")
     return out.select("window_start", "window_end", "pv", est.alias("uv_est"))
 
 
@@ -164,11 +171,47 @@ def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataF
     """Hand all rows of each (key, tumbling window) to one call of ``fn``.
 
     ``fn`` receives a pandas DataFrame with the group's rows plus
-    ``window_start`` and ``window_end`` and returns rows of ``schema``.  The
-    group is bounded by the window length, not by the size of the data.
+    ``window_start`` and ``window_end`` and returns rows of ``schema``.
+    Rows are hash-partitioned by group and sorted inside each partition, so
+    a group's rows are contiguous; Arrow batches stream through one Python
+    worker per partition, which cuts them into whole groups.  Only one group
+    (plus one batch) is held at a time, and there is no per-group round trip
+    between the JVM and Python.
     """
-    w = _with_tumble(readings, ts, size_ms)
-    return w.groupBy(key, "window_start").applyInPandas(fn, schema)
+    spark = readings.sparkSession
+    ship_package(spark)
+    groups = [key, "window_start"]
+    # A fixed partition count keeps every core busy with Python work; adaptive
+    # coalescing would merge small partitions by bytes into a few tasks.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    arranged = (_with_tumble(readings, ts, size_ms)
+                .repartition(parts, *groups).sortWithinPartitions(*groups))
+
+    def group_starts(frame: pd.DataFrame) -> np.ndarray:
+        change = np.zeros(len(frame), dtype=bool)
+        change[0] = True
+        for col in groups:
+            codes, _ = pd.factorize(frame[col], use_na_sentinel=False)
+            change[1:] |= codes[1:] != codes[:-1]
+        return np.flatnonzero(change)
+
+    def per_partition(batches):
+        pending = None
+        for batch in batches:
+            frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            if not len(frame):
+                continue
+            starts = group_starts(frame)
+            bounds = list(starts) + [len(frame)]
+            pending = frame.iloc[bounds[-2]:]
+            done = [fn(frame.iloc[a:b]) for a, b in zip(bounds[:-2], bounds[1:-1])]
+            if done:
+                yield pd.concat(done, ignore_index=True)
+        if pending is not None and len(pending):
+            yield fn(pending)
+
+    return arranged.mapInPandas(per_partition, schema)
 
 
 def window_row_count(group: pd.DataFrame) -> pd.DataFrame:

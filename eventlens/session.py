@@ -78,3 +78,33 @@ def to_local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Operators that run Python on executors (Arrow-batched maps, pandas
+    aggregates, per-partition writers) pickle references to functions of this
+    package.  The package is zipped once per application and added with
+    ``addPyFile``, as ``spark-submit --py-files`` would do.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="eventlens-pkg-")
+    archive = os.path.join(folder, "eventlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    rel = os.path.relpath(full, os.path.dirname(root))
+                    zf.write(full, rel)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
