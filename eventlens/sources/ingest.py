@@ -10,15 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.parse import (is_blank_line, parse_click_csv_line, parse_click_line,
-                                       parse_sensor_line)
+from eventlens.functions.parse import (is_blank_line, parse_click_csv_lines, parse_click_lines,
+                                       parse_sensor_lines)
 from eventlens.functions.text import millis_timestamp, seconds_floor_timestamp
 
-_P = "__parsed"
-
 
 @dataclass(frozen=True)
 class Parsed:
@@ -38,31 +36,20 @@ class Parsed:
                 .select("seq", "line", "reason"))
 
 
-def _parse(lines: DataFrame, parsed: Column, fields: list[str],
-           extra: dict[str, Column] | None = None) -> DataFrame:
-    out = lines.select("seq", "line", parsed.alias(_P))
-    out = out.select("seq", "line", *[F.col(f"{_P}.{f}").alias(f) for f in fields],
-                     F.col(f"{_P}.reason").alias("reason"))
-    for name, expr in (extra or {}).items():
-        out = out.withColumn(name, expr)
-    return out
-
-
 def ingest_sensor_lines(lines: DataFrame, unit: str = "ms") -> Parsed:
     """Comma-separated ``id,timestamp,temperature`` lines into readings.
 
     ``unit`` is the unit of the timestamp field, ``ms`` or ``s``; output
     times are always epoch milliseconds.
     """
-    parsed = _parse(lines, parse_sensor_line(F.col("line"), unit),
-                    ["id", "ts_ms", "temperature"])
+    parsed = parse_sensor_lines(lines.select("seq", "line"), unit=unit)
     return Parsed(parsed, ("id", "ts_ms", "temperature"))
 
 
 def ingest_click_lines(lines: DataFrame) -> Parsed:
     """Space-separated ``user url timestamp`` lines into page views."""
-    parsed = _parse(lines, parse_click_line(F.col("line")), ["user_id", "url", "ts_ms"],
-                    {"event_time": millis_timestamp("ts_ms")})
+    parsed = parse_click_lines(lines.select("seq", "line"))
+    parsed = parsed.withColumn("event_time", millis_timestamp("ts_ms"))
     return Parsed(parsed, ("user_id", "url", "ts_ms", "event_time"))
 
 
@@ -74,8 +61,8 @@ def scan_click_csv(lines: DataFrame) -> Parsed:
     time is the epoch time truncated to whole seconds.
     """
     kept = lines.where(~is_blank_line(F.col("line")) | F.col("line").isNull())
-    parsed = _parse(kept, parse_click_csv_line(F.col("line")), ["user_id", "url", "ts_ms"],
-                    {"event_time": seconds_floor_timestamp("ts_ms")})
+    parsed = parse_click_csv_lines(kept.select("seq", "line"))
+    parsed = parsed.withColumn("event_time", seconds_floor_timestamp("ts_ms"))
     return Parsed(parsed, ("user_id", "url", "ts_ms", "event_time"))
 
 
