@@ -69,16 +69,23 @@ def _execute(spark, url: str, properties: dict[str, str], statements: list[str])
 
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
                 properties: dict[str, str] | None = None, dialect: str = "merge",
-                staging: str | None = None) -> None:
+                staging: str | None = None, staging_column_types: str | None = None) -> None:
     """Upsert ``df`` into ``table`` keyed by ``keys``; other columns are values.
 
     ``df`` must hold at most one row per key (for example the latest value
     per key); the target table must exist with a unique key on ``keys``.
+    ``staging_column_types`` overrides column types of the staging table
+    (for example ``"id VARCHAR(200)"`` where the database's default text type
+    cannot be compared with the target's key type).
     """
     properties = dict(properties or {})
     values = [c for c in df.columns if c not in keys]
     stage = staging or f"{table}_stage_{uuid.uuid4().hex[:12]}"
-    df.write.jdbc(url, stage, mode="overwrite", properties=properties)
+    writer = df.write.format("jdbc").mode("overwrite").option("url", url) \
+        .option("dbtable", stage).options(**properties)
+    if staging_column_types:
+        writer = writer.option("createTableColumnTypes", staging_column_types)
+    writer.save()
     _execute(df.sparkSession, url, properties,
              [merge_statement(table, stage, keys, values, dialect), f"DROP TABLE {stage}"])
 
