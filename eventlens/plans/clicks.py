@@ -11,7 +11,8 @@ from eventlens.operators.changelog import count_changelog
 from eventlens.operators.joins import join_feeds
 from eventlens.operators.transforms import click_records, reading_records
 from eventlens.sources.ingest import ingest_click_lines, register_click_table, scan_click_csv
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, stream_stored_table
+from eventlens.streaming import runner
 
 
 def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,6 +40,18 @@ def replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_views(spark, base_dir).select("seq", "user_id", "url", "ts_ms")
 
 
+def streamed_replay_job(spark: SparkSession, base_dir: str,
+                        max_files_per_trigger: int = 1) -> DataFrame:
+    """The stored click stream replayed through a streaming query, every row once.
+
+    Each micro-batch reads at most ``max_files_per_trigger`` files and is
+    stored under its batch id; the result is the union of the stored batches.
+    """
+    stream = stream_stored_table(spark, base_dir, "page_views", max_files_per_trigger)
+    out, _ = runner.run_to_end(stream.select("seq", "user_id", "url", "ts_ms"))
+    return runner.read_appended(spark, out)
+
+
 def text_record_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings and page views as their fixed text records."""
     readings = read_table(spark, base_dir, "sensor_readings")

@@ -8,7 +8,9 @@ from eventlens.operators.aggregates import word_count, write_word_counts
 from eventlens.operators.rolling import word_count_running
 from eventlens.operators.transforms import line_lengths
 from eventlens.session import new_work_path
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, stream_stored_table
+from eventlens.streaming import jobs as stream_jobs
+from eventlens.streaming import runner
 
 
 def text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,3 +39,15 @@ def word_count_file_job(spark: SparkSession, base_dir: str,
     path = out_path or new_work_path(spark, "word-counts")
     write_word_counts(word_count(text_lines(spark, base_dir)), path)
     return spark.read.parquet(path)
+
+
+def live_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word totals maintained by a streaming query over the stored lines.
+
+    The stream runs to the end of the available input with its own checkpoint
+    under the shared folder, writing updated totals per micro-batch; the
+    result is the latest total of every word.
+    """
+    lines = stream_stored_table(spark, base_dir, "text_lines", max_files_per_trigger=1)
+    out, _ = runner.run_to_end(stream_jobs.word_totals(lines), output_mode="update")
+    return runner.read_latest(spark, out, ["word"])

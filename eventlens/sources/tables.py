@@ -55,3 +55,22 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def stream_stored_table(spark: SparkSession, base_dir: str, name: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a stored table, whether it is one Parquet file or a folder of them.
+
+    A single file is picked out of ``base_dir`` with a file-name filter; a
+    folder is streamed as it grows.
+    """
+    path = table_path(base_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return stream_table(spark, path, name, max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(base_dir)

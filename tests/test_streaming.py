@@ -131,3 +131,14 @@ def test_stream_table_reads_explicit_schema(spark, sf0001, tmp_path, files):
                                str(tmp_path / "o"), str(tmp_path / "c"))
     assert runner.read_appended(spark, out).count() == \
         read_table(spark, sf0001, "text_lines").count()
+
+
+def test_registered_stream_jobs_match_batch(spark, sf0001):
+    from eventlens.plans import clicks, text
+    got = text.live_word_count_job(spark, sf0001).toPandas()
+    want = text.word_count_job(spark, sf0001).toPandas()
+    assert_same_rows(got, want, ["word", "count"])
+    replayed = clicks.streamed_replay_job(spark, sf0001)
+    stored = clicks.replay_job(spark, sf0001)
+    assert replayed.count() == stored.count()
+    assert replayed.exceptAll(stored).count() == 0
