@@ -56,14 +56,17 @@ def utf16_length(c: Column | str) -> Column:
 
 
 # Body of the string fingerprint, shared by the SQL function and the
-# DataFrame helper.  h folds the UTF-16 code units as h * 31 + unit modulo
-# 2^32 (long arithmetic, so ANSI mode never overflows); the result is
-# h * factor modulo 2^32 read as a signed 32-bit integer.
+# DataFrame helper.  The code points of s are folded as UTF-16 code units:
+# h = h * 31 + unit modulo 2^32 (long arithmetic, so ANSI mode never
+# overflows); a code point beyond U+FFFF is its surrogate pair, folded in one
+# step as h * 31^2 + high * 31 + low.  The result is h * factor modulo 2^32
+# read as a signed 32-bit integer.
 STRING_HASH_SQL = (
-    "CAST(pmod(CAST(aggregate("
-    "transform(regexp_extract_all(hex(encode({s}, 'UTF-16BE')), '(.{{4}})', 1), "
-    "u -> CAST(conv(u, 16, 10) AS BIGINT)), "
-    "CAST(0 AS BIGINT), (h, u) -> pmod(h * 31 + u, " + str(_TWO_32) + ")) AS DECIMAL(38, 0)) "
+    "CAST(pmod(CAST(CASE WHEN char_length({s}) = 0 THEN CAST(0 AS BIGINT) ELSE aggregate("
+    "transform(sequence(1, char_length({s})), i -> CAST(ascii(substring({s}, i, 1)) AS BIGINT)), "
+    "CAST(0 AS BIGINT), (h, c) -> CASE WHEN c < 65536 THEN pmod(h * 31 + c, " + str(_TWO_32) + ") "
+    "ELSE pmod(h * 961 + (55296 + shiftright(c - 65536, 10)) * 31 + 56320 + ((c - 65536) & 1023), "
+    + str(_TWO_32) + ") END) END AS DECIMAL(38, 0)) "
     "* {factor} + " + str(_TWO_31) + ", " + str(_TWO_32) + ") - " + str(_TWO_31) + " AS INT)"
 )
 
@@ -74,12 +77,20 @@ def java_string_hash(c: Column | str, factor: int = 1) -> Column:
     The same arithmetic as :data:`STRING_HASH_SQL`, built from columns.
     """
     s = _col(c)
-    units = F.transform(
-        F.regexp_extract_all(F.hex(F.encode(s, "UTF-16BE")), F.lit("(.{4})"), 1),
-        lambda u: F.conv(u, 16, 10).cast("bigint"))
-    h = F.aggregate(units, F.lit(0).cast("bigint"),
-                    lambda acc, u: F.pmod(acc * 31 + u, F.lit(_TWO_32)))
-    wrapped = F.pmod(h.cast("decimal(38,0)") * F.lit(int(factor)) + F.lit(_TWO_31), F.lit(_TWO_32))
+    n = F.char_length(s)
+    points = F.transform(F.sequence(F.lit(1), n),
+                         lambda i: F.ascii(F.substring(s, i, 1)).cast("bigint"))
+    two32 = F.lit(_TWO_32)
+
+    def fold(h, cp):
+        off = cp - 65536
+        pair = (F.lit(0xD800) + F.shiftright(off, 10)) * 31 + F.lit(0xDC00) + off.bitwiseAND(1023)
+        return F.when(cp < 65536, F.pmod(h * 31 + cp, two32)).otherwise(
+            F.pmod(h * 961 + pair, two32))
+
+    h = F.when(n == 0, F.lit(0).cast("bigint")).otherwise(
+        F.aggregate(points, F.lit(0).cast("bigint"), fold))
+    wrapped = F.pmod(h.cast("decimal(38,0)") * F.lit(int(factor)) + F.lit(_TWO_31), two32)
     return (wrapped - F.lit(_TWO_31)).cast("int")
 
 
