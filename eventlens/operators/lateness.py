@@ -69,8 +69,9 @@ def late_window_updates(classified: DataFrame, key: str = "url",
 
 
 def dropped_rows(classified: DataFrame) -> DataFrame:
-    """The side output: rows whose window had expired when they arrived."""
-    return classified.where(F.col("lateness_class") == DROPPED)
+    """The side output: rows whose window had expired when they arrived, as they came."""
+    return (classified.where(F.col("lateness_class") == DROPPED)
+            .drop("window_start", "window_end", "lateness_class"))
 
 
 def lateness_audit(classified: DataFrame, key: str = "url") -> DataFrame:
@@ -96,3 +97,18 @@ def closed_window_counts(clicks: DataFrame, size_ms: int = 10000, delay_ms: int
                                & (F.col("window_end") + F.lit(int(delay_ms)) <= high))
     return counted.groupBy(key, "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("views"))
+
+
+def write_late_outputs(classified: DataFrame, counts_path: str, side_path: str,
+                       work_path: str, key: str = "url") -> None:
+    """Write the window firings and the side output of expired rows.
+
+    The classified rows are first written once to ``work_path`` (a folder in
+    the shared storage), which cuts the lineage: both outputs read that table
+    instead of classifying the log twice.
+    """
+    spark = classified.sparkSession
+    classified.write.mode("overwrite").parquet(work_path)
+    stored = spark.read.parquet(work_path)
+    late_window_updates(stored, key).write.mode("overwrite").parquet(counts_path)
+    dropped_rows(stored).write.mode("overwrite").parquet(side_path)

@@ -52,9 +52,12 @@ class Running:
 
 
 def seq_bucket(order_col: str, span: int) -> Column:
-    """Bucket number of a non-negative integer ordering column."""
+    """Bucket of an integer ordering column: its floor to a multiple of ``span``.
+
+    Exact integer arithmetic (no division), increasing with the column.
+    """
     c = F.col(order_col).cast("bigint")
-    return ((c - F.pmod(c, F.lit(span))) / F.lit(span)).cast("bigint")
+    return c - F.pmod(c, F.lit(int(span)).cast("bigint"))
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Running],

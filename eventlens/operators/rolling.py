@@ -90,9 +90,9 @@ def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2, key: s
     if span < size:
         raise ValueError("span must be at least the window size")
     numbered = running(readings, [key], ["seq"], {"n": Running("count", F.lit(1))}, span=span)
-    block = ((F.col("n") - 1) / F.lit(span)).cast("bigint")
     offset = F.pmod(F.col("n") - 1, F.lit(span))
-    homes = F.when(offset >= F.lit(span - (size - 1)), F.array(block, block + 1)) \
+    block = F.col("n") - 1 - offset
+    homes = F.when(offset >= F.lit(span - (size - 1)), F.array(block, block + span)) \
         .otherwise(F.array(block))
     spread = numbered.select("seq", key, "n", value, block.alias("home"),
                              F.explode(homes).alias("block"))
@@ -117,7 +117,7 @@ def every_n_avg(clicks: DataFrame, n: int = 5, reset: bool = False, key: str = "
     if reset:
         numbered = running(clicks, [key], ["seq"], {"k": Running("count", F.lit(1))},
                            span=span)
-        blocks = numbered.withColumn("__block", ((F.col("k") - 1) / F.lit(n)).cast("bigint"))
+        blocks = numbered.withColumn("__block", F.col("k") - 1 - F.pmod(F.col("k") - 1, F.lit(n)))
         agg = blocks.groupBy(key, "__block").agg(
             F.count(F.lit(1)).alias("__rows"), F.sum(exact).alias("__sum"),
             F.max(F.struct("k", "seq")).alias("__last"))

@@ -10,6 +10,7 @@ folds use ``applyInPandasWithState``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -83,3 +84,155 @@ def keyed_readings_fold(readings: DataFrame, threshold: float = 10.0) -> DataFra
     return (readings.select("seq", "id", "temperature").groupBy("id")
             .applyInPandasWithState(_fold_readings(threshold), RUNNING_OUTPUT, RUNNING_STATE,
                                     "append", GroupStateTimeout.NoTimeout))
+
+
+READING_FOLD_OUTPUT = (
+    "seq long, id string, ts_ms long, temperature double, n long, max_temp double, "
+    "first_ts long, best_seq long, best_ts long, best_temp double, prev_temp double, "
+    "last_avg double, mean_changed boolean, old_mean double, new_mean double")
+READING_FOLD_STATE = (
+    "n long, max_temp double, first_ts long, best_seq long, best_ts long, best_temp double, "
+    "last_temp double, recent array<double>, total string")
+
+
+def _fold_all_readings(window: int, scale: int):
+    quantum = Decimal(1).scaleb(-scale)
+
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+             ) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        if state.exists:
+            n, mx, first, bseq, bts, btemp, last, recent, total = state.get
+            recent, total = list(recent), Decimal(total)
+        else:
+            n, mx, first, bseq, bts, btemp, last, recent, total = (
+                0, None, None, None, None, None, None, [], Decimal(0))
+        out = []
+        for seq, ts, temp in zip(rows["seq"].tolist(), rows["ts_ms"].tolist(),
+                                 rows["temperature"].tolist()):
+            exact = Decimal(repr(temp)).quantize(quantum)
+            old_total, n = total, n + 1
+            total += exact
+            if n == 1:
+                first = ts
+            if mx is None or temp > mx:
+                mx = temp
+            if btemp is None or temp > btemp:
+                bseq, bts, btemp = seq, ts, temp
+            recent = (recent + [temp])[-window:]
+            changed = n > 1 and exact * (n - 1) != old_total
+            out.append((seq, key[0], ts, temp, n, mx, first, bseq, bts, btemp, last,
+                        sum(recent) / len(recent), changed,
+                        float(old_total) / (n - 1) if n > 1 else None, float(total) / n))
+            last = temp
+        state.update((n, mx, first, bseq, bts, btemp, last, recent, str(total)))
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in
+                                         READING_FOLD_OUTPUT.split(", ")])
+    return fold
+
+
+def reading_folds(readings: DataFrame, window: int = 10, scale: int = 6) -> DataFrame:
+    """Every per-sensor running value of a reading, from one stateful fold.
+
+    Per reading: its number ``n``, running maximum, the first reading's time,
+    the hottest record so far (earliest wins a tie), the previous
+    temperature, the mean of the last ``window`` readings, and whether the
+    exact running mean changed (with the old and new means).  The ordered
+    operators select from these columns, so one state store serves them all.
+    Within a micro-batch rows are ordered by ``seq``; the source must deliver
+    each sensor's rows in ``seq`` order across batches.
+    """
+    ship_package(readings.sparkSession)
+    return (readings.select("seq", "id", "ts_ms", "temperature").groupBy("id")
+            .applyInPandasWithState(_fold_all_readings(window, scale), READING_FOLD_OUTPUT,
+                                    READING_FOLD_STATE, "append", GroupStateTimeout.NoTimeout))
+
+
+def hottest_so_far(folds: DataFrame) -> DataFrame:
+    return folds.select("seq", "id", F.col("best_seq").alias("max_seq"),
+                        F.col("best_ts").alias("max_ts_ms"),
+                        F.col("best_temp").alias("max_temperature"))
+
+
+def running_max_first_time(folds: DataFrame) -> DataFrame:
+    return folds.select("seq", "id", F.col("first_ts").alias("ts_ms"),
+                        F.col("max_temp").alias("temperature"))
+
+
+def running_max_own_time(folds: DataFrame) -> DataFrame:
+    return folds.select("seq", "id", "ts_ms", F.col("max_temp").alias("temperature"))
+
+
+def count_window_means(folds: DataFrame, slide: int = 2) -> DataFrame:
+    return folds.where(F.pmod("n", F.lit(slide)) == 0).select(
+        "seq", "id", "n", F.col("last_avg").alias("avg_temp"))
+
+
+def mean_changes(folds: DataFrame) -> DataFrame:
+    change = F.struct
+    changes = (F.when(F.col("n") == 1, F.array(change(
+        F.lit(0).alias("step"), F.lit(True).alias("is_add"), F.col("new_mean").alias("v"))))
+        .when(F.col("mean_changed"), F.array(
+            change(F.lit(0).alias("step"), F.lit(False).alias("is_add"),
+                   F.col("old_mean").alias("v")),
+            change(F.lit(1).alias("step"), F.lit(True).alias("is_add"),
+                   F.col("new_mean").alias("v")))))
+    out = folds.select("seq", "id", F.explode(changes).alias("c"))
+    return out.select("seq", F.col("c.step").alias("step"), F.col("c.is_add").alias("is_add"),
+                      "id", F.col("c.v").alias("avg_temp"))
+
+
+CLICK_FOLD_OUTPUT = ("seq long, user_id string, k long, counted boolean, total long, "
+                     "mean_ts long, block_mean long")
+CLICK_FOLD_STATE = "k long, total long, ts_sum string, recent array<long>"
+
+
+def _fold_clicks(n_every: int):
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+             ) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        k, total, ts_sum, recent = state.get if state.exists else (0, 0, "0", [])
+        ts_sum, recent = int(ts_sum), list(recent)
+        out = []
+        for seq, url, ts in zip(rows["seq"].tolist(), rows["url"].tolist(),
+                                rows["ts_ms"].tolist()):
+            k += 1
+            counted = url is not None and url == url
+            total += int(counted)
+            ts_sum += int(ts)
+            recent = (recent + [int(ts)])[-n_every:]
+            out.append((seq, key[0], k, counted, total, ts_sum // k,
+                        sum(recent) // len(recent)))
+        state.update((k, total, str(ts_sum), recent))
+        yield pd.DataFrame(out, columns=["seq", "user_id", "k", "counted", "total", "mean_ts",
+                                         "block_mean"])
+    return fold
+
+
+def click_folds(clicks: DataFrame, n_every: int = 5) -> DataFrame:
+    """Per click: the user's click number, url count so far, exact mean time so
+    far and mean time of the last ``n_every`` clicks, from one stateful fold."""
+    ship_package(clicks.sparkSession)
+    return (clicks.select("seq", "user_id", "url", "ts_ms").groupBy("user_id")
+            .applyInPandasWithState(_fold_clicks(n_every), CLICK_FOLD_OUTPUT, CLICK_FOLD_STATE,
+                                    "append", GroupStateTimeout.NoTimeout))
+
+
+def every_nth_mean(folds: DataFrame, n: int = 5, reset: bool = False) -> DataFrame:
+    value = "block_mean" if reset else "mean_ts"
+    return folds.where(F.pmod("k", F.lit(n)) == 0).select(
+        "seq", "user_id", "k", F.col(value).alias("avg_ts_ms"))
+
+
+def url_count_changes(folds: DataFrame) -> DataFrame:
+    """Changelog of the per-user url count from the click folds."""
+    change = F.struct
+    changes = (F.when(F.col("k") == 1, F.array(change(
+        F.lit(0).alias("step"), F.lit("+I").alias("kind"), F.col("total").alias("t"))))
+        .when(F.col("counted"), F.array(
+            change(F.lit(0).alias("step"), F.lit("-U").alias("kind"),
+                   (F.col("total") - 1).alias("t")),
+            change(F.lit(1).alias("step"), F.lit("+U").alias("kind"), F.col("total").alias("t")))))
+    out = folds.select("seq", "user_id", F.explode(changes).alias("c"))
+    return out.select("seq", F.col("c.step").alias("step"), F.col("c.kind").alias("kind"),
+                      "user_id", F.col("c.t").alias("total"))

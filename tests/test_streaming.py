@@ -142,3 +142,34 @@ def test_registered_stream_jobs_match_batch(spark, sf0001):
     stored = clicks.replay_job(spark, sf0001)
     assert replayed.count() == stored.count()
     assert replayed.exceptAll(stored).count() == 0
+
+
+def test_reading_folds_match_batch(spark, sf0001, tmp_path):
+    from eventlens.operators.changelog import mean_retractions
+    from eventlens.operators.rolling import (count_window_avg, rolling_max, rolling_max_by,
+                                             rolling_reduce)
+    out = staged_replay(spark, tmp_path, sf0001, "sensor_readings", jobs.reading_folds)
+    folds = runner.read_appended(spark, out)
+    readings = read_table(spark, sf0001, "sensor_readings")
+    pairs = [(jobs.hottest_so_far, rolling_max_by), (jobs.running_max_first_time, rolling_max),
+             (jobs.running_max_own_time, rolling_reduce), (jobs.count_window_means,
+                                                            count_window_avg),
+             (jobs.mean_changes, mean_retractions)]
+    for stream_view, batch_op in pairs:
+        want = batch_op(readings).toPandas()
+        got = stream_view(folds).toPandas()
+        assert_same_rows(got, want, list(want.columns))
+
+
+def test_click_folds_match_batch(spark, sf0001, tmp_path):
+    from eventlens.operators.changelog import count_changelog
+    from eventlens.operators.rolling import every_n_avg
+    out = staged_replay(spark, tmp_path, sf0001, "page_views", jobs.click_folds)
+    folds = runner.read_appended(spark, out)
+    clicks = read_table(spark, sf0001, "page_views")
+    for reset in (False, True):
+        want = every_n_avg(clicks, 5, reset).toPandas()
+        assert_same_rows(jobs.every_nth_mean(folds, 5, reset).toPandas(), want,
+                         list(want.columns))
+    want = count_changelog(clicks).toPandas()
+    assert_same_rows(jobs.url_count_changes(folds).toPandas(), want, list(want.columns))
