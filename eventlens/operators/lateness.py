@@ -14,7 +14,7 @@ scan, so the classification never orders the whole log in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.prefix import DEFAULT_SPAN, Running, running
@@ -39,33 +39,35 @@ def classify_lateness(clicks: DataFrame, size_ms: int = 10000, delay_ms: int = 2
             .withColumn("lateness_class", cls).drop("__m"))
 
 
-def late_window_updates(classified: DataFrame, key: str = "url",
-                        order: str = "seq") -> DataFrame:
+def late_window_updates(classified: DataFrame, key: str = "url", order: str = "seq",
+                        span: int = DEFAULT_SPAN) -> DataFrame:
     """Window firings: the on-time count, then one corrected count per late row.
 
     Firing 0 carries the count of on-time rows (if any); the i-th late row of
     a window gives firing i with the count of all on-time and late rows up to
     it.  Because the watermark never falls, all on-time rows of a window
-    arrive before its first late row, so one ordered pass per window suffices;
-    a window spans a bounded stretch of time, so its rows are few.
+    arrive before its first late row, so that count is the window's on-time
+    total plus i.  On-time totals are a partial aggregate; late rows are
+    numbered per window with the bucketed running count, so a hot url inside
+    one window is still spread over tasks.
     """
-    kept = classified.where(F.col("lateness_class") != DROPPED)
-    w = Window.partitionBy(key, "window_start").orderBy(order)
-    is_late = (F.col("lateness_class") == LATE).cast("int")
-    marked = kept.select(
-        key, "window_start", "window_end", "lateness_class",
-        F.row_number().over(w).alias("__views"),
-        F.sum(is_late).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("__late_no"),
-        F.lead("lateness_class").over(w).alias("__next"))
-    last_on_time = (F.col("lateness_class") == ON_TIME) & (
-        F.col("__next").isNull() | (F.col("__next") != ON_TIME))
-    fires = marked.where(last_on_time | (F.col("lateness_class") == LATE))
-    return fires.select(
-        key, "window_start", "window_end",
-        F.when(F.col("lateness_class") == ON_TIME, F.lit(0))
-        .otherwise(F.col("__late_no")).cast("int").alias("firing"),
-        F.col("__views").cast("bigint").alias("views"))
+    on_time = (classified.where(F.col("lateness_class") == ON_TIME)
+               .groupBy(key, "window_start", "window_end")
+               .agg(F.count(F.lit(1)).alias("views")))
+    late = classified.where(F.col("lateness_class") == LATE).select(
+        order, key, "window_start", "window_end")
+    numbered = running(late, [key, "window_start"], [order],
+                       {"firing": Running("count", F.lit(1))}, span=span)
+    base = on_time.select(F.col(key).alias("_k"), F.col("window_start").alias("_ws"),
+                          F.col("views").alias("_on_time"))
+    joined = numbered.join(base, F.col(key).eqNullSafe(F.col("_k"))
+                           & (F.col("window_start") == F.col("_ws")), "left")
+    late_fires = joined.select(
+        key, "window_start", "window_end", F.col("firing").cast("int").alias("firing"),
+        (F.coalesce(F.col("_on_time"), F.lit(0)) + F.col("firing")).cast("bigint").alias("views"))
+    first_fires = on_time.select(key, "window_start", "window_end",
+                                 F.lit(0).alias("firing"), "views")
+    return first_fires.unionByName(late_fires)
 
 
 def dropped_rows(classified: DataFrame) -> DataFrame:

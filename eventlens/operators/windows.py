@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.operators.prefix import Running, running
+from eventlens.operators.prefix import Running, running, with_range_buckets
 from eventlens.session import ship_package
 
 
@@ -142,19 +142,19 @@ def traffic_summary(clicks: DataFrame, size_ms: int = 10000, user: str = "user_i
 
 
 def session_count(readings: DataFrame, gap_ms: int = 60000, key: str = "id",
-                  ts: str = "ts_ms", time_span_ms: int = 3600000) -> DataFrame:
+                  ts: str = "ts_ms", parts: int | None = None) -> DataFrame:
     """Rows per session, a session ending after ``gap_ms`` without rows.
 
     Each row opens ``[ts, ts + gap)``; overlapping or touching intervals of a
     key merge.  A row starts a session when the key's previous row (by time)
     is more than ``gap_ms`` earlier; the session of a row is the latest start
-    at or before it.  Both steps are bucketed running values over time
-    buckets of ``time_span_ms``, so a hot key is split across tasks.
+    at or before it.  Both steps are bucketed running values over range
+    buckets of ``(key, ts, seq)``, so a hot key is split across tasks.
     """
     order = [ts, "seq"]
-    bucket = tumble_start(ts, time_span_ms)
-    prev = running(readings.select("seq", key, ts), [key], order,
-                   {"__prev": Running("prev", F.col(ts))}, bucket=bucket)
+    ranged = with_range_buckets(readings.select("seq", key, ts), [key], order, "_range", parts)
+    bucket = F.col("_range")
+    prev = running(ranged, [key], order, {"__prev": Running("prev", F.col(ts))}, bucket=bucket)
     starts = prev.withColumn(
         "__start", F.when(F.col("__prev").isNull()
                           | (F.col(ts) - F.col("__prev") > F.lit(int(gap_ms))), F.col(ts)))

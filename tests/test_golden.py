@@ -247,9 +247,9 @@ def test_running_kinds_against_pandas(spark):
 def test_rising_and_sessions_match_models_on_ties(spark):
     df = hot_key_readings(spark, 800, seed=11)
     pdf = df.toPandas()
-    for fn, model in ((lambda d: timers.rising_alerts(d, 10000, time_span_ms=7000),
+    for fn, model in ((lambda d: timers.rising_alerts(d, 10000, parts=7),
                        M.rising_alert),
-                      (lambda d: windows.session_count(d, 2000, time_span_ms=3000),
+                      (lambda d: windows.session_count(d, 2000, parts=3),
                        lambda p: M.session_count(p, 2000))):
         got = fn(df).toPandas()
         want = model(pdf)
