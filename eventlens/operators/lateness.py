@@ -47,27 +47,26 @@ def late_window_updates(classified: DataFrame, key: str = "url", order: str = "s
     a window gives firing i with the count of all on-time and late rows up to
     it.  Because the watermark never falls, all on-time rows of a window
     arrive before its first late row, so that count is the window's on-time
-    total plus i.  On-time totals are a partial aggregate; late rows are
-    numbered per window with the bucketed running count, so a hot url inside
-    one window is still spread over tasks.
+    total plus i.  One bucketed scan per ``(key, window)`` gives both the
+    on-time total and the late numbering, so a hot url inside one window is
+    still spread over tasks.
     """
-    on_time = (classified.where(F.col("lateness_class") == ON_TIME)
-               .groupBy(key, "window_start", "window_end")
-               .agg(F.count(F.lit(1)).alias("views")))
-    late = classified.where(F.col("lateness_class") == LATE).select(
-        order, key, "window_start", "window_end")
-    numbered = running(late, [key, "window_start"], [order],
-                       {"firing": Running("count", F.lit(1))}, span=span)
-    base = on_time.select(F.col(key).alias("_k"), F.col("window_start").alias("_ws"),
-                          F.col("views").alias("_on_time"))
-    joined = numbered.join(base, F.col(key).eqNullSafe(F.col("_k"))
-                           & (F.col("window_start") == F.col("_ws")), "left")
-    late_fires = joined.select(
-        key, "window_start", "window_end", F.col("firing").cast("int").alias("firing"),
-        (F.coalesce(F.col("_on_time"), F.lit(0)) + F.col("firing")).cast("bigint").alias("views"))
-    first_fires = on_time.select(key, "window_start", "window_end",
-                                 F.lit(0).alias("firing"), "views")
-    return first_fires.unionByName(late_fires)
+    kept = classified.where(F.col("lateness_class") != DROPPED).select(
+        order, key, "window_start", "window_end", "lateness_class")
+    on_time = (F.col("lateness_class") == ON_TIME).cast("long")
+    late = F.when(F.col("lateness_class") == LATE, F.lit(1))
+    scanned = running(kept, [key, "window_start"], [order], {
+        "_on_total": Running("total", on_time),
+        "_on_no": Running("count", F.when(on_time == 1, F.lit(1))),
+        "_late_no": Running("count", late)}, span=span)
+    first_on_time = (F.col("lateness_class") == ON_TIME) & (F.col("_on_no") == 1)
+    fires = scanned.where(first_on_time | (F.col("lateness_class") == LATE))
+    return fires.select(
+        key, "window_start", "window_end",
+        F.when(F.col("lateness_class") == ON_TIME, F.lit(0))
+        .otherwise(F.col("_late_no")).cast("int").alias("firing"),
+        (F.col("_on_total") + F.when(F.col("lateness_class") == LATE, F.col("_late_no"))
+         .otherwise(F.lit(0))).cast("bigint").alias("views"))
 
 
 def dropped_rows(classified: DataFrame) -> DataFrame:

@@ -41,9 +41,10 @@ class Running:
     """One running value.
 
     kind: ``sum``, ``count``, ``max``, ``min``, ``first`` (value of the
-    key's first row) or ``prev`` (value of the preceding row, null on the
-    first row).  ``inclusive=False`` makes sum/count/max/min cover only the
-    rows strictly before the current one.
+    key's first row), ``prev`` (value of the preceding row, null on the
+    first row) or ``total`` (sum over all rows of the key, on every row).
+    ``inclusive=False`` makes sum/count/max/min cover only the rows strictly
+    before the current one.
     """
 
     kind: str
@@ -120,6 +121,11 @@ def running(df: DataFrame, keys: list[str], order: list[str], values: dict[str,
             inner_cols.append(F.first(e).over(upto_here).alias(f"_rp_{name}_in"))
             total_aggs.append(F.min_by(e, F.struct(*order_cols)).alias(tot))
             prefix_cols.append(F.first(tot).over(before_bucket).alias(pre))
+        elif kind == "total":
+            if not group_cols:
+                raise ValueError("a total needs a key")
+            total_aggs.append(F.sum(e).alias(tot))
+            prefix_cols.append(F.sum(tot).over(Window.partitionBy(*group_cols)).alias(pre))
         elif kind == "prev":
             needs_row_number = True
             inner_cols.append(F.lag(e).over(inside).alias(f"_rp_{name}_in"))
@@ -148,6 +154,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], values: dict[str,
             value = F.least(p, i)
         elif spec.kind == "first":
             value = F.coalesce(p, i)
+        elif spec.kind == "total":
+            value = p
         else:
             value = F.when(F.col(_RN) == 1, p).otherwise(i)
         out = out.withColumn(name, value)
