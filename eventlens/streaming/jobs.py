@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.text import java_split, millis_timestamp
-from eventlens.session import ship_package
+from eventlens.session import path_exists, ship_package
+from eventlens.streaming.runner import BATCH_COL
 
 
 def word_totals(lines: DataFrame, sep: str = " ") -> DataFrame:
@@ -236,3 +237,51 @@ def url_count_changes(folds: DataFrame) -> DataFrame:
     out = folds.select("seq", "user_id", F.explode(changes).alias("c"))
     return out.select("seq", F.col("c.step").alias("step"), F.col("c.kind").alias("kind"),
                       "user_id", F.col("c.t").alias("total"))
+
+
+WORD_FOLD_OUTPUT = "seq long, pos int, word string, count long"
+
+
+def _fold_words(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+                ) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+    start = state.get[0] if state.exists else 0
+    counts = range(start + 1, start + len(rows) + 1)
+    state.update((start + len(rows),))
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "pos": rows["pos"].to_numpy(),
+                        "word": key[0], "count": list(counts)})
+
+
+def running_word_counts(lines: DataFrame, sep: str = " ") -> DataFrame:
+    """At each token occurrence, the count of that word so far, as a stream.
+
+    State per word is its count; tokens of a word within a micro-batch are
+    ordered by ``(seq, pos)``, and batches must arrive in ``seq`` order.
+    """
+    ship_package(lines.sparkSession)
+    tokens = lines.select("seq", F.posexplode(java_split("line", sep)).alias("pos", "word"))
+    return (tokens.groupBy("word")
+            .applyInPandasWithState(_fold_words, WORD_FOLD_OUTPUT, "count long", "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def global_numbering_writer(path: str, order: str = "seq"):
+    """A ``foreachBatch`` function numbering all rows 1, 2, 3 across batches.
+
+    Batch ``b`` continues from the highest number stored by the batches
+    before it (read back from ``path``, so a restart or a retried batch
+    continues exactly); inside the batch, rows are numbered by ``order``
+    with the bucketed global count.  Batches must arrive in ``order``.
+    """
+    from eventlens.operators.rolling import global_running_count
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        offset = 0
+        if batch_id > 0 and path_exists(spark, path):
+            earlier = spark.read.parquet(path).where(F.col(BATCH_COL) < batch_id)
+            offset = earlier.agg(F.max("n")).first()[0] or 0
+        numbered = global_running_count(batch.select(order), order)
+        (numbered.select(order, (F.col("n") + F.lit(offset)).alias("n"))
+         .write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}"))
+    return write

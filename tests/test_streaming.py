@@ -173,3 +173,31 @@ def test_click_folds_match_batch(spark, sf0001, tmp_path):
                          list(want.columns))
     want = count_changelog(clicks).toPandas()
     assert_same_rows(jobs.url_count_changes(folds).toPandas(), want, list(want.columns))
+
+
+def test_running_word_counts_match_batch(spark, sf0001, tmp_path):
+    from eventlens.operators.rolling import word_count_running
+    out = staged_replay(spark, tmp_path, sf0001, "text_lines", jobs.running_word_counts)
+    got = runner.read_appended(spark, out).toPandas()
+    want = word_count_running(read_table(spark, sf0001, "text_lines")).toPandas()
+    assert_same_rows(got, want, ["seq", "pos", "word", "count"])
+
+
+def test_global_numbering_continues_after_restart(spark, sf0001, tmp_path):
+    staging = tmp_path / "all"
+    staging.mkdir()
+    files = split_table(sf0001, "sensor_readings", str(staging), 4)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            os.link(f, inbox / os.path.basename(f))
+        stream = stream_table(spark, str(inbox), "sensor_readings", max_files_per_trigger=1)
+        query = (stream.writeStream.option("checkpointLocation", ckpt)
+                 .foreachBatch(jobs.global_numbering_writer(out)).trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+    got = spark.read.parquet(out).orderBy("seq").toPandas()
+    assert list(got.n) == list(range(1, len(got) + 1))
+    assert len(got) == read_table(spark, sf0001, "sensor_readings").count()
