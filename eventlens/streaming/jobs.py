@@ -15,9 +15,11 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.text import java_split, millis_timestamp
+from eventlens.operators.timers import DOUBLE_MIN_VALUE
 from eventlens.session import path_exists, ship_package
 from eventlens.streaming.runner import BATCH_COL
 
@@ -285,3 +287,192 @@ def global_numbering_writer(path: str, order: str = "seq"):
         (numbered.select(order, (F.col("n") + F.lit(offset)).alias("n"))
          .write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}"))
     return write
+
+
+TIMER_OUTPUT = "kind string, seq long, id string, at_ms long, value int"
+
+
+class FollowUpTimers(StatefulProcessor):
+    """Per reading: a row with the id's UTF-16 length, and a follow-up timer.
+
+    Every reading registers an event-time timer at ``ts_ms + delay_ms``; a
+    key's timers due at the same time are one timer.  When the watermark
+    passes a due time, one ``timer`` row is emitted.
+    """
+
+    def __init__(self, delay_ms: int):
+        self.delay_ms = int(delay_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for chunk in rows:
+            for ts in chunk["ts_ms"].tolist():
+                self.handle.registerTimer(int(ts) + self.delay_ms)
+            yield pd.DataFrame({
+                "kind": "row", "seq": chunk["seq"].to_numpy(), "id": key[0],
+                "at_ms": chunk["ts_ms"].to_numpy(),
+                "value": [len(s.encode("utf-16-be")) // 2 for s in chunk["id"].tolist()]})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        yield pd.DataFrame({"kind": ["timer"], "seq": [None], "id": [key[0]], "at_ms": [due],
+                            "value": [None]})
+
+    def close(self) -> None:
+        pass
+
+
+def follow_up_timers(readings: DataFrame, delay_ms: int = 10000,
+                     watermark_delay_ms: int = 1) -> DataFrame:
+    """Streaming keyed timers in event time (see :class:`FollowUpTimers`).
+
+    The watermark trails the highest event time by ``watermark_delay_ms``; a
+    1 ms delay fires exactly the timers due before the highest time seen.
+    Rows older than the watermark are dropped by the engine, so the delay
+    must cover the input's lateness for complete results.
+    """
+    ship_package(readings.sparkSession)
+    timed = readings.withColumn("event_time", millis_timestamp("ts_ms")).withWatermark(
+        "event_time", f"{int(watermark_delay_ms)} milliseconds")
+    return timed.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=FollowUpTimers(delay_ms), outputStructType=TIMER_OUTPUT,
+        outputMode="Append", timeMode="EventTime")
+
+
+RISING_OUTPUT = "id string, alert_ms long"
+RISING_STATE = "prev double, pending long"
+
+
+class RisingAlerts(StatefulProcessor):
+    """Alert when ``interval_ms`` passes after a rise with no fall.
+
+    State per sensor: the previous temperature and the pending deadline.
+    Rows of a micro-batch are walked in ``(ts, seq)`` order: a deadline that
+    a later row has passed fires before that row is applied; a rise arms a
+    deadline (and an event-time timer) when none is pending; a fall cancels
+    it.  Deadlines that no row passes fire from their timer once the
+    watermark reaches them.
+    """
+
+    def __init__(self, interval_ms: int):
+        self.interval_ms = int(interval_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("rising", RISING_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts_ms", "seq"],
+                                                                    kind="stable")
+        prev, pending = self.state.get() if self.state.exists() else (DOUBLE_MIN_VALUE, None)
+        alerts = []
+        for ts, temp in zip(batch["ts_ms"].tolist(), batch["temperature"].tolist()):
+            if pending is not None and ts > pending:
+                alerts.append(pending)
+                self.handle.deleteTimer(pending)
+                pending = None
+            if temp > prev and pending is None:
+                pending = int(ts) + self.interval_ms
+                self.handle.registerTimer(pending)
+            elif temp < prev and pending is not None:
+                self.handle.deleteTimer(pending)
+                pending = None
+            prev = temp
+        self.state.update((prev, pending))
+        if alerts:
+            yield pd.DataFrame({"id": key[0], "alert_ms": alerts})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        prev, pending = self.state.get() if self.state.exists() else (DOUBLE_MIN_VALUE, None)
+        if pending == due:
+            self.state.update((prev, None))
+            yield pd.DataFrame({"id": [key[0]], "alert_ms": [due]})
+
+    def close(self) -> None:
+        pass
+
+
+def rising_alert_stream(readings: DataFrame, interval_ms: int = 10000,
+                        watermark_delay_ms: int = 1) -> DataFrame:
+    """Streaming rising-temperature alerts in event time (see :class:`RisingAlerts`)."""
+    ship_package(readings.sparkSession)
+    timed = readings.withColumn("event_time", millis_timestamp("ts_ms")).withWatermark(
+        "event_time", f"{int(watermark_delay_ms)} milliseconds")
+    return timed.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=RisingAlerts(interval_ms), outputStructType=RISING_OUTPUT,
+        outputMode="Append", timeMode="EventTime")
+
+
+PERIODIC_OUTPUT = "user_id string, tick_ms long, views long"
+PERIODIC_STATE = "next_tick long, views long"
+
+
+class PeriodicViews(StatefulProcessor):
+    """Each user's cumulative views every ``period_ms`` from their first event.
+
+    State per user: the next tick and the views so far.  Ticks that a row
+    passes are emitted before the row is counted (a row at exactly a tick
+    counts toward it); the remaining due ticks are emitted, all at once,
+    when the watermark reaches them, and the timer is re-armed for the next
+    tick.
+    """
+
+    def __init__(self, period_ms: int):
+        self.period_ms = int(period_ms)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("periodic", PERIODIC_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts_ms", "seq"],
+                                                                    kind="stable")
+        times = batch["ts_ms"].tolist()
+        if self.state.exists():
+            next_tick, views = self.state.get()
+        else:
+            next_tick, views = int(times[0]) + self.period_ms, 0
+            self.handle.registerTimer(next_tick)
+        ticks, counts = [], []
+        for ts in times:
+            while next_tick < ts:
+                ticks.append(next_tick)
+                counts.append(views)
+                self.handle.deleteTimer(next_tick)
+                next_tick += self.period_ms
+                self.handle.registerTimer(next_tick)
+            views += 1
+        self.state.update((next_tick, views))
+        if ticks:
+            yield pd.DataFrame({"user_id": key[0], "tick_ms": ticks, "views": counts})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.state.exists():
+            return
+        next_tick, views = self.state.get()
+        watermark = timerValues.getCurrentWatermarkInMs()
+        ticks = []
+        while next_tick <= watermark:
+            ticks.append(next_tick)
+            next_tick += self.period_ms
+        self.handle.registerTimer(next_tick)
+        self.state.update((next_tick, views))
+        if ticks:
+            yield pd.DataFrame({"user_id": key[0], "tick_ms": ticks, "views": views})
+
+    def close(self) -> None:
+        pass
+
+
+def periodic_views_stream(clicks: DataFrame, period_ms: int = 10000,
+                          watermark_delay_ms: int = 1) -> DataFrame:
+    """Streaming periodic cumulative views in event time (see :class:`PeriodicViews`)."""
+    ship_package(clicks.sparkSession)
+    timed = clicks.withColumn("event_time", millis_timestamp("ts_ms")).withWatermark(
+        "event_time", f"{int(watermark_delay_ms)} milliseconds")
+    return timed.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=PeriodicViews(period_ms), outputStructType=PERIODIC_OUTPUT,
+        outputMode="Append", timeMode="EventTime")

@@ -201,3 +201,30 @@ def test_global_numbering_continues_after_restart(spark, sf0001, tmp_path):
     got = spark.read.parquet(out).orderBy("seq").toPandas()
     assert list(got.n) == list(range(1, len(got) + 1))
     assert len(got) == read_table(spark, sf0001, "sensor_readings").count()
+
+
+def test_follow_up_timers_in_event_time(spark, sf0001, tmp_path):
+    from eventlens.operators.timers import keyed_timer_rows
+    out = staged_replay(spark, tmp_path, sf0001, "sensor_readings",
+                        lambda s: jobs.follow_up_timers(s, 10000), order="ts_ms")
+    got = runner.read_appended(spark, out).toPandas()
+    want = keyed_timer_rows(read_table(spark, sf0001, "sensor_readings"), 10000).toPandas()
+    assert_same_rows(got, want, ["kind", "seq", "id", "at_ms", "value"])
+
+
+def test_rising_alert_stream_matches_batch(spark, sf0001, tmp_path):
+    from eventlens.operators.timers import rising_alerts
+    out = staged_replay(spark, tmp_path, sf0001, "sensor_readings",
+                        lambda s: jobs.rising_alert_stream(s, 10000), order="ts_ms")
+    got = runner.read_appended(spark, out).toPandas()
+    want = rising_alerts(read_table(spark, sf0001, "sensor_readings"), 10000).toPandas()
+    assert_same_rows(got, want, ["id", "alert_ms"])
+
+
+def test_periodic_views_stream_matches_batch(spark, sf0001, tmp_path):
+    from eventlens.operators.timers import periodic_counts
+    out = staged_replay(spark, tmp_path, sf0001, "page_views",
+                        lambda s: jobs.periodic_views_stream(s, 10000), order="ts_ms")
+    got = runner.read_appended(spark, out).toPandas()
+    want = periodic_counts(read_table(spark, sf0001, "page_views"), 10000).toPandas()
+    assert_same_rows(got, want, ["user_id", "tick_ms", "views"])
