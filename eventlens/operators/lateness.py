@@ -25,13 +25,17 @@ ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
 def classify_lateness(clicks: DataFrame, size_ms: int = 10000, delay_ms: int = 2000,
                       lateness_ms: int = 60000, ts: str = "ts_ms", order: str = "seq",
-                      span: int = DEFAULT_SPAN) -> DataFrame:
-    """Add ``window_start``, ``window_end`` and ``lateness_class`` per row."""
+                      span: int = DEFAULT_SPAN, seen_max: int | None = None) -> DataFrame:
+    """Add ``window_start``, ``window_end`` and ``lateness_class`` per row.
+
+    ``seen_max`` is the highest event time of rows that arrived before this
+    input (a stream's earlier batches), or None at the start of the log.
+    """
     with_m = running(clicks, [], [order], {"__m": Running("max", F.col(ts), inclusive=False)},
                      span=span)
     start = tumble_start(ts, size_ms)
     end = start + F.lit(int(size_ms))
-    m = F.col("__m")
+    m = F.col("__m") if seen_max is None else F.greatest(F.col("__m"), F.lit(int(seen_max)))
     cls = (F.when(m.isNull() | (m < end + F.lit(int(delay_ms))), F.lit(ON_TIME))
            .when(m < end + F.lit(int(delay_ms + lateness_ms)), F.lit(LATE))
            .otherwise(F.lit(DROPPED)))

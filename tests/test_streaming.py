@@ -228,3 +228,28 @@ def test_periodic_views_stream_matches_batch(spark, sf0001, tmp_path):
     got = runner.read_appended(spark, out).toPandas()
     want = periodic_counts(read_table(spark, sf0001, "page_views"), 10000).toPandas()
     assert_same_rows(got, want, ["user_id", "tick_ms", "views"])
+
+
+def test_exact_late_data_stream_matches_batch(spark, sf0001, tmp_path):
+    from eventlens.plans import clicks
+    from eventlens.streaming import lateness as late_stream
+    staging = tmp_path / "all"
+    staging.mkdir()
+    files = split_table(sf0001, "page_views", str(staging), 4)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            os.link(f, inbox / os.path.basename(f))
+        stream = stream_table(spark, str(inbox), "page_views", max_files_per_trigger=1)
+        query = (stream.writeStream.option("checkpointLocation", ckpt)
+                 .foreachBatch(late_stream.late_data_writer(out)).trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+    got = late_stream.read_firings(spark, out).toPandas()
+    want = clicks.late_updates_job(spark, sf0001).toPandas()
+    assert_same_rows(got, want, ["url", "window_start", "window_end", "firing", "views"])
+    side = late_stream.read_expired(spark, out).toPandas()
+    assert_same_rows(side, clicks.late_side_job(spark, sf0001).toPandas(),
+                     ["seq", "user_id", "url", "ts_ms"])
