@@ -171,7 +171,9 @@ def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataF
     """Hand all rows of each (key, tumbling window) to one call of ``fn``.
 
     ``fn`` receives a pandas DataFrame with the group's rows plus
-    ``window_start`` and ``window_end`` and returns rows of ``schema``.
+    ``window_start`` and ``window_end`` and returns rows of ``schema``: a
+    pandas DataFrame, or a list of tuples in schema order (cheaper: the rows
+    of a whole Arrow batch become one DataFrame).
     Rows are hash-partitioned by group and sorted inside each partition, so
     a group's rows are contiguous; Arrow batches stream through one Python
     worker per partition, which cuts them into whole groups.  Only one group
@@ -196,6 +198,20 @@ def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataF
             change[1:] |= codes[1:] != codes[:-1]
         return np.flatnonzero(change)
 
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    columns = struct.fieldNames()
+
+    def as_frame(results: list) -> pd.DataFrame:
+        frames, rows = [], []
+        for r in results:
+            if isinstance(r, pd.DataFrame):
+                frames.append(r)
+            else:
+                rows.extend(r)
+        if rows:
+            frames.append(pd.DataFrame.from_records(rows, columns=columns))
+        return pd.concat(frames, ignore_index=True) if len(frames) != 1 else frames[0]
+
     def per_partition(batches):
         pending = None
         for batch in batches:
@@ -207,15 +223,13 @@ def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataF
             pending = frame.iloc[bounds[-2]:]
             done = [fn(frame.iloc[a:b]) for a, b in zip(bounds[:-2], bounds[1:-1])]
             if done:
-                yield pd.concat(done, ignore_index=True)
+                yield as_frame(done)
         if pending is not None and len(pending):
-            yield fn(pending)
+            yield as_frame([fn(pending)])
 
     return arranged.mapInPandas(per_partition, schema)
 
 
-def window_row_count(group: pd.DataFrame) -> pd.DataFrame:
+def window_row_count(group: pd.DataFrame) -> list[tuple]:
     """Example full-window function: (id, window_end, number of rows)."""
-    return pd.DataFrame({"id": [group["id"].iloc[0]],
-                         "window_end": [int(group["window_end"].iloc[0])],
-                         "count": [len(group)]})
+    return [(group["id"].iat[0], int(group["window_end"].iat[0]), len(group))]
