@@ -65,10 +65,24 @@ def tumble_stats(readings: DataFrame, size_ms: int = 15000, key: str = "id",
         F.min(value).alias("min_temp"), F.max(value).alias("max_temp"))
 
 
+def _slot_counts(clicks: DataFrame, user: str, ts: str, size_ms: int, slide_ms: int
+                 ) -> DataFrame:
+    """Rows per (slide slot, user), fanned out to the windows holding the slot.
+
+    Every window is a union of whole slots, so counting per slot first
+    (a partial aggregate) shrinks the data before the fan-out of
+    ``size / slide`` windows per slot.
+    """
+    slot = tumble_start(ts, slide_ms)
+    per_slot = clicks.groupBy(slot.alias("_slot"), F.col(user)).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return _with_slide(per_slot, "_slot", size_ms, slide_ms)
+
+
 def slide_unique(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 2000,
                  user: str = "user_id", ts: str = "ts_ms") -> DataFrame:
     """Exact distinct users per sliding window."""
-    w = _with_slide(clicks.select(user, ts), ts, size_ms, slide_ms)
+    w = _slot_counts(clicks, user, ts, size_ms, slide_ms)
     return (w.groupBy("window_start", "window_end")
             .agg(F.count_distinct(user).alias("uv")))
 
@@ -76,9 +90,9 @@ def slide_unique(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 2000,
 def slide_views_per_visitor(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 2000,
                             user: str = "user_id", ts: str = "ts_ms") -> DataFrame:
     """Per sliding window: rows, distinct users and rows per user."""
-    w = _with_slide(clicks.select(user, ts), ts, size_ms, slide_ms)
+    w = _slot_counts(clicks, user, ts, size_ms, slide_ms)
     out = w.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("pv"), F.count_distinct(user).alias("uv"))
+        F.sum("_n").cast("bigint").alias("pv"), F.count_distinct(user).alias("uv"))
     return out.withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv"))
 
 
@@ -95,9 +109,9 @@ def slide_unique_estimate(clicks: DataFrame, size_ms: int = 10000, slide_ms: int
     1.04 / 2^(lg_config_k / 2), 1.6% at the default.  The estimate is kept
     within ``[1, rows]``, which always holds for the true value.
     """
-    w = _with_slide(clicks.select(user, ts), ts, size_ms, slide_ms)
+    w = _slot_counts(clicks, user, ts, size_ms, slide_ms)
     out = w.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("pv"),
+        F.sum("_n").cast("bigint").alias("pv"),
         F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k)).alias("_est"))
     est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("pv")).cast("double")
     return out.select("window_start", "window_end", "pv", est.alias("uv_est"))
