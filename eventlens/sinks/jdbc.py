@@ -20,15 +20,29 @@ def _q(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _newer(order: Sequence[str], new: str, old: str) -> str:
+    """SQL for: row ``new`` comes after row ``old`` in the order of ``order``."""
+    terms = []
+    for i, col in enumerate(order):
+        same = [f"{new}.{_q(c)} = {old}.{_q(c)}" for c in order[:i]]
+        terms.append("(" + " AND ".join([*same, f"{new}.{_q(col)} > {old}.{_q(col)}"]) + ")")
+    return "(" + " OR ".join(terms) + ")"
+
+
 def merge_statement(target: str, staging: str, keys: Sequence[str], values: Sequence[str],
-                    dialect: str = "merge") -> str:
+                    dialect: str = "merge", newer_by: Sequence[str] = ()) -> str:
     """The upsert statement moving ``staging`` rows into ``target``.
 
     ``merge`` is standard SQL MERGE (Derby, H2, Oracle, SQL Server,
     PostgreSQL 15+); ``postgres`` uses INSERT ... ON CONFLICT; ``mysql``
-    uses INSERT ... ON DUPLICATE KEY UPDATE with backtick quoting.
+    uses INSERT ... ON DUPLICATE KEY UPDATE with backtick quoting.  With
+    ``newer_by`` (MERGE only), an existing row is replaced only by a row that
+    comes after it in that column order, so replaying older input never
+    moves the table backwards.
     """
     cols = [*keys, *values]
+    if newer_by and dialect != "merge":
+        raise ValueError("newer_by needs the merge dialect")
     if dialect == "mysql":
         q = (lambda n: "`" + n.replace("`", "``") + "`")
         return (f"INSERT INTO {target} ({', '.join(map(q, cols))}) "
@@ -43,7 +57,8 @@ def merge_statement(target: str, staging: str, keys: Sequence[str], values: Sequ
         raise ValueError(f"unknown dialect {dialect!r}")
     on = " AND ".join(f"t.{_q(k)} = s.{_q(k)}" for k in keys)
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET " + ", ".join(f"{_q(v)} = s.{_q(v)}" for v in values)
+            f"WHEN MATCHED{' AND ' + _newer(newer_by, 's', 't') if newer_by else ''} "
+            f"THEN UPDATE SET " + ", ".join(f"{_q(v)} = s.{_q(v)}" for v in values)
             + f" WHEN NOT MATCHED THEN INSERT ({', '.join(map(_q, cols))}) "
             f"VALUES ({', '.join('s.' + _q(c) for c in cols)})")
 
@@ -69,7 +84,8 @@ def _execute(spark, url: str, properties: dict[str, str], statements: list[str])
 
 def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
                 properties: dict[str, str] | None = None, dialect: str = "merge",
-                staging: str | None = None, staging_column_types: str | None = None) -> None:
+                staging: str | None = None, staging_column_types: str | None = None,
+                newer_by: Sequence[str] = ()) -> None:
     """Upsert ``df`` into ``table`` keyed by ``keys``; other columns are values.
 
     ``df`` must hold at most one row per key (for example the latest value
@@ -87,7 +103,29 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
         writer = writer.option("createTableColumnTypes", staging_column_types)
     writer.save()
     _execute(df.sparkSession, url, properties,
-             [merge_statement(table, stage, keys, values, dialect), f"DROP TABLE {stage}"])
+             [merge_statement(table, stage, keys, values, dialect, newer_by),
+              f"DROP TABLE {stage}"])
+
+
+def jdbc_upsert_writer(url: str, table: str, keys: Sequence[str], order: Sequence[str],
+                       properties: dict[str, str] | None = None,
+                       staging_column_types: str | None = None):
+    """A ``foreachBatch`` function keeping the latest row per key in ``table``.
+
+    Each micro-batch is reduced to its greatest row per key in ``order`` (a
+    partial aggregate), then merged so that a stored row is replaced only by
+    a greater one.  A replayed batch therefore leaves the table unchanged.
+    """
+    from eventlens.operators.aggregates import latest_per_key
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        values = [c for c in batch.columns if c not in keys]
+        latest = latest_per_key(batch, list(keys), values, list(order))
+        upsert_jdbc(latest, url, table, keys, properties,
+                    staging=f"{table}_b{batch_id}_{uuid.uuid4().hex[:8]}",
+                    staging_column_types=staging_column_types, newer_by=order)
+
+    return write
 
 
 def read_jdbc(spark, url: str, table: str, properties: dict[str, str] | None = None

@@ -476,3 +476,16 @@ def periodic_views_stream(clicks: DataFrame, period_ms: int = 10000,
     return timed.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=PeriodicViews(period_ms), outputStructType=PERIODIC_OUTPUT,
         outputMode="Append", timeMode="EventTime")
+
+
+def arrival_window_counts(readings: DataFrame, size: str = "15 seconds") -> DataFrame:
+    """Readings per sensor per window of processing (arrival) time.
+
+    Each micro-batch is stamped with the time it is processed; write in
+    ``update`` mode.  Results depend on when rows arrive, by design.
+    """
+    stamped = readings.withColumn("arrival", F.current_timestamp())
+    counts = stamped.groupBy(F.window("arrival", size), "id").agg(
+        F.count(F.lit(1)).alias("count"))
+    return counts.select("id", F.unix_millis("window.start").alias("window_start"),
+                         F.unix_millis("window.end").alias("window_end"), "count")

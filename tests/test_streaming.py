@@ -253,3 +253,62 @@ def test_exact_late_data_stream_matches_batch(spark, sf0001, tmp_path):
     side = late_stream.read_expired(spark, out).toPandas()
     assert_same_rows(side, clicks.late_side_job(spark, sf0001).toPandas(),
                      ["seq", "user_id", "url", "ts_ms"])
+
+
+def test_queue_latest_upserted_from_stream(spark, sf0001, tmp_path):
+    import uuid
+
+    from eventlens.plans import queue
+    from eventlens.sinks.jdbc import jdbc_upsert_writer
+    from eventlens.sources.queue import topic_sensor_readings
+    from tests.test_sinks import DERBY, _jvm_exec
+    url = f"jdbc:derby:memory:latest{uuid.uuid4().hex[:8]};create=true"
+    _jvm_exec(spark, url, 'CREATE TABLE sensor_latest ("id" VARCHAR(200) PRIMARY KEY, '
+                          '"ts_ms" BIGINT, "msg_ts" TIMESTAMP, "kafka_partition" INT, '
+                          '"msg_offset" BIGINT, "temperature" DOUBLE)')
+    writer = jdbc_upsert_writer(url, "sensor_latest", ["id"],
+                                ["ts_ms", "msg_ts", "kafka_partition", "msg_offset"], DERBY,
+                                staging_column_types="id VARCHAR(200)")
+
+    def build(stream):
+        return topic_sensor_readings(stream, "sensor", dedupe=False)
+
+    for run in range(2):
+        # The second run replays the whole queue from a fresh checkpoint.
+        inbox = tmp_path / f"inbox{run}"
+        inbox.mkdir()
+        split_table(sf0001, "queue_messages", str(inbox), 3, order=None)
+        stream = build(stream_table(spark, str(inbox), "queue_messages", max_files_per_trigger=1))
+        (stream.writeStream.option("checkpointLocation", str(tmp_path / f"ckpt{run}"))
+         .foreachBatch(writer).trigger(availableNow=True).start().awaitTermination())
+        got = spark.read.jdbc(url, "sensor_latest", properties=DERBY).drop("msg_ts").toPandas()
+        want = queue.latest_reading_job(spark, sf0001).toPandas()
+        assert_same_rows(got, want, ["id", "ts_ms", "temperature", "kafka_partition",
+                                     "msg_offset"])
+
+
+def test_click_table_declared_on_a_stream(spark, sf0001, tmp_path):
+    from eventlens.plans import clicks
+    from eventlens.sources.ingest import register_click_table, scan_click_csv
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    split_table(sf0001, "click_csv_lines", str(inbox), 2)
+    lines = stream_table(spark, str(inbox), "click_csv_lines", max_files_per_trigger=1)
+    register_click_table(scan_click_csv(lines).valid, "clickStream")
+    rows = spark.sql("SELECT seq, user_id, url, ts_ms FROM clickStream")
+    out, _ = runner.run_to_end(rows, str(tmp_path / "o"), str(tmp_path / "c"))
+    got = runner.read_appended(spark, out).toPandas()
+    want = clicks.click_table_job(spark, sf0001).drop("event_time").toPandas()
+    assert_same_rows(got, want, ["seq", "user_id", "url", "ts_ms"])
+
+
+def test_arrival_windows_count_every_row(spark, sf0001, tmp_path):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    split_table(sf0001, "sensor_readings", str(inbox), 2)
+    stream = stream_table(spark, str(inbox), "sensor_readings", max_files_per_trigger=1)
+    out, _ = runner.run_to_end(jobs.arrival_window_counts(stream), str(tmp_path / "o"),
+                               str(tmp_path / "c"), "update")
+    latest = runner.read_latest(spark, out, ["id", "window_start"])
+    assert latest.agg(F.sum("count")).first()[0] == \
+        read_table(spark, sf0001, "sensor_readings").count()
