@@ -116,3 +116,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as a table under the shared folder and read it back.
+
+    This cuts the lineage (later actions and retries start from the stored
+    files, not from the sources) with a single job, whereas an eager
+    ``checkpoint()`` computes its input once to count and again to save.
+    """
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

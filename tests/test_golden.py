@@ -254,3 +254,25 @@ def test_rising_and_sessions_match_models_on_ties(spark):
         got = fn(df).toPandas()
         want = model(pdf)
         assert_same_rows(got, want, list(want.columns))
+
+
+@pytest.mark.parametrize("max_fold", [0, 3])
+def test_rising_alert_long_runs_by_pointer_jumping(spark, max_fold):
+    df = hot_key_readings(spark, 500, seed=5)
+    got = timers.rising_alerts(df, 10000, parts=4, max_fold=max_fold).toPandas()
+    want = M.rising_alert(df.toPandas())
+    assert_same_rows(got, want, ["id", "alert_ms"])
+    rows = [("a", 0, 10), ("b", 0, 10), ("c", 0, -5), ("a", 4000, 10), ("b", 5000, 9),
+            ("a", 9000, 12), ("a", 11000, 13), ("a", 30000, 1)]
+    small = readings(spark, [(i, ts, float(t)) for i, ts, t in rows])
+    out = sorted(tuple(r) for r in timers.rising_alerts(small, 10000, max_fold=max_fold).collect())
+    assert out == [("a", 10000), ("a", 21000)]
+
+
+def test_rising_alert_monotone_sensor(spark):
+    # Made-up sensor that only ever rises: one run holding every reading.
+    rows = [("m", t * 1500, float(t)) for t in range(200)]
+    df = readings(spark, rows)
+    got = timers.rising_alerts(df, 10000, parts=5, max_fold=10).toPandas()
+    want = M.rising_alert(df.toPandas())
+    assert_same_rows(got, want, ["id", "alert_ms"])
