@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,6 +28,10 @@ def split_table(src_dir: str, name: str, out_dir: str, parts: int, order: str |
     for i in range(parts):
         path = os.path.join(out_dir, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
+        # The file source picks files up in modification-time order; make
+        # that order the arrival order even when files are written quickly.
+        stamp = int(time.time()) - 3600 + i
+        os.utime(path, (stamp, stamp))
         paths.append(path)
     return paths
 
