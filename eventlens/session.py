@@ -88,25 +88,34 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (Arrow-batched maps, pandas
     aggregates, per-partition writers) pickle references to functions of this
-    package.  The package is zipped once per application and added with
+    package.  The package is zipped in memory once per application, written
+    to the shared folder through Hadoop's file system API, and added with
     ``addPyFile``, as ``spark-submit --py-files`` would do.
     """
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="eventlens-pkg-")
-    archive = os.path.join(folder, "eventlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(root):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(dirpath, name)
-                    rel = os.path.relpath(full, os.path.dirname(root))
-                    zf.write(full, rel)
-    spark.sparkContext.addPyFile(archive)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{new_work_path(spark, 'pyfiles')}/eventlens.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
 
 

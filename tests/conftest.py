@@ -17,8 +17,18 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def _pickle_tests_by_value() -> None:
+    """Ship test-defined helpers (fake clients, resources) to Python workers
+    by value, so workers need not import the test package."""
+    from pyspark import cloudpickle
+
+    import tests
+    cloudpickle.register_pickle_by_value(tests)
+
+
 @pytest.fixture(scope="session")
 def spark():
+    _pickle_tests_by_value()
     from eventlens.session import build_session
     session = build_session("local[4]", app_name="eventlens-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("OFF")
