@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.prefix import DEFAULT_SPAN, Running, running
 from eventlens.operators.windows import tumble_start
+from eventlens.session import materialize
+from eventlens.sinks.files import publish
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -105,15 +107,13 @@ def closed_window_counts(clicks: DataFrame, size_ms: int = 10000, delay_ms: int
 
 
 def write_late_outputs(classified: DataFrame, counts_path: str, side_path: str,
-                       work_path: str, key: str = "url") -> None:
-    """Write the window firings and the side output of expired rows.
+                       key: str = "url") -> None:
+    """Publish the window firings and the side output of expired rows apart.
 
-    The classified rows are first written once to ``work_path`` (a folder in
-    the shared storage), which cuts the lineage: both outputs read that table
-    instead of classifying the log twice.
+    The classified rows are first written once to a new table in the shared
+    folder, which cuts the lineage: both outputs read that table instead of
+    classifying the log twice.
     """
-    spark = classified.sparkSession
-    classified.write.mode("overwrite").parquet(work_path)
-    stored = spark.read.parquet(work_path)
-    late_window_updates(stored, key).write.mode("overwrite").parquet(counts_path)
-    dropped_rows(stored).write.mode("overwrite").parquet(side_path)
+    stored = materialize(classified, "classified-clicks")
+    publish(late_window_updates(stored, key), counts_path)
+    publish(dropped_rows(stored), side_path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import (java_double_text, java_split, java_timestamp_text,
                                       seconds_floor_timestamp, utf16_length)
+from eventlens.sinks.files import publish
 
 
 def line_lengths(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -59,9 +60,9 @@ def route_by_threshold(readings: DataFrame, threshold: float = 30.0,
         "route", F.when(high, F.lit("high")).otherwise(F.lit("low")))
 
 
-def write_routes(routed: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write each route as its own output folder (``route=high``, ``route=low``)."""
-    routed.write.mode("overwrite").partitionBy("route").format(fmt).save(path)
+def write_routes(routed: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Publish each route as its own output folder (``route=high``, ``route=low``)."""
+    return publish(routed, path, fmt, partition_by=["route"])
 
 
 def merge_high_low(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -106,6 +107,6 @@ def click_records(clicks: DataFrame) -> DataFrame:
     return clicks.select(F.lit("click").alias("kind"), "seq", record.alias("record"))
 
 
-def write_text_records(records: DataFrame, path: str) -> None:
-    """Write one record per line as text files, one folder per kind."""
-    records.select("kind", "record").write.mode("overwrite").partitionBy("kind").text(path)
+def write_text_records(records: DataFrame, path: str) -> str:
+    """Publish one record per line as text files, one folder per kind."""
+    return publish(records.select("kind", "record"), path, "text", partition_by=["kind"])

@@ -8,6 +8,7 @@ from eventlens.operators.aggregates import word_count, write_word_counts
 from eventlens.operators.rolling import word_count_running
 from eventlens.operators.transforms import line_lengths
 from eventlens.session import new_work_path
+from eventlens.sinks.files import read_published
 from eventlens.sources.tables import read_table, stream_stored_table
 from eventlens.streaming import jobs as stream_jobs
 from eventlens.streaming import runner
@@ -38,7 +39,7 @@ def word_count_file_job(spark: SparkSession, base_dir: str,
     """Write the word counts as a result folder and read the folder back."""
     path = out_path or new_work_path(spark, "word-counts")
     write_word_counts(word_count(text_lines(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    return read_published(spark, path)
 
 
 def live_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.parse import (is_blank_line, parse_click_csv_lines, parse_click_lines,
                                        parse_sensor_lines)
 from eventlens.functions.text import millis_timestamp, seconds_floor_timestamp
+from eventlens.sinks.files import publish
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,8 @@ def register_click_table(clicks: DataFrame, name: str = "clickTable",
     return table
 
 
-def write_parsed(result: Parsed, path: str, fmt: str = "parquet") -> None:
-    """Store valid rows and the quarantine in one pass over the input.
+def write_parsed(result: Parsed, path: str, fmt: str = "parquet") -> str:
+    """Publish valid rows and the quarantine in one pass over the input.
 
     Rows land under ``status=valid`` and ``status=quarantine``; a valid row
     does not keep its raw line.
@@ -90,4 +91,4 @@ def write_parsed(result: Parsed, path: str, fmt: str = "parquet") -> None:
         "reason",
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
         .alias("status"))
-    out.write.mode("overwrite").partitionBy("status").format(fmt).save(path)
+    return publish(out, path, fmt, partition_by=["status"])

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventlens.functions.text import java_split, millis_timestamp
 from eventlens.operators.timers import DOUBLE_MIN_VALUE
 from eventlens.session import path_exists, ship_package
-from eventlens.streaming.runner import BATCH_COL
+from eventlens.sinks.files import BATCH_COL, write_batch
 
 
 def word_totals(lines: DataFrame, sep: str = " ") -> DataFrame:
@@ -284,8 +284,8 @@ def global_numbering_writer(path: str, order: str = "seq"):
             earlier = spark.read.parquet(path).where(F.col(BATCH_COL) < batch_id)
             offset = earlier.agg(F.max("n")).first()[0] or 0
         numbered = global_running_count(batch.select(order), order)
-        (numbered.select(order, (F.col("n") + F.lit(offset)).alias("n"))
-         .write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}"))
+        write_batch(numbered.select(order, (F.col("n") + F.lit(offset)).alias("n")), path,
+                    batch_id)
     return write
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.lateness import DROPPED, LATE, ON_TIME, classify_lateness
 from eventlens.operators.prefix import Running, running
 from eventlens.session import path_exists
-from eventlens.streaming.runner import BATCH_COL
+from eventlens.sinks.files import BATCH_COL, read_batches, write_batch
 
 WINDOW_STATE = "url string, window_start long, window_end long, on_time long, late long"
 
@@ -30,11 +30,11 @@ def _latest_state(spark: SparkSession, path: str, before: int):
     empty = spark.createDataFrame([], WINDOW_STATE)
     if before == 0 or not path_exists(spark, state):
         return None, empty
-    ids = spark.read.parquet(state).where(F.col(BATCH_COL) < before)
-    last = ids.agg(F.max(BATCH_COL)).first()[0]
+    earlier = read_batches(spark, state).where(F.col(BATCH_COL) < before)
+    last = earlier.agg(F.max(BATCH_COL)).first()[0]
     if last is None:
         return None, empty
-    stored = spark.read.parquet(f"{state}/{BATCH_COL}={last}")
+    stored = earlier.where(F.col(BATCH_COL) == last)
     seen = stored.where(F.col("kind") == "max").first()
     windows = stored.where(F.col("kind") == "window").select(*[c.split()[0] for c in
                                                                WINDOW_STATE.split(", ")])
@@ -78,17 +78,16 @@ def late_data_writer(path: str, size_ms: int = 10000, delay_ms: int = 2000,
             fires_first = merged.where((F.col("on_time") > 0) & newly_closed).select(
                 *keys, F.lit(0).alias("firing"), F.col("on_time").cast("bigint").alias("views"))
             fires = fires_first.unionByName(fires_late)
-            fires.write.mode("overwrite").parquet(f"{path}/fires/{BATCH_COL}={batch_id}")
-            (classified.where(F.col("lateness_class") == DROPPED)
-             .select("seq", "user_id", "url", "ts_ms")
-             .write.mode("overwrite").parquet(f"{path}/side/{BATCH_COL}={batch_id}"))
+            write_batch(fires, f"{path}/fires", batch_id)
+            write_batch(classified.where(F.col("lateness_class") == DROPPED)
+                        .select("seq", "user_id", "url", "ts_ms"), f"{path}/side", batch_id)
             still_open = merged.where(F.col("window_end") + F.lit(horizon) > F.lit(now))
             carry = spark.createDataFrame([("max", None, now, None, None, None)],
                                           "kind string, url string, window_start long, "
                                           "window_end long, on_time long, late long")
-            (carry.unionByName(still_open.select(F.lit("window").alias("kind"), *keys,
-                                                 "on_time", "late"))
-             .write.mode("overwrite").parquet(f"{path}/state/{BATCH_COL}={batch_id}"))
+            write_batch(carry.unionByName(still_open.select(F.lit("window").alias("kind"), *keys,
+                                                            "on_time", "late")),
+                        f"{path}/state", batch_id)
         finally:
             classified.unpersist()
 
@@ -99,11 +98,12 @@ def read_firings(spark: SparkSession, path: str, delay_ms: int = 2000,
                  flush: bool = True) -> DataFrame:
     """Every firing written so far; with ``flush``, also the first firing of
     windows still open, as if the input had ended (end of input closes all)."""
-    fires = spark.read.parquet(f"{path}/fires").drop(BATCH_COL)
+    fires = read_batches(spark, f"{path}/fires").drop(BATCH_COL)
     if not flush:
         return fires
-    last = spark.read.parquet(f"{path}/state").agg(F.max(BATCH_COL)).first()[0]
-    stored = spark.read.parquet(f"{path}/state/{BATCH_COL}={last}")
+    states = read_batches(spark, f"{path}/state")
+    last = states.agg(F.max(BATCH_COL)).first()[0]
+    stored = states.where(F.col(BATCH_COL) == last)
     seen = stored.where(F.col("kind") == "max").first()["window_start"]
     pending = stored.where((F.col("kind") == "window") & (F.col("on_time") > 0)
                            & (F.col("window_end") + F.lit(delay_ms) > F.lit(seen)))
@@ -114,4 +114,4 @@ def read_firings(spark: SparkSession, path: str, delay_ms: int = 2000,
 
 def read_expired(spark: SparkSession, path: str) -> DataFrame:
     """Every expired row routed to the side output."""
-    return spark.read.parquet(f"{path}/side").drop(BATCH_COL)
+    return read_batches(spark, f"{path}/side").drop(BATCH_COL)

@@ -2,10 +2,10 @@
 
 Streaming jobs here read a folder of files (or a queue), keep offsets and
 state in a checkpoint under the shared folder, and write each micro-batch to
-its own folder named by batch id.  A retried batch overwrites the same
-folder, so the stored output is exactly once even though the sink is plain
-files; readers take the union of all batch folders, or the latest row per key
-for aggregates written in update mode.
+its own folder named by batch id and attempt.  Readers keep one committed
+attempt per batch, so the stored output is exactly once even though the sink
+is plain files and nothing is ever deleted; they take the union of all
+batches, or the latest row per key for aggregates written in update mode.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.session import new_work_path
-
-BATCH_COL = "batch_id"
+from eventlens.sinks.files import BATCH_COL, read_batches, write_batch
 
 
 def batch_folder_writer(path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function writing batch ``n`` to ``path/batch_id=n``."""
+    """A ``foreachBatch`` function writing batch ``n`` under ``path/batch_id=n``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COL}={batch_id}")
+        write_batch(batch, path, batch_id, fmt)
     return write
 
 
@@ -55,13 +54,13 @@ def run_to_end(stream: DataFrame, path: str | None = None, checkpoint: str | Non
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Every row written by an append-mode stream."""
-    return spark.read.parquet(path).drop(BATCH_COL)
+    """Every row written by an append-mode stream, each batch once."""
+    return read_batches(spark, path).drop(BATCH_COL)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Latest row per key written by an update-mode stream (highest batch id)."""
-    rows = spark.read.parquet(path)
+    rows = read_batches(spark, path)
     rank = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
     return (rows.withColumn("_rank", F.row_number().over(rank))
             .where(F.col("_rank") == 1).drop("_rank", BATCH_COL))

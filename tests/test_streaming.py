@@ -203,7 +203,7 @@ def test_global_numbering_continues_after_restart(spark, sf0001, tmp_path):
                  .foreachBatch(jobs.global_numbering_writer(out)).trigger(availableNow=True)
                  .start())
         query.awaitTermination()
-    got = spark.read.parquet(out).orderBy("seq").toPandas()
+    got = runner.read_appended(spark, out).orderBy("seq").toPandas()
     assert list(got.n) == list(range(1, len(got) + 1))
     assert len(got) == read_table(spark, sf0001, "sensor_readings").count()
 

@@ -13,15 +13,18 @@ from eventlens.operators.transforms import (click_records, reading_records, rout
                                             write_routes, write_text_records)
 from eventlens.operators.udfs import map_with_resource
 from eventlens.plans import clicks
+from eventlens.sinks.files import read_published
 from eventlens.sources.ingest import ingest_sensor_lines, write_parsed
 from eventlens.sources.tables import read_table
 
 
 def test_routes_written_apart(spark, sf0001, tmp_path):
     readings = read_table(spark, sf0001, "sensor_readings")
-    write_routes(route_by_threshold(readings), str(tmp_path / "routes"))
-    high = spark.read.parquet(str(tmp_path / "routes" / "route=high"))
-    low = spark.read.parquet(str(tmp_path / "routes" / "route=low"))
+    out = str(tmp_path / "routes")
+    write_routes(route_by_threshold(readings), out)
+    write_routes(route_by_threshold(readings), out)
+    high = read_published(spark, out, sub="route=high")
+    low = read_published(spark, out, sub="route=low")
     assert high.where("temperature <= 30").count() == 0
     assert low.where("temperature > 30").count() == 0
     assert high.count() + low.count() == readings.count()
@@ -31,7 +34,7 @@ def test_text_records_written(spark, sf0001, tmp_path):
     records = reading_records(read_table(spark, sf0001, "sensor_readings")).unionByName(
         click_records(read_table(spark, sf0001, "page_views")))
     write_text_records(records, str(tmp_path / "text"))
-    lines = spark.read.text(str(tmp_path / "text" / "kind=reading"))
+    lines = read_published(spark, str(tmp_path / "text"), "text", sub="kind=reading")
     assert lines.count() == read_table(spark, sf0001, "sensor_readings").count()
     assert lines.where(~F.col("value").startswith("SensorReading:{id:")).count() == 0
 
@@ -39,8 +42,8 @@ def test_text_records_written(spark, sf0001, tmp_path):
 def test_parsed_lines_written_in_one_pass(spark, sf0001, tmp_path):
     parsed = ingest_sensor_lines(read_table(spark, sf0001, "sensor_lines"))
     write_parsed(parsed, str(tmp_path / "parsed"))
-    valid = spark.read.parquet(str(tmp_path / "parsed" / "status=valid"))
-    bad = spark.read.parquet(str(tmp_path / "parsed" / "status=quarantine"))
+    valid = read_published(spark, str(tmp_path / "parsed"), sub="status=valid")
+    bad = read_published(spark, str(tmp_path / "parsed"), sub="status=quarantine")
     assert valid.count() == parsed.valid.count()
     assert bad.where("reason IS NULL OR line IS NULL").count() == 0
     assert valid.count() + bad.count() == read_table(spark, sf0001, "sensor_lines").count()
@@ -48,10 +51,9 @@ def test_parsed_lines_written_in_one_pass(spark, sf0001, tmp_path):
 
 def test_late_outputs_written(spark, sf0001, tmp_path):
     classified = classify_lateness(clicks.url_clicks(spark, sf0001))
-    write_late_outputs(classified, str(tmp_path / "fires"), str(tmp_path / "side"),
-                       str(tmp_path / "work"))
-    fires = spark.read.parquet(str(tmp_path / "fires"))
-    side = spark.read.parquet(str(tmp_path / "side"))
+    write_late_outputs(classified, str(tmp_path / "fires"), str(tmp_path / "side"))
+    fires = read_published(spark, str(tmp_path / "fires"))
+    side = read_published(spark, str(tmp_path / "side"))
     assert fires.count() == clicks.late_updates_job(spark, sf0001).count()
     assert side.exceptAll(clicks.late_side_job(spark, sf0001)).count() == 0
 
@@ -84,3 +86,13 @@ def test_resource_opened_and_closed_once_per_partition(spark, sf0001, tmp_path):
     opened = glob.glob(os.path.join(folder, "*.open"))
     closed = glob.glob(os.path.join(folder, "*.closed"))
     assert len(opened) == len(closed) == 3
+
+
+def test_published_versions_replace_without_deleting(spark, sf0001, tmp_path):
+    from eventlens.operators.aggregates import word_count, write_word_counts
+    out = str(tmp_path / "counts")
+    lines = read_table(spark, sf0001, "text_lines")
+    first = write_word_counts(word_count(lines), out)
+    second = write_word_counts(word_count(lines.limit(10)), out)
+    assert os.path.isdir(first.replace("file:", "")) and os.path.isdir(second.replace("file:", ""))
+    assert read_published(spark, out).count() == word_count(lines.limit(10)).count()
