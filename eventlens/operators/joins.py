@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_feeds(left: DataFrame, right: DataFrame, key: str = "key",
-               ts: str = "ts_ms") -> DataFrame:
+def join_feeds(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "ts_ms",
+               hot_keys: Sequence[str] = (), salts: int = 16) -> DataFrame:
     """Every pair of a left row and a right row with equal key.
 
     Output rows are ``(key, left_ts, right_ts)``; the result is a multiset,
     so a key with ``a`` rows on the left and ``b`` on the right gives ``a*b``
-    rows.  Both sides are projected to two columns before the shuffle.  A hot
-    key that overloads one shuffle partition is split by adaptive execution's
-    skew-join handling, which cuts the large partition into slices and pairs
-    each slice with the matching rows of the other side.  Batch and stream
-    use the same expression; a stream keeps both sides in join state forever
-    unless the caller adds watermarks and a time bound.
+    rows.  Both sides are projected to two columns before the shuffle.
+
+    In batch, adaptive execution splits a join partition that a hot key
+    overloads.  Streams have no such splitting, so keys listed in
+    ``hot_keys`` are salted exactly: each of their left rows goes to one of
+    ``salts`` sub-keys (from a hash of the row) and each of their right rows
+    is copied to all of them.  Every left-right pair still meets exactly
+    once, while the key's work and join state spread over ``salts`` tasks.
+    The listed keys form a fixed, caller-given set, so the copies are bounded
+    by ``salts`` times that key's right rows.
     """
     lhs = left.select(F.col(key), F.col(ts).alias("left_ts"))
     rhs = right.select(F.col(key), F.col(ts).alias("right_ts"))
-    return lhs.join(rhs, key, "inner").select(key, "left_ts", "right_ts")
+    if not hot_keys:
+        return lhs.join(rhs, key, "inner").select(key, "left_ts", "right_ts")
+    hot = F.col(key).isin(list(hot_keys))
+    lhs = lhs.withColumn("_salt", F.when(
+        hot, F.pmod(F.xxhash64(key, "left_ts"), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int"))
+    rhs = rhs.withColumn("_salt", F.explode(F.when(
+        hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    return lhs.join(rhs, [key, "_salt"], "inner").select(key, "left_ts", "right_ts")

@@ -276,3 +276,11 @@ def test_rising_alert_monotone_sensor(spark):
     got = timers.rising_alerts(df, 10000, parts=5, max_fold=10).toPandas()
     want = M.rising_alert(df.toPandas())
     assert_same_rows(got, want, ["id", "alert_ms"])
+
+
+def test_salted_hot_key_join_is_exact(spark, sf0001):
+    from eventlens.sources.tables import read_table
+    left, right = read_table(spark, sf0001, "left_feed"), read_table(spark, sf0001, "right_feed")
+    plain = join_feeds(left, right).toPandas()
+    salted = join_feeds(left, right, hot_keys=["ord-000000"], salts=5).toPandas()
+    assert_same_rows(salted, plain, ["key", "left_ts", "right_ts"])

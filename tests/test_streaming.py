@@ -317,3 +317,18 @@ def test_arrival_windows_count_every_row(spark, sf0001, tmp_path):
     latest = runner.read_latest(spark, out, ["id", "window_start"])
     assert latest.agg(F.sum("count")).first()[0] == \
         read_table(spark, sf0001, "sensor_readings").count()
+
+
+def test_salted_stream_join_matches_batch(spark, sf0001, tmp_path):
+    for name in ("left_feed", "right_feed"):
+        d = tmp_path / name
+        d.mkdir()
+        split_table(sf0001, name, str(d), 2, order=None)
+    left = stream_table(spark, str(tmp_path / "left_feed"), "left_feed")
+    right = stream_table(spark, str(tmp_path / "right_feed"), "right_feed")
+    joined = join_feeds(left, right, hot_keys=["ord-000000"], salts=4)
+    out, _ = runner.run_to_end(joined, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = runner.read_appended(spark, out).toPandas()
+    want = join_feeds(read_table(spark, sf0001, "left_feed"),
+                      read_table(spark, sf0001, "right_feed")).toPandas()
+    assert_same_rows(got, want, ["key", "left_ts", "right_ts"])
