@@ -16,8 +16,10 @@ rows, so this module computes every running value in two levels instead:
 3. The bucket prefix is joined back on ``(key, bucket)``, which the window
    already partitioned by, and combined with the in-bucket value.
 
-Only associative folds are offered (sum, count, max, min, first) plus the
-value of the previous row, which covers every ordered operator here.
+Only associative folds are offered (sum, count, max, min, first), the value
+of the previous row, and the whole-key total on every row, which covers every
+ordered operator here.  For orders that are not an arrival offset (event
+time), :func:`with_range_buckets` supplies sample-based buckets of even size.
 """
 
 from __future__ import annotations
