@@ -332,3 +332,16 @@ def test_salted_stream_join_matches_batch(spark, sf0001, tmp_path):
     want = join_feeds(read_table(spark, sf0001, "left_feed"),
                       read_table(spark, sf0001, "right_feed")).toPandas()
     assert_same_rows(got, want, ["key", "left_ts", "right_ts"])
+
+
+def test_stream_stored_table_reads_file_or_folder(spark, sf0001, tmp_path):
+    from eventlens.sources.tables import stream_stored_table
+    folder = tmp_path / "text_lines.parquet"
+    folder.mkdir()
+    split_table(sf0001, "text_lines", str(folder), 3)
+    want = read_table(spark, sf0001, "text_lines").count()
+    for base in (str(tmp_path), sf0001):
+        stream = stream_stored_table(spark, base, "text_lines", max_files_per_trigger=1)
+        out, _ = runner.run_to_end(stream, str(tmp_path / f"o{len(base)}"),
+                                   str(tmp_path / f"c{len(base)}"))
+        assert runner.read_appended(spark, out).count() == want
