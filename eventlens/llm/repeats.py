@@ -4,8 +4,8 @@ A text is a row of units, bytes or words.  All windows of successive units that
 choose the same short run of units, the one with the least hash, form a piece.
 Equal windows choose equal runs, so only pieces with a common run have to be
 compared, and pieces whose run occurs nowhere else need not leave their task.
-Equal pieces are counted first; how different pieces are compared is up to the
-caller.
+Equal pieces are counted first.  Only where different pieces share a run does
+their text move; how it is compared is up to the caller.
 """
 
 from __future__ import annotations
@@ -22,12 +22,11 @@ from pyspark.sql.types import StructType
 from eventlens.llm.flat import prefix_hash, range_hash, ranges, slices, sliding_argmin, text_bytes
 from eventlens.session import materialize, ship_package
 
-# Bits of the table that tells tasks which runs may occur elsewhere.  Its size is
-# fixed; a fuller table lets more pieces through, and changes no result.
+# Bits of the tables that tell tasks which runs may occur elsewhere, and which of
+# them in different pieces.  Their size is fixed; a fuller table lets more pieces
+# and text through, and changes no result.
 FILTER_BITS = 27
 BATCH_BYTES = 1_500_000
-# Pieces of a task that carry their text, for each distinct content.
-COPIES_SENT = 2
 
 
 @dataclass
@@ -41,9 +40,9 @@ class Units:
 
 
 Splitter = Callable[[np.ndarray, np.ndarray], Units]
-# Takes the pieces' bytes, their offsets, window counts, copies and group numbers; returns
+# Takes the pieces' bytes, their offsets, window counts and copies; returns
 # which of all their windows repeat, one piece after another: 0 for no, 1 for yes, 2 for yes and a new run.
-Comparer = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Comparer = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def pieces(units: Units, window: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -75,16 +74,23 @@ def repeated_runs(docs: DataFrame, split: Splitter, compare: Comparer, window: i
     def runs_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
-                found, times = np.unique(pieces(split(*text_bytes(part.column("_text"))), window, gram)[3], return_counts=True)
-                yield pa.record_batch({"gram": found.view(np.int64), "times": times})
-
-    common = (docs.select("_text").mapInArrow(runs_seen, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-              .where("times > 1").select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("bit")))
-    words = common.groupBy(F.shiftright("bit", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[words["word"]] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = spark.sparkContext.broadcast(table)
+                *_, grams, content = pieces(split(*text_bytes(part.column("_text"))), window, gram)
+                order = np.argsort(grams)
+                grams, content = grams[order].view(np.int64), content[order].view(np.int64)
+                first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+                if len(first):
+                    yield pa.record_batch({"gram": grams[first], "times": np.diff(np.append(first, len(grams))),
+                                           "low": np.minimum.reduceat(content, first), "high": np.maximum.reduceat(content, first)})
+
+    bit = F.expr("shiftleft(1L, cast(bit % 64 as int))")
+    marked = (docs.select("_text").mapInArrow(runs_seen, "gram long, times long, low long, high long")
+              .groupBy("gram").agg(F.sum("times").alias("times"), F.min("low").alias("low"), F.max("high").alias("high")).where("times > 1")
+              .select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("bit"), (F.col("low") != F.col("high")).alias("mixed"))
+              .groupBy(F.shiftright("bit", 6).alias("word"))
+              .agg(F.bit_or(bit).alias("common"), F.bit_or(F.when(F.col("mixed"), bit).otherwise(0)).alias("mixed")).toPandas())
+    tables = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
+    tables[:, marked["word"]] = marked[["common", "mixed"]].to_numpy(np.int64).view(np.uint64).T
+    shared = spark.sparkContext.broadcast(tables)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, int] = {}
@@ -94,16 +100,17 @@ def repeated_runs(docs: DataFrame, split: Splitter, compare: Comparer, window: i
                 units = split(data, offsets)
                 row, at, size, grams, content = pieces(units, window, gram)
                 bit = grams >> np.uint64(64 - FILTER_BITS)
-                kept = (shared.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)) > 0
-                row, at, size, grams, content = row[kept], at[kept], size[kept], grams[kept], content[kept]
+                kept, mixed = (shared.value[:, (bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)) > 0
+                row, at, size, grams, content, mixed = (x[kept] for x in (row, at, size, grams, content, mixed))
                 low, high = units.starts[at], units.ends[at + size + window - 2]
                 text = []
                 raw = data.tobytes()
-                for key, a, b in zip(content.tolist(), low.tolist(), high.tolist()):
+                # A task sends the first of equal pieces with its text and the second one bare; more tell nothing new.
+                for key, a, b, needed in zip(content.tolist(), low.tolist(), high.tolist(), mixed.tolist()):
                     copies = sent.get(key, 0)
-                    text.append(raw[a:b] if copies < COPIES_SENT else None)
+                    text.append(None if copies > 1 else raw[a:b] if needed and not copies else b"")
                     sent[key] = copies + 1
-                if len(sent) > 1_000_000:
+                if len(sent) > 500_000:
                     sent.clear()
                 ids = [part.column(c).take(pa.array(row)) for c in ("_id", "_tag")]
                 yield pa.RecordBatch.from_arrays(
@@ -135,7 +142,7 @@ def repeated_runs(docs: DataFrame, split: Splitter, compare: Comparer, window: i
             yield from _compared(pa.Table.from_batches(waiting), compare)
 
     results = (found.where("piece IS NOT NULL").select("gram", "content", "size", "piece").repartition("gram")
-               .sortWithinPartitions("gram", "content").mapInArrow(resolve, "gram long, content long, runs binary"))
+               .sortWithinPartitions("gram", "content", F.desc(F.length("piece"))).mapInArrow(resolve, "gram long, content long, runs binary"))
     return found.select("_id", "_tag", "at", "gram", "content").join(results, ["gram", "content"]).select("_id", "_tag", "at", "runs")
 
 
@@ -148,9 +155,13 @@ def _compared(table: pa.Table, compare: Comparer) -> Iterator[pa.RecordBatch]:
     new_group = np.concatenate([[True], gram[1:] != gram[:-1]])
     first = np.flatnonzero(new_group | np.concatenate([[True], content[1:] != content[:-1]]))
     copies = np.diff(np.append(first, len(gram)))
-    data, offsets = text_bytes(table.column("piece").take(pa.array(first)).combine_chunks())
     size = size[first].astype(np.int64)
-    again = compare(data, offsets, size, copies, np.cumsum(new_group)[first]).astype(np.int8)
+    again = np.repeat(copies > 1, size).astype(np.int8)
+    group = np.cumsum(new_group)[first]
+    mixed = np.flatnonzero(np.bincount(group)[group] > 1)
+    if len(mixed):
+        data, offsets = text_bytes(table.column("piece").take(pa.array(first[mixed])).combine_chunks())
+        again[ranges((np.cumsum(size) - size)[mixed], size[mixed])] = compare(data, offsets, size[mixed], copies[mixed])
     # Runs of repeated windows; a blank between pieces keeps them apart.
     begin = np.cumsum(size + 1) - size
     line = np.zeros(int(size.sum()) + len(size) + 1, np.int8)

@@ -34,7 +34,7 @@ def distinct_partners(node: np.ndarray, edge: np.ndarray) -> np.ndarray:
 
 def compare_by_edges(window: int):
     """Comparer for word pieces: 1 for a repeated edge, 2 for one that begins a path, 0 for the rest."""
-    def compare(data, offsets, size, copies, group):
+    def compare(data, offsets, size, copies):
         units = word_units(data, offsets)
         at = ranges(units.first[:-1], size)
         sums = prefix_hash(units.hashes)
@@ -63,7 +63,7 @@ def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     input and never run across texts.  A null text has no words; repeated rows
     are copies of each other.  ``kept`` holds UTF-8 bytes.
     """
-    return remove_repeats(docs, text, doc_id, word_units, compare_by_edges(length), length, min(5, length), b" ",
+    return remove_repeats(docs, text, doc_id, word_units, compare_by_edges(length), length, min(8, length), b" ",
                           ("n_words", "n_removed", "n_spans", "kept"))
 
 

@@ -89,24 +89,20 @@ def common_prefix_reaches(data: np.ndarray, a: np.ndarray, b: np.ndarray, length
 
 def compare_by_suffixes(window: int):
     """Comparer for byte pieces: which windows of at least eight bytes start in two places."""
-    def compare(data, offsets, size, copies, group):
+    def compare(data, offsets, size, copies):
         again = np.repeat(copies > 1, size)
-        # A piece without another one in its group has nothing to be sorted against.
-        alone = np.bincount(group)[group] == 1
-        chosen = np.flatnonzero(~alone)
-        if len(chosen):
-            lengths = np.diff(offsets)[chosen]
-            text = np.zeros(int(lengths.sum()) + len(chosen) + window + 8, np.uint8)
-            begin = np.cumsum(lengths + 1) - lengths - 1
-            text[ranges(begin, lengths)] = data[ranges(offsets[:-1][chosen], lengths)]
-            order = suffix_order(text, int((lengths + 1).sum()), window)
-            # Only places at which a window starts count; the rest of a piece belongs to other pieces.
-            number = np.full(len(text), -1)
-            number[ranges(begin, size[chosen])] = ranges((np.cumsum(size) - size)[chosen], size[chosen])
-            order = order[number[order] >= 0]
-            pair = common_prefix_reaches(text, order[:-1], order[1:], window)
-            again[number[order[:-1][pair]]] = True
-            again[number[order[1:][pair]]] = True
+        lengths = np.diff(offsets)
+        text = np.zeros(len(data) + len(size) + window + 8, np.uint8)
+        begin = offsets[:-1] + np.arange(len(size))
+        text[ranges(begin, lengths)] = data
+        order = suffix_order(text, len(data) + len(size), window)
+        # Only places at which a window starts count; the rest of a piece belongs to other pieces.
+        number = np.full(len(text), -1)
+        number[ranges(begin, size)] = np.arange(len(again))
+        order = order[number[order] >= 0]
+        pair = common_prefix_reaches(text, order[:-1], order[1:], window)
+        again[number[order[:-1][pair]]] = True
+        again[number[order[1:][pair]]] = True
         return again
 
     return compare
@@ -125,7 +121,7 @@ def drop_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     never run across texts.  A null text is empty; repeated rows are copies of
     each other.
     """
-    return remove_repeats(docs, text, doc_id, byte_units, compare_by_suffixes(length), length, min(16, length), b"",
+    return remove_repeats(docs, text, doc_id, byte_units, compare_by_suffixes(length), length, min(32, length), b"",
                           ("n_bytes", "n_removed", "n_spans", "kept"))
 
 
