@@ -26,12 +26,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str,
     from, none can be judged, and all with a letter stay.
     """
     model = fit_languages(docs)
-    found = predict_languages(docs.select(F.struct("*").alias("row"), "text"), model, keep=("row",))
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = predict_languages(docs.select(others, "text"), model, keep=("row", "text"))
     if model.languages:
         found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
     else:
-        found = found.where(F.col("row.text").rlike(r"\p{L}"))
-    return found.select("row.*")
+        found = found.where(F.col("text").rlike(r"\p{L}"))
+    return found.select("row.*", "text").select(*docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.flat import SLICE_ROWS, slices
+from eventlens.llm.flat import slices
 from eventlens.session import ship_package
 
 BITS = 18
+# Texts whose features are worked out at once while learning.
+LEARN_ROWS = 500
 # Key of n-grams that would run from one text into the next.  A slice has too
 # few rows to reach it.
 OUTSIDE = np.uint32(2**32 - 1)
@@ -103,9 +105,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def learn(texts: list[str], classes: np.ndarray, n_classes: int, idf: np.ndarray, *, alpha: float = 0.5,
           beta: float = 1.0, l1: float = 0.05, l2: float = 0.5, epochs: int = 3) -> tuple[np.ndarray, float]:
     """Weights and temperature from labelled texts; every fifth text only fits the temperature."""
-    parts = [features(texts[i:i + SLICE_ROWS], idf) for i in range(0, len(texts), SLICE_ROWS)]
-    row = np.concatenate([part[0] + i * SLICE_ROWS for i, part in enumerate(parts)])
-    gram, value = (np.concatenate([part[k] for part in parts]) for k in (1, 2))
+    parts = []
+    for at in range(0, len(texts), LEARN_ROWS):
+        row, gram, value, _ = features(texts[at:at + LEARN_ROWS], idf)
+        parts.append(((row + at).astype(np.int32), gram.astype(np.int32), value.astype(np.float32)))
+    row, gram, value = map(np.concatenate, zip(*parts))
+    del parts
     bounds = np.searchsorted(row, np.arange(len(texts) + 1))
     z, n = np.zeros((len(idf), n_classes)), np.zeros((len(idf), n_classes))
 
@@ -200,9 +205,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, source):
                 best, score = np.full(part.num_rows, len(names) - 1), np.zeros(part.num_rows)
-                row, gram, value, has_letter = features(part.column("_text").to_pylist(), model.idf)
+                row, gram, value, has_letter = features(part.column(source).to_pylist(), model.idf)
                 if model.languages:
                     chances = softmax(class_scores(row, gram, value, model.weights, part.num_rows) / model.temperature)
                     best = np.where(has_letter, chances.argmax(axis=1), best)
@@ -211,8 +216,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(names[best], pa.string()), pa.array(score)],
                                                  names=[*keep, "lang_pred", "score"])
 
-    chosen = docs.select(*keep, F.col(text).alias("_text"))
-    schema = chosen.drop("_text").schema.add("lang_pred", "string").add("score", "double")
+    source = text if text in keep else "_text"
+    chosen = docs.select(*keep, *[F.col(text).alias("_text")][:text not in keep])
+    schema = chosen.select(*keep).schema.add("lang_pred", "string").add("score", "double")
     return chosen.mapInArrow(predict, schema)
 
 
