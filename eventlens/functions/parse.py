@@ -108,17 +108,18 @@ def parse_click_lines(df: DataFrame, line: str = "line",
 
 
 # One CSV field: a double-quoted field (commas literal, "" is one quote), an
-# unquoted field not starting with a quote, or nothing.
-_CSV_FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|)'
+# unquoted field not starting with a quote, or nothing.  The possessive repeats
+# need no stack, so a field may be of any length.
+_CSV_FIELD = '("(?:[^"]++|"")*+"|[^,"][^,]*|)'
 CSV_THREE_FIELDS = "\\A" + _CSV_FIELD + "," + _CSV_FIELD + "," + _CSV_FIELD + "\\z"
 
 
 def csv_unquote(field: Column) -> Column:
-    """Value of one CSV field; an empty field is null."""
+    """Value of one CSV field; an empty field is null, with quotes or without."""
     quoted = field.startswith('"')
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     value = F.when(quoted, inner).otherwise(field)
-    return F.when(field == "", F.lit(None).cast("string")).otherwise(value)
+    return F.when(value != "", value)
 
 
 def is_blank_line(line: Column | str) -> Column:
@@ -147,20 +148,3 @@ def parse_click_csv_lines(df: DataFrame, line: str = "line",
               .when(F.col("ts_ms").isNull(), F.lit(BAD_TIMESTAMP))}
     out = _stages(df, keep + ([line] if line not in keep else []), [split, typed, reason])
     return out.drop(_PARTS, "_ok")
-
-
-def parse_sensor_line(line: Column | str, unit: str = "ms") -> Column:
-    """One-expression form of :func:`parse_sensor_lines` for use inside other
-    expressions: a struct of ``id, ts_ms, temperature, reason``."""
-    text = F.col(line) if isinstance(line, str) else line
-    parts = java_split(text, ",")
-    ts = integer_or_null(F.get(parts, 1))
-    if unit == "s":
-        ts = F.try_multiply(ts, F.lit(1000).cast("bigint"))
-    temperature = finite_decimal_or_null(java_trim(F.get(parts, 2)))
-    reason = (F.when(text.isNull(), F.lit(NULL_LINE))
-              .when(F.size(parts) < 3, F.lit(TOO_FEW_FIELDS))
-              .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-              .when(temperature.isNull(), F.lit(BAD_TEMPERATURE)))
-    return F.struct(F.get(parts, 0).alias("id"), ts.alias("ts_ms"),
-                    temperature.alias("temperature"), reason.alias("reason"))

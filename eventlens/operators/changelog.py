@@ -44,17 +44,17 @@ def count_changelog(clicks: DataFrame, key: str = "user_id", value: str = "url",
 
 
 def mean_retractions(readings: DataFrame, key: str = "id", value: str = "temperature",
-                     scale: int = 6, span: int = DEFAULT_SPAN) -> DataFrame:
+                     scale: int = 13, span: int = DEFAULT_SPAN) -> DataFrame:
     """Retraction stream of the per-key mean of ``value``.
 
     The first reading gives ``(true, mean)``; a later reading that changes
     the mean gives ``(false, old)`` then ``(true, new)``; an unchanged mean
     emits nothing.  Values are taken as exact decimals with ``scale``
-    fractional digits (magnitudes below 10^18), so "unchanged" means exactly
+    fractional digits (magnitudes below 10^12), so "unchanged" means exactly
     equal whatever the summation order: the mean stays put exactly when the
     new value equals the old mean, i.e. ``value * (n - 1) == old_sum``.
     """
-    exact = F.col(value).cast(f"decimal({18 + scale},{scale})")
+    exact = F.col(value).cast(f"decimal({12 + scale},{scale})")
     acc = running(readings, [key], ["seq"],
                   {"__n": Running("count", F.lit(1)), "__sum": Running("sum", exact)},
                   span=span)
@@ -62,7 +62,8 @@ def mean_retractions(readings: DataFrame, key: str = "id", value: str = "tempera
     old_sum = total - exact
     new_mean = total.cast("double") / n
     old_mean = old_sum.cast("double") / (n - 1)
-    changed = exact * (n - 1) != old_sum
+    # 12 more digits for the count fill the widest decimal, so the product is exact.
+    changed = exact * (n - 1).cast("decimal(12,0)") != old_sum
     change = F.struct
     changes = (F.when(n == 1,
                       F.array(change(F.lit(0).alias("step"), F.lit(True).alias("is_add"),

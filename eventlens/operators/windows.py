@@ -98,7 +98,7 @@ def slide_views_per_visitor(clicks: DataFrame, size_ms: int = 10000, slide_ms: i
 
 def slide_unique_estimate(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 2000,
                           user: str = "user_id", ts: str = "ts_ms",
-                          lg_config_k: int = 12) -> DataFrame:
+                          lg_config_k: int = 14) -> DataFrame:
     """Per sliding window: exact rows and a HyperLogLog distinct estimate.
 
     The sketch (Apache DataSketches HLL, 2^lg_config_k buckets) is a
@@ -106,7 +106,7 @@ def slide_unique_estimate(clicks: DataFrame, size_ms: int = 10000, slide_ms: int
     with the number of users, and partial sketches combine before the
     shuffle.  Small windows stay in the sketch's coupon-list mode, which is
     practically exact; large ones have a relative standard error of about
-    1.04 / 2^(lg_config_k / 2), 1.6% at the default.  The estimate is kept
+    1.04 / 2^(lg_config_k / 2), 0.8% at the default.  The estimate is kept
     within ``[1, rows]``, which always holds for the true value.
     """
     w = _slot_counts(clicks, user, ts, size_ms, slide_ms)

@@ -134,7 +134,7 @@ def _fold_all_readings(window: int, scale: int):
     return fold
 
 
-def reading_folds(readings: DataFrame, window: int = 10, scale: int = 6) -> DataFrame:
+def reading_folds(readings: DataFrame, window: int = 10, scale: int = 13) -> DataFrame:
     """Every per-sensor running value of a reading, from one stateful fold.
 
     Per reading: its number ``n``, running maximum, the first reading's time,

@@ -17,8 +17,6 @@ import pyarrow.parquet as pq
 
 INT_RE = re.compile(r"-?[0-9]+")
 DEC_RE = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
-CSV_RE = re.compile(CSV_FIELD + "," + CSV_FIELD + "," + CSV_FIELD)
 DOUBLE_MIN = 4.9e-324
 I64 = (-(2 ** 63), 2 ** 63 - 1)
 
@@ -87,25 +85,40 @@ def parse_click(line):
     return jtrim(p[0]), jtrim(p[1]), ts
 
 
-def unquote(f: str):
-    if f == "":
-        return None
-    if f.startswith('"'):
-        return f[1:-1].replace('""', '"')
-    return f
+def csv_fields(line):
+    """Fields of a CSV line, read character by character; None if a quoted field does not end at a comma."""
+    fields, at = [], 0
+    while True:
+        field = ""
+        if line[at:at + 1] == '"':
+            at += 1
+            while at < len(line) and (line[at] != '"' or line[at + 1:at + 2] == '"'):
+                field += line[at]
+                at += 2 if line[at] == '"' else 1
+            if at == len(line) or line[at + 1:at + 2] not in ("", ","):
+                return None
+            at += 1
+        else:
+            while at < len(line) and line[at] != ",":
+                field += line[at]
+                at += 1
+        fields.append(field)
+        if at == len(line):
+            return fields
+        at += 1
 
 
 def parse_csv(line):
     if line is None:
         return None
-    m = CSV_RE.fullmatch(line)
-    if not m:
+    fields = csv_fields(line)
+    if fields is None or len(fields) != 3:
         return None
-    ts_text = unquote(m.group(3)) or ""
+    ts_text = fields[2] or ""
     ts = as_int(ts_text)
     if ts is None:
         return None
-    return unquote(m.group(1)), unquote(m.group(2)), ts
+    return fields[0] or None, fields[1] or None, ts
 
 
 def double_text(x: float) -> str:
