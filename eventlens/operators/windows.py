@@ -247,3 +247,17 @@ def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataF
 def window_row_count(group: pd.DataFrame) -> list[tuple]:
     """Example full-window function: (id, window_end, number of rows)."""
     return [(group["id"].iat[0], int(group["window_end"].iat[0]), len(group))]
+
+
+def silences(readings: DataFrame, threshold_ms: int = 60000, key: str = "id", ts: str = "ts_ms") -> DataFrame:
+    """Periods of more than ``threshold_ms`` between two neighbouring times of a key.
+
+    Two times in one slot of the threshold's length are never that far apart, so
+    only the first and last time of each slot matter.  They are combined
+    before the shuffle, and the ordered step sees slots, not readings.
+    """
+    slots = readings.groupBy(key, F.floor(F.col(ts) / threshold_ms).alias("_slot")).agg(
+        F.min(ts).alias("gap_end"), F.max(ts).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(key).orderBy("_slot"))
+    gaps = slots.select(key, before.alias("gap_start"), "gap_end")
+    return gaps.withColumn("silent_ms", F.col("gap_end") - F.col("gap_start")).where(F.col("silent_ms") > threshold_ms)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import lateness, rolling, timers, windows
-from eventlens.operators.aggregates import clicks_per_user
+from eventlens.operators.aggregates import clicks_per_user, views_by_folded_url
 from eventlens.operators.changelog import count_changelog
 from eventlens.operators.joins import join_feeds
 from eventlens.operators.transforms import click_records, reading_records
@@ -173,3 +173,8 @@ def click_file_dropped_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_feeds_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_feeds(read_table(spark, base_dir, "left_feed"),
                       read_table(spark, base_dir, "right_feed"))
+
+
+def folded_url_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much spelling variants split the views of each url."""
+    return views_by_folded_url(page_views(spark, base_dir))

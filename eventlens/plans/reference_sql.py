@@ -295,3 +295,19 @@ FROM (SELECT unnest(CASE WHEN line = '' THEN ['']
       FROM text_lines)
 GROUP BY word
 """
+
+FOLDED_URL_VIEWS_SQL = """
+WITH raw AS (SELECT url AS raw, count(*) AS n,
+                    CASE WHEN url LIKE ' %' THEN substr(url, 2) ELSE url END AS bare
+             FROM page_views WHERE url IS NOT NULL GROUP BY url),
+folded AS (SELECT *, lower(CASE WHEN bare LIKE '%/' THEN left(bare, -1) ELSE bare END) AS url FROM raw)
+SELECT url, sum(n)::BIGINT AS views, count(*) AS variants,
+       first(raw ORDER BY n DESC, raw) AS top_variant, max(n) AS top_views
+FROM folded GROUP BY url
+"""
+
+SENSOR_SILENCES_SQL = """
+WITH timed AS (SELECT id, ts_ms AS gap_end, lag(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms) AS gap_start
+               FROM sensor_readings)
+SELECT id, gap_start, gap_end, gap_end - gap_start AS silent_ms FROM timed WHERE gap_end - gap_start > 60000
+"""

@@ -183,3 +183,8 @@ def session_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.tumble_stats(readings(spark, base_dir), 15000)
+
+
+def silence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silences of more than a minute, per sensor."""
+    return windows.silences(readings(spark, base_dir))
