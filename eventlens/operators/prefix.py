@@ -18,8 +18,9 @@ rows, so this module computes every running value in two levels instead:
 
 Only associative folds are offered (sum, count, max, min, first), the value
 of the previous row, and the whole-key total on every row, which covers every
-ordered operator here.  For orders that are not an arrival offset (event
-time), :func:`with_range_buckets` supplies sample-based buckets of even size.
+ordered operator here.  Buckets are computed from the rows' own values, so both
+reads of the input agree on them whatever the partitioning.  For an order by
+event time, ``span`` is a length of time.
 """
 
 from __future__ import annotations
@@ -63,22 +64,6 @@ def seq_bucket(order_col: str, span: int) -> Column:
     return c - F.pmod(c, F.lit(int(span)).cast("bigint"))
 
 
-def with_range_buckets(df: DataFrame, keys: list[str], order: list[str], column: str,
-                       parts: int | None = None) -> DataFrame:
-    """Add ``column``: a bucket number that grows along ``(keys, order)``.
-
-    Rows are range-partitioned on ``(keys, order)`` from a sample of the data,
-    so every bucket holds about the same number of rows however the keys or
-    the ordering values are skewed; the partition number is the bucket.  Use
-    this when the ordering is not an arrival offset (for example event time,
-    where seq-based buckets would not follow the order).  ``parts`` defaults
-    to ``spark.sql.shuffle.partitions``.
-    """
-    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in [*keys, *order]])
-    return ranged.withColumn(column, F.spark_partition_id().cast("bigint"))
-
-
 def running(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Running],
             bucket: Column | None = None, span: int = DEFAULT_SPAN) -> DataFrame:
     """Add one column per entry of ``values``: its running value per key.

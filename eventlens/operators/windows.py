@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.operators.prefix import Running, running, with_range_buckets
 from eventlens.session import ship_package
 
 
@@ -156,27 +155,25 @@ def traffic_summary(clicks: DataFrame, size_ms: int = 10000, user: str = "user_i
 
 
 def session_count(readings: DataFrame, gap_ms: int = 60000, key: str = "id",
-                  ts: str = "ts_ms", parts: int | None = None) -> DataFrame:
+                  ts: str = "ts_ms") -> DataFrame:
     """Rows per session, a session ending after ``gap_ms`` without rows.
 
     Each row opens ``[ts, ts + gap)``; overlapping or touching intervals of a
-    key merge.  A row starts a session when the key's previous row (by time)
-    is more than ``gap_ms`` earlier; the session of a row is the latest start
-    at or before it.  Both steps are bucketed running values over range
-    buckets of ``(key, ts, seq)``, so a hot key is split across tasks.
+    key merge.  Two rows in one time slot of the gap's length always share a
+    session, so rows are first combined per slot (before the shuffle), and
+    the ordered steps see slots: their number per key depends on the time
+    covered, not on the number of rows.
     """
-    order = [ts, "seq"]
-    ranged = with_range_buckets(readings.select("seq", key, ts), [key], order, "_range", parts)
-    bucket = F.col("_range")
-    prev = running(ranged, [key], order, {"__prev": Running("prev", F.col(ts))}, bucket=bucket)
-    starts = prev.withColumn(
-        "__start", F.when(F.col("__prev").isNull()
-                          | (F.col(ts) - F.col("__prev") > F.lit(int(gap_ms))), F.col(ts)))
-    sessions = running(starts, [key], order,
-                       {"session_start": Running("max", F.col("__start"))}, bucket=bucket)
+    slots = readings.groupBy(key, tumble_start(ts, gap_ms).alias("_slot")).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_rows"))
+    by_time = Window.partitionBy(key).orderBy("_slot")
+    before = F.lag("_last").over(by_time)
+    opens = before.isNull() | (F.col("_first") - before > F.lit(int(gap_ms)))
+    sessions = slots.withColumn("_opened", F.when(opens, F.col("_first"))).withColumn(
+        "session_start", F.max("_opened").over(by_time))
     return sessions.groupBy(key, "session_start").agg(
-        (F.max(ts) + F.lit(int(gap_ms))).alias("session_end"),
-        F.count(F.lit(1)).alias("count"))
+        (F.max("_last") + F.lit(int(gap_ms))).alias("session_end"),
+        F.sum("_rows").alias("count"))
 
 
 def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],

@@ -247,35 +247,41 @@ def test_running_kinds_against_pandas(spark):
 def test_rising_and_sessions_match_models_on_ties(spark):
     df = hot_key_readings(spark, 800, seed=11)
     pdf = df.toPandas()
-    for fn, model in ((lambda d: timers.rising_alerts(d, 10000, parts=7),
+    for fn, model in ((lambda d: timers.rising_alerts(d, 10000),
                        M.rising_alert),
-                      (lambda d: windows.session_count(d, 2000, parts=3),
+                      (lambda d: windows.session_count(d, 2000),
                        lambda p: M.session_count(p, 2000))):
         got = fn(df).toPandas()
         want = model(pdf)
         assert_same_rows(got, want, list(want.columns))
 
 
-@pytest.mark.parametrize("max_fold", [0, 3])
-def test_rising_alert_long_runs_by_pointer_jumping(spark, max_fold):
-    df = hot_key_readings(spark, 500, seed=5)
-    got = timers.rising_alerts(df, 10000, parts=4, max_fold=max_fold).toPandas()
-    want = M.rising_alert(df.toPandas())
-    assert_same_rows(got, want, ["id", "alert_ms"])
+def test_rising_alert_example(spark):
     rows = [("a", 0, 10), ("b", 0, 10), ("c", 0, -5), ("a", 4000, 10), ("b", 5000, 9),
             ("a", 9000, 12), ("a", 11000, 13), ("a", 30000, 1)]
     small = readings(spark, [(i, ts, float(t)) for i, ts, t in rows])
-    out = sorted(tuple(r) for r in timers.rising_alerts(small, 10000, max_fold=max_fold).collect())
+    out = sorted(tuple(r) for r in timers.rising_alerts(small, 10000).collect())
     assert out == [("a", 10000), ("a", 21000)]
 
 
-def test_rising_alert_monotone_sensor(spark):
-    # Made-up sensor that only ever rises: one run holding every reading.
-    rows = [("m", t * 1500, float(t)) for t in range(200)]
-    df = readings(spark, rows)
-    got = timers.rising_alerts(df, 10000, parts=5, max_fold=10).toPandas()
-    want = M.rising_alert(df.toPandas())
-    assert_same_rows(got, want, ["id", "alert_ms"])
+@pytest.mark.parametrize("step_ms", [3, 1500, 47000])
+def test_rising_alert_on_a_sensor_that_never_falls(spark, step_ms):
+    # Made-up sensor that only ever rises: no fall cuts its readings.
+    df = readings(spark, [("m", t * step_ms, float(t)) for t in range(20000)])
+    got = timers.rising_alerts(df, 10000).toPandas()
+    assert_same_rows(got, M.rising_alert(df.toPandas()), ["id", "alert_ms"])
+
+
+def test_results_do_not_depend_on_exchange_reuse(spark):
+    df = hot_key_readings(spark, 800, seed=13)
+    jobs = (lambda d: timers.rising_alerts(d, 10000), lambda d: windows.session_count(d, 2000))
+    reused = [fn(df).toPandas() for fn in jobs]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for fn, want in zip(jobs, reused):
+            assert_same_rows(fn(df.repartition(5)).toPandas(), want, list(want.columns))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_salted_hot_key_join_is_exact(spark, sf0001):

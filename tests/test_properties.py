@@ -44,8 +44,8 @@ def test_rising_alerts_match_model(spark, rows):
                        columns=["seq", "id", "ts_ms", "temperature"])
     df = spark.createDataFrame(pdf, "seq long, id string, ts_ms long, temperature double")
     want = M.rising_alert(pdf, 5000)
-    for max_fold in (0, 100000):
-        got = timers.rising_alerts(df, 5000, parts=3, max_fold=max_fold).toPandas()
+    for span_ms in (1, 7000):
+        got = timers.rising_alerts(df, 5000, span_ms=span_ms).toPandas()
         assert_same_rows(got, want, ["id", "alert_ms"])
 
 
