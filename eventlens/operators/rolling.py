@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.aggregates import tokens
-from eventlens.operators.prefix import DEFAULT_SPAN, Running, running
+from eventlens.functions.text import java_split
+from eventlens.operators.prefix import DEFAULT_SPAN, Running, running, seq_bucket
 
 
 def keyed_running_count(df: DataFrame, key: str = "id", order: str = "seq",
@@ -140,14 +140,24 @@ def floor_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
-def word_count_running(lines: DataFrame, sep: str = " ",
-                       span: int = DEFAULT_SPAN) -> DataFrame:
+def word_count_running(lines: DataFrame, sep: str = " ", span: int = DEFAULT_SPAN,
+                       block: int = 1024) -> DataFrame:
     """At each token occurrence, the count of that word so far.
 
     Order is (seq, position in line).  Frequent words are the hot keys here;
-    the bucketed running count splits them across tasks.
+    the bucketed running count splits them across tasks.  A bucket is a
+    stretch of blocks of ``block`` lines that holds about ``span`` tokens, so
+    long lines do not make it larger.
     """
-    words = tokens(lines, sep)
+    in_block = seq_bucket("seq", block).alias("_block")
+    pieces = java_split("line", sep)
+    sizes = lines.groupBy(in_block).agg(F.sum(F.greatest(F.size(pieces), F.lit(0))).alias("_tokens"))
+    offsets = running(sizes, [], ["_block"],
+                      {"_before": Running("sum", F.col("_tokens"), inclusive=False)})
+    before = F.coalesce(F.col("_before"), F.lit(0))
+    buckets = offsets.select("_block", (before - F.pmod(before, F.lit(int(span)))).alias("_bucket"))
+    words = lines.select("seq", "line", in_block).join(buckets, "_block").select(
+        "seq", "_bucket", F.posexplode(pieces).alias("pos", "word"))
     out = running(words, ["word"], ["seq", "pos"], {"count": Running("count", F.lit(1))},
-                  span=span)
+                  bucket=F.col("_bucket"))
     return out.select("seq", "pos", "word", "count")

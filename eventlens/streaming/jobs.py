@@ -9,10 +9,13 @@ folds use ``applyInPandasWithState``.
 
 from __future__ import annotations
 
+import sys
+from bisect import bisect_right
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -20,8 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.text import java_split, millis_timestamp
 from eventlens.operators.timers import DOUBLE_MIN_VALUE
-from eventlens.session import path_exists, ship_package
-from eventlens.sinks.files import BATCH_COL, write_batch
+from eventlens.session import ship_package
+from eventlens.sinks.files import read_batch, write_batch
 
 
 def word_totals(lines: DataFrame, sep: str = " ") -> DataFrame:
@@ -30,26 +33,28 @@ def word_totals(lines: DataFrame, sep: str = " ") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def closed_window_counts(clicks: DataFrame, size: str = "10 seconds",
-                         delay: str = "2 seconds") -> DataFrame:
-    """Per-url counts of event-time windows, emitted once each window closes.
+RECORD_OUTPUT = "kafka_partition int, msg_offset long, value string"
 
-    Rows later than the watermark (highest event time minus ``delay``) are
-    dropped by the engine; write in ``append`` mode.
-    """
-    timed = clicks.where(F.col("url").isNotNull()).withColumn("event_time",
-                                                               millis_timestamp("ts_ms"))
-    counts = (timed.withWatermark("event_time", delay)
-              .groupBy(F.window("event_time", size), "url").agg(F.count(F.lit(1)).alias("views")))
-    return counts.select("url", F.unix_millis("window.start").alias("window_start"),
-                         F.unix_millis("window.end").alias("window_end"), "views")
+
+def _unseen_records(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+                    ) -> Iterator[pd.DataFrame]:
+    seen = state.get[0] if state.exists else -1
+    rows = pd.concat(list(chunks), ignore_index=True)
+    state.update((max(seen, int(rows["msg_offset"].max())),))
+    yield rows[rows["msg_offset"] > seen].drop_duplicates("msg_offset")
 
 
-def distinct_records(messages: DataFrame, topic: str, keys=("kafka_partition", "msg_offset")
-                     ) -> DataFrame:
-    """Records of ``topic`` once each; the seen identities live in the checkpoint."""
-    return (messages.where(F.col("topic") == topic)
-            .select(*keys, "value").dropDuplicates(list(keys)))
+def distinct_records(messages: DataFrame, topic: str) -> DataFrame:
+    """Records of ``topic`` once each.
+
+    Offsets of a partition rise, so a record at or below the highest offset
+    of earlier batches is one delivered again.  The state is that one number
+    per partition, however long the stream runs.
+    """
+    ship_package(messages.sparkSession)
+    records = messages.where(F.col("topic") == topic).select("kafka_partition", "msg_offset", "value")
+    return records.groupBy("kafka_partition").applyInPandasWithState(
+        _unseen_records, RECORD_OUTPUT, "highest long", "append", GroupStateTimeout.NoTimeout)
 
 
 RUNNING_OUTPUT = "seq long, id string, n long, previous_temp double, alert boolean"
@@ -270,25 +275,39 @@ def running_word_counts(lines: DataFrame, sep: str = " ") -> DataFrame:
 def global_numbering_writer(path: str, order: str = "seq"):
     """A ``foreachBatch`` function numbering all rows 1, 2, 3 across batches.
 
-    Batch ``b`` continues from the highest number stored by the batches
-    before it (read back from ``path``, so a restart or a retried batch
-    continues exactly); inside the batch, rows are numbered by ``order``
-    with the bucketed global count.  Batches must arrive in ``order``.
+    Every batch stores the number it reached under ``path/reached``, and the
+    next one continues from there, so a restart or a retried batch continues
+    exactly; inside the batch, rows are numbered by ``order`` with the
+    bucketed global count.  Batches must arrive in ``order``.
     """
     from eventlens.operators.rolling import global_running_count
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        offset = 0
-        if batch_id > 0 and path_exists(spark, path):
-            earlier = spark.read.parquet(path).where(F.col(BATCH_COL) < batch_id)
-            offset = earlier.agg(F.max("n")).first()[0] or 0
+        offset = read_batch(spark, f"{path}/reached", batch_id - 1).first()["n"] if batch_id else 0
         numbered = global_running_count(batch.select(order), order)
         write_batch(numbered.select(order, (F.col("n") + F.lit(offset)).alias("n")), path,
                     batch_id)
+        write_batch(batch.agg((F.count(F.lit(1)) + F.lit(offset)).alias("n")), f"{path}/reached",
+                    batch_id)
     return write
 
 
+def _event_time_stream(rows: DataFrame, key: str, processor: StatefulProcessor, output: str,
+                       watermark_delay_ms: int) -> DataFrame:
+    """Run ``processor`` per key on event time, the watermark trailing by the delay.
+
+    The processor travels by value: Spark also starts it in a process of its
+    own that has no access to packages shipped to executors.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    timed = rows.withColumn("event_time", millis_timestamp("ts_ms")).withWatermark(
+        "event_time", f"{int(watermark_delay_ms)} milliseconds")
+    return timed.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=output, outputMode="Append",
+        timeMode="EventTime")
+
+
 TIMER_OUTPUT = "kind string, seq long, id string, at_ms long, value int"
 
 
@@ -333,149 +352,146 @@ def follow_up_timers(readings: DataFrame, delay_ms: int = 10000,
     Rows older than the watermark are dropped by the engine, so the delay
     must cover the input's lateness for complete results.
     """
-    ship_package(readings.sparkSession)
-    timed = readings.withColumn("event_time", millis_timestamp("ts_ms")).withWatermark(
-        "event_time", f"{int(watermark_delay_ms)} milliseconds")
-    return timed.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=FollowUpTimers(delay_ms), outputStructType=TIMER_OUTPUT,
-        outputMode="Append", timeMode="EventTime")
+    return _event_time_stream(readings, "id", FollowUpTimers(delay_ms), TIMER_OUTPUT,
+                              watermark_delay_ms)
+
+
+class InTimeOrder(StatefulProcessor):
+    """Holds a key's rows until the watermark has passed them, then walks them by ``(ts, seq)``.
+
+    Rows arrive out of order; once the watermark is past a time, no earlier
+    row can follow.  Subclasses say in ``advance`` what the walk does.  State
+    per key is the rows within the watermark's delay and ``memory``.
+    """
+
+    memory = ""
+    value = None
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "ts long, seq long, value double")
+        self.state = handle.getValueState("memory", self.memory)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for chunk in rows:
+            times = chunk["ts_ms"].tolist()
+            values = chunk[self.value].tolist() if self.value else [None] * len(times)
+            self.waiting.appendList(list(zip(times, chunk["seq"].tolist(), values)))
+            first = min(times) if first is None else min(first, *times)
+        self.handle.registerTimer(first)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now = timerValues.getCurrentWatermarkInMs()
+        rows = sorted(self.waiting.get(), key=lambda row: row[:2])
+        passed = bisect_right(rows, now, key=lambda row: row[0])
+        if passed == len(rows):
+            self.waiting.clear()
+        elif passed:
+            self.waiting.put(rows[passed:])
+        if passed < len(rows):
+            self.handle.registerTimer(rows[passed][0])
+        found = self.advance(key[0], rows[:passed], now)
+        if len(found):
+            yield found
+
+    def advance(self, key, rows: list[tuple], now: int) -> pd.DataFrame:
+        """Apply ``rows``, the last ones up to time ``now``, and return what is due by then."""
+        raise NotImplementedError
+
+    def close(self) -> None:
+        pass
 
 
 RISING_OUTPUT = "id string, alert_ms long"
-RISING_STATE = "prev double, pending long"
 
 
-class RisingAlerts(StatefulProcessor):
+class RisingAlerts(InTimeOrder):
     """Alert when ``interval_ms`` passes after a rise with no fall.
 
-    State per sensor: the previous temperature and the pending deadline.
-    Rows of a micro-batch are walked in ``(ts, seq)`` order: a deadline that
-    a later row has passed fires before that row is applied; a rise arms a
-    deadline (and an event-time timer) when none is pending; a fall cancels
-    it.  Deadlines that no row passes fire from their timer once the
-    watermark reaches them.
+    Remembers the previous temperature and the pending deadline.  A fall at
+    exactly the deadline still cancels it.
     """
 
+    memory = "prev double, pending long"
+    value = "temperature"
+
     def __init__(self, interval_ms: int):
         self.interval_ms = int(interval_ms)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("rising", RISING_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts_ms", "seq"],
-                                                                    kind="stable")
+    def advance(self, key, rows: list[tuple], now: int) -> pd.DataFrame:
         prev, pending = self.state.get() if self.state.exists() else (DOUBLE_MIN_VALUE, None)
         alerts = []
-        for ts, temp in zip(batch["ts_ms"].tolist(), batch["temperature"].tolist()):
+        for ts, _, temp in rows:
             if pending is not None and ts > pending:
                 alerts.append(pending)
-                self.handle.deleteTimer(pending)
                 pending = None
             if temp > prev and pending is None:
-                pending = int(ts) + self.interval_ms
-                self.handle.registerTimer(pending)
-            elif temp < prev and pending is not None:
-                self.handle.deleteTimer(pending)
+                pending = ts + self.interval_ms
+            elif temp < prev:
                 pending = None
             prev = temp
+        if pending is not None and pending <= now:
+            alerts.append(pending)
+            pending = None
+        if pending is not None:
+            self.handle.registerTimer(pending)
         self.state.update((prev, pending))
-        if alerts:
-            yield pd.DataFrame({"id": key[0], "alert_ms": alerts})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        prev, pending = self.state.get() if self.state.exists() else (DOUBLE_MIN_VALUE, None)
-        if pending == due:
-            self.state.update((prev, None))
-            yield pd.DataFrame({"id": [key[0]], "alert_ms": [due]})
-
-    def close(self) -> None:
-        pass
+        return pd.DataFrame({"id": key, "alert_ms": alerts})
 
 
 def rising_alert_stream(readings: DataFrame, interval_ms: int = 10000,
                         watermark_delay_ms: int = 1) -> DataFrame:
-    """Streaming rising-temperature alerts in event time (see :class:`RisingAlerts`)."""
-    ship_package(readings.sparkSession)
-    timed = readings.withColumn("event_time", millis_timestamp("ts_ms")).withWatermark(
-        "event_time", f"{int(watermark_delay_ms)} milliseconds")
-    return timed.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=RisingAlerts(interval_ms), outputStructType=RISING_OUTPUT,
-        outputMode="Append", timeMode="EventTime")
+    """Streaming rising-temperature alerts in event time (see :class:`RisingAlerts`).
+
+    The delay must cover how late readings arrive; later ones are dropped.
+    """
+    return _event_time_stream(readings, "id", RisingAlerts(interval_ms), RISING_OUTPUT,
+                              watermark_delay_ms)
 
 
 PERIODIC_OUTPUT = "user_id string, tick_ms long, views long"
-PERIODIC_STATE = "next_tick long, views long"
 
 
-class PeriodicViews(StatefulProcessor):
+class PeriodicViews(InTimeOrder):
     """Each user's cumulative views every ``period_ms`` from their first event.
 
-    State per user: the next tick and the views so far.  Ticks that a row
-    passes are emitted before the row is counted (a row at exactly a tick
-    counts toward it); the remaining due ticks are emitted, all at once,
-    when the watermark reaches them, and the timer is re-armed for the next
-    tick.
+    Remembers the next tick and the views so far.  A view at exactly a tick
+    counts toward it.
     """
 
+    memory = "next_tick long, views long"
+
     def __init__(self, period_ms: int):
         self.period_ms = int(period_ms)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("periodic", PERIODIC_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts_ms", "seq"],
-                                                                    kind="stable")
-        times = batch["ts_ms"].tolist()
+    def advance(self, key, rows: list[tuple], now: int) -> pd.DataFrame:
         if self.state.exists():
-            next_tick, views = self.state.get()
+            tick, views = self.state.get()
+        elif rows:
+            tick, views = rows[0][0] + self.period_ms, 0
         else:
-            next_tick, views = int(times[0]) + self.period_ms, 0
-            self.handle.registerTimer(next_tick)
-        ticks, counts = [], []
-        for ts in times:
-            while next_tick < ts:
-                ticks.append(next_tick)
-                counts.append(views)
-                self.handle.deleteTimer(next_tick)
-                next_tick += self.period_ms
-                self.handle.registerTimer(next_tick)
-            views += 1
-        self.state.update((next_tick, views))
-        if ticks:
-            yield pd.DataFrame({"user_id": key[0], "tick_ms": ticks, "views": counts})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            return
-        next_tick, views = self.state.get()
-        watermark = timerValues.getCurrentWatermarkInMs()
-        ticks = []
-        while next_tick <= watermark:
-            ticks.append(next_tick)
-            next_tick += self.period_ms
-        self.handle.registerTimer(next_tick)
-        self.state.update((next_tick, views))
-        if ticks:
-            yield pd.DataFrame({"user_id": key[0], "tick_ms": ticks, "views": views})
-
-    def close(self) -> None:
-        pass
+            return pd.DataFrame()
+        found = []
+        for before, views_at in [(ts, 1) for ts, _, _ in rows] + [(now + 1, 0)]:
+            due = range(tick, before, self.period_ms)
+            found.extend((key, t, views) for t in due)
+            tick += len(due) * self.period_ms
+            views += views_at
+        self.handle.registerTimer(tick)
+        self.state.update((tick, views))
+        return pd.DataFrame(found, columns=["user_id", "tick_ms", "views"])
 
 
 def periodic_views_stream(clicks: DataFrame, period_ms: int = 10000,
                           watermark_delay_ms: int = 1) -> DataFrame:
-    """Streaming periodic cumulative views in event time (see :class:`PeriodicViews`)."""
-    ship_package(clicks.sparkSession)
-    timed = clicks.withColumn("event_time", millis_timestamp("ts_ms")).withWatermark(
-        "event_time", f"{int(watermark_delay_ms)} milliseconds")
-    return timed.groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=PeriodicViews(period_ms), outputStructType=PERIODIC_OUTPUT,
-        outputMode="Append", timeMode="EventTime")
+    """Streaming periodic cumulative views in event time (see :class:`PeriodicViews`).
+
+    The delay must cover how late views arrive; later ones are dropped.
+    """
+    return _event_time_stream(clicks, "user_id", PeriodicViews(period_ms), PERIODIC_OUTPUT,
+                              watermark_delay_ms)
 
 
 def arrival_window_counts(readings: DataFrame, size: str = "15 seconds") -> DataFrame:

@@ -18,27 +18,20 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.lateness import DROPPED, LATE, ON_TIME, classify_lateness
 from eventlens.operators.prefix import Running, running
-from eventlens.session import path_exists
-from eventlens.sinks.files import BATCH_COL, read_batches, write_batch
+from eventlens.sinks.files import BATCH_COL, read_batch, read_batches, write_batch
 
 WINDOW_STATE = "url string, window_start long, window_end long, on_time long, late long"
 
 
 def _latest_state(spark: SparkSession, path: str, before: int):
-    """(highest event time, open windows) stored by the last batch before ``before``."""
-    state = f"{path}/state"
-    empty = spark.createDataFrame([], WINDOW_STATE)
-    if before == 0 or not path_exists(spark, state):
-        return None, empty
-    earlier = read_batches(spark, state).where(F.col(BATCH_COL) < before)
-    last = earlier.agg(F.max(BATCH_COL)).first()[0]
-    if last is None:
-        return None, empty
-    stored = earlier.where(F.col(BATCH_COL) == last)
+    """(highest event time, open windows) stored by the batch before ``before``."""
+    if before == 0:
+        return None, spark.createDataFrame([], WINDOW_STATE)
+    stored = read_batch(spark, f"{path}/state", before - 1)
     seen = stored.where(F.col("kind") == "max").first()
     windows = stored.where(F.col("kind") == "window").select(*[c.split()[0] for c in
                                                                WINDOW_STATE.split(", ")])
-    return (seen["window_start"] if seen else None), windows
+    return seen["window_start"], windows
 
 
 def late_data_writer(path: str, size_ms: int = 10000, delay_ms: int = 2000,
@@ -112,6 +105,20 @@ def read_firings(spark: SparkSession, path: str, delay_ms: int = 2000,
                                             F.col("on_time").cast("bigint").alias("views")))
 
 
+def closed_window_writer(path: str, size_ms: int = 10000, delay_ms: int = 2000):
+    """A ``foreachBatch`` function counting windows that a bounded-delay watermark closes.
+
+    A row that arrives after its window closed is left out, also when both
+    happen within one micro-batch.  Read the counts with :func:`read_closed_windows`.
+    """
+    return late_data_writer(path, size_ms, delay_ms, lateness_ms=0)
+
+
+def read_closed_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Views per url of every window closed so far."""
+    return read_firings(spark, path, flush=False).drop("firing")
+
+
 def read_expired(spark: SparkSession, path: str) -> DataFrame:
     """Every expired row routed to the side output."""
     return read_batches(spark, f"{path}/side").drop(BATCH_COL)

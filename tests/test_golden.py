@@ -272,6 +272,15 @@ def test_rising_alert_on_a_sensor_that_never_falls(spark, step_ms):
     assert_same_rows(got, M.rising_alert(df.toPandas()), ["id", "alert_ms"])
 
 
+def test_running_count_of_a_word_that_fills_the_lines(spark):
+    # Made-up lines: one word many times a line, beside empty and null lines.
+    lines = [(i, None if i == 7 else "the " * (i % 40) + "end") for i in range(300)]
+    df = spark.createDataFrame(lines, "seq long, line string").repartition(3)
+    got = rolling.word_count_running(df, span=50, block=4).where("word = 'the'").orderBy("seq", "pos")
+    assert [r["count"] for r in got.collect()] == list(
+        range(1, sum(i % 40 for i in range(300) if i != 7) + 1))
+
+
 def test_results_do_not_depend_on_exchange_reuse(spark):
     df = hot_key_readings(spark, 800, seed=13)
     jobs = (lambda d: timers.rising_alerts(d, 10000), lambda d: windows.session_count(d, 2000))

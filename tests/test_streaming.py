@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import time
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.aggregates import word_count
+from eventlens.operators import timers
 from eventlens.operators.joins import join_feeds
 from eventlens.operators.rolling import jump_alert, keyed_running_count
 from eventlens.sources.queue import topic_values
 from eventlens.sources.tables import SCHEMAS, read_table, stream_table
 from eventlens.streaming import jobs, runner
+from eventlens.streaming import lateness as late_stream
 from tests.compare import assert_same_rows
 
 
@@ -118,8 +124,10 @@ def test_closed_windows_emit_once_after_watermark(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(inbox / f"b{i}"))
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
             .parquet(str(inbox))
-        runner.run_to_end(jobs.closed_window_counts(stream, "10 seconds", "2 seconds"), out, ckpt)
-    got = runner.read_appended(spark, out).orderBy("window_start", "url").collect()
+        (stream.writeStream.option("checkpointLocation", ckpt)
+         .foreachBatch(late_stream.closed_window_writer(out)).trigger(availableNow=True)
+         .start().awaitTermination())
+    got = late_stream.read_closed_windows(spark, out).orderBy("window_start", "url").collect()
     # The row at 3000 arrives after the watermark passed 12 s: it is dropped.
     assert [(r.url, r.window_start, r.views) for r in got] == [
         ("./cart", 0, 1), ("./home", 0, 2), ("./home", 10000, 1)]
@@ -208,36 +216,61 @@ def test_global_numbering_continues_after_restart(spark, sf0001, tmp_path):
     assert len(got) == read_table(spark, sf0001, "sensor_readings").count()
 
 
-def test_follow_up_timers_in_event_time(spark, sf0001, tmp_path):
-    from eventlens.operators.timers import keyed_timer_rows
-    out = staged_replay(spark, tmp_path, sf0001, "sensor_readings",
-                        lambda s: jobs.follow_up_timers(s, 10000), order="ts_ms")
-    got = runner.read_appended(spark, out).toPandas()
-    want = keyed_timer_rows(read_table(spark, sf0001, "sensor_readings"), 10000).toPandas()
-    assert_same_rows(got, want, ["kind", "seq", "id", "at_ms", "value"])
-
-
-def test_rising_alert_stream_matches_batch(spark, sf0001, tmp_path):
-    from eventlens.operators.timers import rising_alerts
-    out = staged_replay(spark, tmp_path, sf0001, "sensor_readings",
-                        lambda s: jobs.rising_alert_stream(s, 10000), order="ts_ms")
-    got = runner.read_appended(spark, out).toPandas()
-    want = rising_alerts(read_table(spark, sf0001, "sensor_readings"), 10000).toPandas()
-    assert_same_rows(got, want, ["id", "alert_ms"])
+TIMER_JOBS = {
+    "follow_ups": ("sensor_readings", jobs.follow_up_timers, timers.keyed_timer_rows, "at_ms"),
+    "rising": ("sensor_readings", jobs.rising_alert_stream, timers.rising_alerts, "alert_ms"),
+    "periodic": ("page_views", jobs.periodic_views_stream, timers.periodic_counts, "tick_ms"),
+}
+
+
+@pytest.mark.parametrize("job", TIMER_JOBS)
+def test_timer_streams_on_input_in_arrival_order(spark, sf0001, tmp_path, job):
+    name, stream_form, batch_form, due = TIMER_JOBS[job]
+    rows = pq.read_table(f"{sf0001}/{name}.parquet")
+    key = "id" if name == "sensor_readings" else "user_id"
+    times = rows.sort_by("seq")["ts_ms"].to_pandas()
+    delay = int((times.cummax() - times).max()) + 1  # covers the latest row, some are resent hours later
+    # A made-up last row moves the watermark past the end of the input.
+    high = pc.max(rows["ts_ms"]).as_py()
+    last = {c: [None] for c in rows.column_names} | {
+        "seq": [pc.max(rows["seq"]).as_py() + 1], key: ["closer"], "ts_ms": [high + delay + 1]}
+    if name == "sensor_readings":
+        last["temperature"] = [-1.0]
+    pq.write_table(pa.concat_tables([rows, pa.table(last, rows.schema)]), tmp_path / f"{name}.parquet")
+    out = staged_replay(spark, tmp_path, str(tmp_path), name,
+                        lambda s: stream_form(s, 10000, watermark_delay_ms=delay))
+    got = runner.read_appended(spark, out).where(F.col(key) != "closer")
+    if job == "follow_ups":
+        got = got.where((F.col("kind") == "row") | (F.col(due) < high))
+    else:
+        got = got.where(F.col(due) < high)
+    want = batch_form(read_table(spark, sf0001, name), 10000).toPandas()
+    assert_same_rows(got.toPandas(), want, list(want.columns))
+
+
+OUTSIDE = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from eventlens.session import build_session
+from eventlens.sources.tables import stream_stored_table
+from eventlens.streaming import jobs, runner
+spark = build_session("local[2]", shuffle_partitions=2)
+readings = stream_stored_table(spark, sys.argv[2], "sensor_readings")
+out, _ = runner.run_to_end(jobs.rising_alert_stream(readings))
+print("alerts", runner.read_appended(spark, out).count())
+"""
 
 
-def test_periodic_views_stream_matches_batch(spark, sf0001, tmp_path):
-    from eventlens.operators.timers import periodic_counts
-    out = staged_replay(spark, tmp_path, sf0001, "page_views",
-                        lambda s: jobs.periodic_views_stream(s, 10000), order="ts_ms")
-    got = runner.read_appended(spark, out).toPandas()
-    want = periodic_counts(read_table(spark, sf0001, "page_views"), 10000).toPandas()
-    assert_same_rows(got, want, ["user_id", "tick_ms", "views"])
+def test_timer_stream_started_from_another_folder(sf0001, tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", OUTSIDE, root, sf0001],
+                          cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "alerts" in done.stdout, done.stderr[-2000:]
 
 
 def test_exact_late_data_stream_matches_batch(spark, sf0001, tmp_path):
     from eventlens.plans import clicks
-    from eventlens.streaming import lateness as late_stream
     staging = tmp_path / "all"
     staging.mkdir()
     files = split_table(sf0001, "page_views", str(staging), 4)

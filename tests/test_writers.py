@@ -6,6 +6,7 @@ import glob
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.lateness import classify_lateness, write_late_outputs
@@ -88,11 +89,17 @@ def test_resource_opened_and_closed_once_per_partition(spark, sf0001, tmp_path):
     assert len(opened) == len(closed) == 3
 
 
-def test_published_versions_replace_without_deleting(spark, sf0001, tmp_path):
-    from eventlens.operators.aggregates import word_count, write_word_counts
+def test_result_folder_is_replaced_and_survives_a_failed_run(spark, tmp_path):
+    from eventlens.operators.aggregates import write_word_counts
     out = str(tmp_path / "counts")
-    lines = read_table(spark, sf0001, "text_lines")
-    first = write_word_counts(word_count(lines), out)
-    second = write_word_counts(word_count(lines.limit(10)), out)
-    assert os.path.isdir(first.replace("file:", "")) and os.path.isdir(second.replace("file:", ""))
-    assert read_published(spark, out).count() == word_count(lines.limit(10)).count()
+    schema = "word string, count bigint"
+    for rows in ([("a", 1), ("b", 2)], [("c", 3)]):
+        write_word_counts(spark.createDataFrame(rows, schema), out)
+        assert sorted(map(tuple, spark.read.parquet(out).collect())) == rows
+    broken = spark.createDataFrame([("d", 4)], schema).withColumn(
+        "count", F.raise_error(F.lit("made up for the test")).cast("bigint"))
+    with pytest.raises(Exception, match="made up for the test"):
+        write_word_counts(broken, out)
+    assert list(map(tuple, spark.read.parquet(out).collect())) == [("c", 3)]
+    (earlier,) = tmp_path.glob("counts.old-*")
+    assert spark.read.parquet(str(earlier)).count() == 2
