@@ -10,7 +10,10 @@ from eventlens.operators.aggregates import clicks_per_user, views_by_folded_url
 from eventlens.operators.changelog import count_changelog
 from eventlens.operators.joins import join_feeds
 from eventlens.operators.transforms import click_records, reading_records
-from eventlens.sources.ingest import ingest_click_lines, register_click_table, scan_click_csv
+from eventlens.session import new_work_path
+from eventlens.sinks.files import publish, read_published
+from eventlens.sources.ingest import (failed_clicks, failures_per_hour, ingest_click_lines,
+                                      register_click_table, scan_click_csv)
 from eventlens.sources.tables import read_table, stream_stored_table
 from eventlens.streaming import runner
 
@@ -29,6 +32,15 @@ def ingest_click_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_click_lines(read_table(spark, base_dir, "click_lines")).valid
 
 
+def quarantine_report_job(spark: SparkSession, base_dir: str,
+                          out_path: str | None = None) -> DataFrame:
+    """Store every click line and CSV record that fails to parse, and count them per hour."""
+    path = out_path or new_work_path(spark, "click-quarantine")
+    publish(failed_clicks(read_table(spark, base_dir, "click_lines"),
+                          read_table(spark, base_dir, "click_csv_lines")), path)
+    return failures_per_hour(read_published(spark, path))
+
+
 def click_table_job(spark: SparkSession, base_dir: str, name: str = "clickTable") -> DataFrame:
     """Declare the CSV click table under ``name`` and query it with SQL."""
     register_click_table(csv_clicks(spark, base_dir), name)

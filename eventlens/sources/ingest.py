@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.parse import (is_blank_line, parse_click_csv_lines, parse_click_lines,
-                                       parse_sensor_lines)
+from eventlens.functions.parse import (BAD_TIMESTAMP, is_blank_line, parse_click_csv_lines,
+                                       parse_click_lines, parse_sensor_lines)
 from eventlens.functions.text import millis_timestamp, seconds_floor_timestamp
+from eventlens.operators.prefix import Running, running
+from eventlens.operators.windows import tumble_start
 from eventlens.sinks.files import publish
 
 
@@ -67,6 +69,35 @@ def scan_click_csv(lines: DataFrame) -> Parsed:
     return Parsed(parsed, ("user_id", "url", "ts_ms", "event_time"))
 
 
+def failed_clicks(lines: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Click lines and CSV records that do not parse: ``source, seq, line, reason, after_ms``.
+
+    ``reason`` is the first that applies: ``blank`` (a space-separated line
+    without text), ``fields`` (too few, or for CSV not exactly three) or
+    ``time``.  A failing line has no reliable time, so ``after_ms`` is that of
+    the nearest valid line before it in the same source, or null.
+    """
+    reason = (F.when(F.col("reason") == BAD_TIMESTAMP, F.lit("time"))
+              .when(F.col("reason").isNotNull(), F.lit("fields")))
+    blank = F.coalesce(is_blank_line("line"), F.lit(True))
+    both = ingest_click_lines(lines).parsed.select(
+        F.lit("lines").alias("source"), "seq", "line", "ts_ms",
+        F.when(blank, F.lit("blank")).otherwise(reason).alias("reason")).unionByName(
+        scan_click_csv(csv_lines).parsed.select(
+            F.lit("csv").alias("source"), "seq", "line", "ts_ms", reason.alias("reason")))
+    slim = both.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    valid = F.when(F.col("reason").isNull(), F.struct("seq", "ts_ms"))
+    placed = running(slim, ["source"], ["seq"], {"_valid": Running("max", valid)})
+    return placed.where(F.col("reason").isNotNull()).select(
+        "source", "seq", "line", "reason", F.col("_valid.ts_ms").alias("after_ms"))
+
+
+def failures_per_hour(failed: DataFrame) -> DataFrame:
+    """Failing lines per source, UTC hour and reason."""
+    return failed.groupBy("source", tumble_start("after_ms", 3600000).alias("hour_start"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
 def register_click_table(clicks: DataFrame, name: str = "clickTable",
                          watermark_delay: str = "1 second") -> DataFrame:
     """Register typed clicks as a SQL view with a watermark on event time.

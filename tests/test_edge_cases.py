@@ -5,6 +5,7 @@ from __future__ import annotations
 from eventlens.functions.parse import parse_click_csv_lines
 from eventlens.operators.changelog import mean_retractions
 from eventlens.sinks.files import read_batches, write_batch
+from eventlens.sources.ingest import failed_clicks, failures_per_hour
 
 
 def test_long_quoted_field_and_empty_quotes(spark):
@@ -27,3 +28,19 @@ def test_unfinished_attempt_is_not_read(spark, tmp_path):
     # An attempt made up for the test that was stopped before its commit.
     spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch_id=0/attempt=a0")
     assert read_batches(spark, path).count() == 10
+
+
+def test_failing_click_lines_per_hour(spark):
+    # Made-up lines, valid and broken in every way that is told apart.
+    hour = 3600000
+    lines = [(1, "u ./a"), (2, f"u ./a {hour + 5}"), (3, " \t"), (4, "u ./a x"), (5, None),
+             (6, f"u ./a {3 * hour}"), (7, "u"), (8, "u"), (9, "u ./a 99999999999999999999")]
+    records = [(1, f"u,./a,{2 * hour + 1}"), (2, ""), (3, "u,./a"), (4, 'u,"./a,5'), (5, "u,./a,"),
+               (6, '"u"x,./a,5'), (7, "u,./a,5,6")]
+    schema = "seq long, line string"
+    failed = failed_clicks(spark.createDataFrame(lines, schema).repartition(3),
+                           spark.createDataFrame(records, schema).repartition(3))
+    got = {tuple(r) for r in failures_per_hour(failed).collect()}
+    assert got == {("lines", None, "fields", 1), ("lines", hour, "blank", 2), ("lines", hour, "time", 1),
+                   ("lines", 3 * hour, "fields", 2), ("lines", 3 * hour, "time", 1),
+                   ("csv", 2 * hour, "fields", 4), ("csv", 2 * hour, "time", 1)}
