@@ -84,7 +84,9 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     for i in range(len(set(bounds)) + 1):
         runs.add(lines.where(F.col("batch") == i).groupBy(*HASH).agg(
             F.count_distinct("_id").alias("docs"), F.max("_id").alias("keeper")))
-    marks = (lines.join(runs.settled(), HASH).where("_id < keeper").groupBy("_id", "_hash")
+    # Stored first: Spark splits the tasks of a very common line only if both sides of the join are plain shuffles.
+    settled = materialize(runs.settled(), "shared-lines")
+    marks = (lines.join(settled, HASH).where("_id < keeper").groupBy("_id", "_hash")
              .agg(F.collect_set("at").alias("_gone")))
     joined = rows.join(marks.hint("shuffle_hash"), ["_id", "_hash"], "left")
     # The one-element array makes Spark split the text once, not once per line.
