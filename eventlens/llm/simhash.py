@@ -167,7 +167,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
              .repartition("block", "value").mapInArrow(search, "a long, b long"))
     labels = smallest_reachable(links).join(nodes, "node").select("fingerprint", "root")
     named = nodes.join(labels, "fingerprint", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return found.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    # Stored first: Spark splits the tasks of a very common fingerprint only if both sides of the join are plain shuffles.
+    return found.join(materialize(named, "fingerprint-groups"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
