@@ -184,7 +184,7 @@ def remove_repeats(docs: DataFrame, text: str, doc_id: str, split: Splitter, com
     """
     kept_columns = [c for c in docs.columns if c not in added]
     # The tag tells rows apart that share an id but not a text.
-    rows = docs.select(*kept_columns, F.col(doc_id).alias("_id"), F.pmod(F.hash(text), F.lit(32749)).cast("short").alias("_tag"),
+    rows = docs.select(*kept_columns, F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_tag"),
                        F.col(text).alias("_text"))
     found = repeated_runs(rows.select("_id", "_tag", "_text"), split, compare, window, gram)
     marks = found.groupBy(F.struct("_id", "_tag").alias("_key")).agg(F.collect_list(F.struct("at", "runs")).alias("_runs"))

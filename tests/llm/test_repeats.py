@@ -76,3 +76,18 @@ def test_repeated_and_empty_rows(spark):
     got = suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r["n_bytes"], r["n_removed"]) for r in got) == [(5, 0), (150, 0), (220, 220), (220, 220)]
     assert suffix_dedup.drop_repeated_strings(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_many_texts_under_one_id_and_under_none(spark):
+    # Texts made up for the test: all start with a number of their own, and every second one ends in a common passage.
+    rng = random.Random(3)
+    passage = " ".join(str(rng.randrange(10**6)) for _ in range(12))
+    texts = [" ".join([f"{i:05d}", *(str(rng.randrange(10**6)) for _ in range(i % 9 + 8))]) + (f" {passage}" if i % 2 else "") for i in range(6000)]
+    docs = spark.createDataFrame([(7 if i % 4 < 2 else None, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    for drop, units, glue, length in ((suffix_dedup.drop_repeated_strings, [t.encode() for t in texts], b"", 40),
+                                      (span_dedup.drop_repeated_spans, [t.encode().split() for t in texts], b" ", 8)):
+        expected = []
+        for own, mask in zip(units, brute(units, length)):
+            kept = [own[i:i + 1] if glue == b"" else own[i] for i in np.flatnonzero(~mask)]
+            expected.append((int(mask.sum()), glue.join(kept)))
+        assert sorted((r["n_removed"], bytes(r["kept"])) for r in drop(docs, length=length).collect()) == sorted(expected)
