@@ -32,3 +32,13 @@ def test_stages_keep_the_columns_and_take_an_empty_table(spark, sf001):
         docs = stage(spark, docs, sf001)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).count() == 0
+
+
+def test_near_duplicates_under_clashing_ids(spark, sf001):
+    # Rows made up for the test: ids that clash, repeat or are missing.
+    texts = {name: " ".join(f"{name}{i * i % 97}" for i in range(60)) for name in ("oak", "elm", "fir", "yew")}
+    rows = [(1, "oak"), (5, "oak"), (5, "elm"), (5, "elm"), (None, "fir"), (None, "fir"), (None, "yew"), (9, "yew"), (8, "yew")]
+    docs = spark.createDataFrame([(i, texts[name], "en", name, 1) for i, name in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001).collect()
+    assert sorted(((r["source"], r["doc_id"]) for r in left), key=str) == [("elm", 5), ("fir", None), ("oak", 1), ("yew", 8)]
