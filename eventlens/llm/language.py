@@ -152,21 +152,25 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Fit a model on the rows with a text and a language.
 
     Document frequencies come from every row.  The weights are learned in one
-    task from about ``sample_per_language`` rows of each language, chosen by a
-    hash of the text, so that the task's input stays bounded.
+    task from about ``sample_per_language`` different texts of each language,
+    chosen by a hash of the text, so that the task's input stays bounded and
+    copies count once.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
+    counts = (rows.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"))
+              .groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("different")).collect())
+    n_rows = sum(r["n"] for r in counts)
+    different = {r["lang"]: r["different"] for r in counts}
+    languages = sorted(different)
     idf = np.zeros(2**BITS)
     if not languages:
         return LanguageModel([], idf, np.zeros((2**BITS, 0)), 1.0)
     found = (rows.select("text").mapInArrow(_document_frequencies, "gram long, df long")
              .groupBy("gram").agg(F.sum("df").alias("df")).toPandas())
-    idf[:] = np.log(1 + sum(sizes.values()))
-    idf[found["gram"]] = np.log((1 + sum(sizes.values())) / (1 + found["df"])) + 1e-3
+    idf[:] = np.log(1 + n_rows)
+    idf[found["gram"]] = np.log((1 + n_rows) / (1 + found["df"])) + 1e-3
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
@@ -181,8 +185,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         yield pa.record_batch({"at": [used.astype(np.int64).tobytes()],
                                "weight": [weights.ravel()[used].tobytes()], "temperature": [temperature]})
 
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_per_language / sizes[k]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_per_language / different[k]))])
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     learned = (sample.repartition(1).mapInArrow(train, "at binary, weight binary, temperature double")).first()
     weights = np.zeros(2**BITS * len(languages))
     if learned is None:

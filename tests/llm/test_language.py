@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -29,3 +30,17 @@ def test_odd_rows_and_tables(spark):
     empty = spark.createDataFrame([], schema)
     assert language.predict_languages(empty, language.fit_languages(empty)).count() == 0
     assert {r["lang_pred"] for r in language.predict_languages(docs, language.fit_languages(empty)).collect()} == {"und"}
+
+
+def test_copies_do_not_crowd_out_other_texts(spark):
+    # Texts made up for the test: 60 different ones a language, and 20,000 copies of one more.
+    rng = random.Random(5)
+    vocabulary = {lang: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)] for lang in ("de", "en")}
+    text = lambda lang: " ".join(rng.choices(vocabulary[lang], k=6))
+    docs = spark.createDataFrame([(text(lang), lang) for lang in vocabulary for _ in range(60)], "text string, lang string")
+    for lang in vocabulary:
+        docs = docs.union(spark.range(20_000).selectExpr(f"'{text(lang)}'", f"'{lang}'"))
+    model = language.fit_languages(docs, sample_per_language=60)
+    unseen = spark.createDataFrame([(lang, text(lang)) for lang in vocabulary for _ in range(20)], "doc_id string, text string")
+    found = language.predict_languages(unseen, model).collect()
+    assert sum(r["lang_pred"] == r["doc_id"] for r in found) >= 38
