@@ -31,7 +31,8 @@ from eventlens.llm.token_counts import WORD_PATTERN
 from eventlens.session import materialize, ship_package
 
 PIECE = 128
-PAGE_BYTES = 8_000_000
+SLICE_BYTES = 500_000
+PAGE_BYTES = 4_000_000
 # The fast encoder's word pattern cannot step back over longer runs of white space.
 LONG_BLANK = re.compile(r"\s{2000}")
 
@@ -69,11 +70,6 @@ class PieceTokens:
         return self.model.encode(text, num_threads=1)
 
 
-@cache
-def load_tokenizers(spec: str, model: bytes) -> tuple[ByteTokens, PieceTokens]:
-    return ByteTokens(spec), PieceTokens(model)
-
-
 def cut_merge(a: np.ndarray, b: np.ndarray, piece: int) -> np.ndarray:
     """How many ends of ``a`` lie among the first 0, piece, 2 * piece, ... ends of both lists; of equal ends, a's come first."""
     diagonal = np.arange(0, len(a) + len(b), piece)
@@ -128,6 +124,42 @@ def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_gro
     return ["".join(text[start:end])[:-1] for start, end in zip(rows.tolist(), rows[1:].tolist())]
 
 
+class Aligner:
+    """Aligns the tokens of many texts at once."""
+
+    def __init__(self, a_side: ByteTokens, b_side: PieceTokens):
+        self.sides = a_side, b_side
+        self.sizes = [np.fromiter(map(len, side.names), np.int64) for side in self.sides]
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, self.sizes)))]
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """n_a, n_b, n_groups, groups and links of each text."""
+        (a_side, b_side), (a_sizes, b_sizes) = self.sides, self.sizes
+        a_parts, b_parts = [], []
+        for text in texts:
+            a, b = (a_side.encode(" " + text), b_side.encode(text)) if text else ([], [])
+            if a and not b" " + text.encode() == b"".join([a_side.names[i] for i in a]) == b"".join([b_side.names[i] for i in b]):
+                a, b = [], []
+            a_parts.append(np.array(a, np.int64))
+            b_parts.append(np.array(b, np.int64))
+        a_count, b_count = (np.cumsum([0, *map(len, parts)]) for parts in (a_parts, b_parts))
+        a_ids, b_ids = np.concatenate(a_parts), np.concatenate(b_parts)
+        left, right, group = overlaps(np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids]))
+        a_group, b_group = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+        a_group[left], b_group[right] = group, group
+        groups = group_texts(a_ids, b_ids, a_group, b_group, a_count + b_count, self.names)
+        starts = np.searchsorted(left, a_count) * 8
+        closed = np.append(a_group, a_group[-1:] + 1)[a_count] if len(a_group) else a_count
+        pairs = (a_ids[left] << 32 | b_ids[right]).astype("<i8").tobytes()
+        return [*(pa.array(np.diff(n)) for n in (a_count, b_count, closed)), pa.array(groups, pa.string()),
+                pa.array([pairs[s:e] for s, e in zip(starts, starts[1:])], pa.binary())]
+
+
+@cache
+def load_aligner(spec: str, model: bytes) -> Aligner:
+    return Aligner(ByteTokens(spec), PieceTokens(model))
+
+
 def align_texts(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns in ``keep`` with n_a, n_b, n_groups, groups and links of both tokenizations of the text after one space.
 
@@ -143,33 +175,10 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, text
         spec, model = spark.sparkContext.broadcast(file.read()), spark.sparkContext.broadcast(model.read())
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_side, b_side = load_tokenizers(spec.value, model.value)
-        a_sizes, b_sizes = (np.fromiter(map(len, side.names), np.int64) for side in (a_side, b_side))
-        ids = range(max(len(a_sizes), len(b_sizes)))
-        names = [f"{i}{mark}" for mark in ",|;" for i in ids]
+        aligner = load_aligner(spec.value, model.value)
         for batch in batches:
-            for part in slices(batch, "_text"):
-                a_ids, b_ids, a_count, b_count = [], [], [0], [0]
-                for words in part.column("_text").to_pylist():
-                    if words:
-                        a, b, want = a_side.encode(" " + words), b_side.encode(words), b" " + words.encode()
-                        if want == b"".join([a_side.names[i] for i in a]) == b"".join([b_side.names[i] for i in b]):
-                            a_ids += a
-                            b_ids += b
-                    a_count.append(len(a_ids))
-                    b_count.append(len(b_ids))
-                a_ids, b_ids, a_count, b_count = (np.array(x, np.int64) for x in (a_ids, b_ids, a_count, b_count))
-                left, right, group = overlaps(np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids]))
-                a_group, b_group = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
-                a_group[left], b_group[right] = group, group
-                texts = group_texts(a_ids, b_ids, a_group, b_group, a_count + b_count, names)
-                starts = np.searchsorted(left, a_count)
-                closed = np.append(a_group, a_group[-1:] + 1)[a_count] if len(a_group) else a_count
-                pairs = (a_ids[left] << 32 | b_ids[right]).astype("<i8").tobytes()
-                columns = [part.column(i) for i in range(len(keep))]
-                columns += [pa.array(np.diff(n)) for n in (a_count, b_count, closed)]
-                columns += [pa.array(texts, pa.string()), pa.array([pairs[8 * s:8 * e] for s, e in zip(starts, starts[1:])], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            for part in slices(batch, "_text", SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *aligner.align(part.column("_text").to_pylist())], names=schema.names)
 
     chosen = docs.select(*keep, F.col(text).alias("_text"))
     schema = chosen.drop("_text").schema
