@@ -125,6 +125,11 @@ def top_n_per_window(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 50
     """
     w = _with_slide(clicks.where(F.col(key).isNotNull()).select(key, ts), ts, size_ms, slide_ms)
     counts = w.groupBy("window_start", "window_end", key).agg(F.count(F.lit(1)).alias("views"))
+    return rank_keys(counts, n, key)
+
+
+def rank_keys(counts: DataFrame, n: int, key: str) -> DataFrame:
+    """The ``n`` keys with most ``views`` of each window, from one count per window and key."""
     rank = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col(key).asc())
     ranked = counts.withColumn("rank", F.row_number().over(rank))
     return ranked.where(F.col("rank") <= n).select(

@@ -10,7 +10,7 @@ batches, or the latest row per key for aggregates written in update mode.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,19 +20,20 @@ from eventlens.session import new_work_path
 from eventlens.sinks.files import BATCH_COL, read_batches, write_batch
 
 
-def batch_folder_writer(path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function writing batch ``n`` under ``path/batch_id=n``."""
+def batch_folder_writer(path: str, fmt: str = "parquet", finish: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing batch ``n``, or what ``finish`` makes of it, under ``path/batch_id=n``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id, fmt)
+        write_batch(finish(batch) if finish else batch, path, batch_id, fmt)
     return write
 
 
 def start(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start ``stream`` writing batch folders under ``path``."""
+          available_now: bool = True, processing_time: str | None = None,
+          finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Start ``stream`` writing batch folders under ``path``, each micro-batch put through ``finish`` first."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_folder_writer(path)))
+              .foreachBatch(batch_folder_writer(path, finish=finish)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -41,12 +42,12 @@ def start(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "app
 
 
 def run_to_end(stream: DataFrame, path: str | None = None, checkpoint: str | None = None,
-               output_mode: str = "append") -> tuple[str, str]:
+               output_mode: str = "append", finish: Callable[[DataFrame], DataFrame] | None = None) -> tuple[str, str]:
     """Process everything available now, then stop; returns (output, checkpoint)."""
     spark = stream.sparkSession
     path = path or new_work_path(spark, "stream-out")
     checkpoint = checkpoint or new_work_path(spark, "stream-checkpoint")
-    query = start(stream, path, checkpoint, output_mode)
+    query = start(stream, path, checkpoint, output_mode, finish=finish)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

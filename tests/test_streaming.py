@@ -43,7 +43,7 @@ def split_table(src_dir: str, name: str, out_dir: str, parts: int, order: str |
 
 
 def staged_replay(spark, tmp_path, src_dir, name, build, output_mode="append", parts=4,
-                  order="seq"):
+                  order="seq", finish=None):
     """Feed half of the files, stop, feed the rest, restart from the checkpoint."""
     staging = tmp_path / "all"
     staging.mkdir()
@@ -55,7 +55,7 @@ def staged_replay(spark, tmp_path, src_dir, name, build, output_mode="append", p
         for f in batch:
             os.link(f, inbox / os.path.basename(f))
         stream = build(stream_table(spark, str(inbox), name, max_files_per_trigger=1))
-        runner.run_to_end(stream, out, ckpt, output_mode)
+        runner.run_to_end(stream, out, ckpt, output_mode, finish)
     return out
 
 
