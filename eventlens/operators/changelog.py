@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.exact import is_zero, part_range, to_double, with_parts
 from eventlens.operators.prefix import DEFAULT_SPAN, Running, running
 
 _CHANGE = "__change"
@@ -44,36 +45,38 @@ def count_changelog(clicks: DataFrame, key: str = "user_id", value: str = "url",
 
 
 def mean_retractions(readings: DataFrame, key: str = "id", value: str = "temperature",
-                     scale: int = 13, span: int = DEFAULT_SPAN) -> DataFrame:
+                     span: int = DEFAULT_SPAN) -> DataFrame:
     """Retraction stream of the per-key mean of ``value``.
 
     The first reading gives ``(true, mean)``; a later reading that changes
     the mean gives ``(false, old)`` then ``(true, new)``; an unchanged mean
-    emits nothing.  Values are taken as exact decimals with ``scale``
-    fractional digits (magnitudes below 10^12), so "unchanged" means exactly
-    equal whatever the summation order: the mean stays put exactly when the
-    new value equals the old mean, i.e. ``value * (n - 1) == old_sum``.
+    emits nothing.  Sums are exact for doubles of any size, whatever the
+    order of summation: the mean stays put exactly when the new value equals
+    the old mean, i.e. ``value * (n - 1) == old_sum``.
     """
-    exact = F.col(value).cast(f"decimal({12 + scale},{scale})")
-    acc = running(readings, [key], ["seq"],
-                  {"__n": Running("count", F.lit(1)), "__sum": Running("sum", exact)},
-                  span=span)
-    n, total = F.col("__n"), F.col("__sum")
-    old_sum = total - exact
-    new_mean = total.cast("double") / n
-    old_mean = old_sum.cast("double") / (n - 1)
-    # 12 more digits for the count fill the widest decimal, so the product is exact.
-    changed = exact * (n - 1).cast("decimal(12,0)") != old_sum
+    parts = part_range(readings, value)
+    own = {part: f"__part{n}" for n, part in enumerate(parts)}
+    acc = running(with_parts(readings.select("seq", key, value), value, own), [key], ["seq"],
+                  {"__n": Running("count", F.lit(1))}
+                  | {f"{name}_sum": Running("sum", F.col(name)) for name in own.values()}, span=span)
+    n = F.col("__n")
+    totals = [F.col(f"{name}_sum") for name in own.values()]
+    old = [F.col(f"{name}_sum") - F.col(name) for name in own.values()]
+    unchanged = is_zero([F.col(name) * (n - 1) - before for name, before in zip(own.values(), old)])
+    # A generator's output is not worked out again for each place that reads it.
+    means = acc.select(F.inline(F.array(F.struct(
+        "seq", key, "__n", unchanged.alias("__unchanged"), (to_double(totals, parts[0]) / n).alias("__new"),
+        F.when(n > 1, to_double(old, parts[0]) / (n - 1)).alias("__old")))))
     change = F.struct
     changes = (F.when(n == 1,
                       F.array(change(F.lit(0).alias("step"), F.lit(True).alias("is_add"),
-                                     new_mean.alias("avg_temp"))))
-               .when(changed,
+                                     F.col("__new").alias("avg_temp"))))
+               .when(~F.col("__unchanged"),
                      F.array(change(F.lit(0).alias("step"), F.lit(False).alias("is_add"),
-                                    old_mean.alias("avg_temp")),
+                                    F.col("__old").alias("avg_temp")),
                              change(F.lit(1).alias("step"), F.lit(True).alias("is_add"),
-                                    new_mean.alias("avg_temp")))))
-    exploded = acc.select("seq", key, F.explode(changes).alias(_CHANGE))
+                                    F.col("__new").alias("avg_temp")))))
+    exploded = means.select("seq", key, F.explode(changes).alias(_CHANGE))
     return exploded.select("seq", F.col(f"{_CHANGE}.step").alias("step"),
                            F.col(f"{_CHANGE}.is_add").alias("is_add"), key,
                            F.col(f"{_CHANGE}.avg_temp").alias("avg_temp"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 from bisect import bisect_right
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -103,9 +103,11 @@ READING_FOLD_STATE = (
     "last_temp double, recent array<double>, total string")
 
 
-def _fold_all_readings(window: int, scale: int):
-    quantum = Decimal(1).scaleb(-scale)
+# Enough digits for exact sums of doubles of any size.
+EXACT = Context(prec=800, Emin=-2000, Emax=2000)
 
+
+def _fold_all_readings(window: int):
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
              ) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
@@ -118,9 +120,9 @@ def _fold_all_readings(window: int, scale: int):
         out = []
         for seq, ts, temp in zip(rows["seq"].tolist(), rows["ts_ms"].tolist(),
                                  rows["temperature"].tolist()):
-            exact = Decimal(repr(temp)).quantize(quantum)
+            exact = Decimal(repr(temp))
             old_total, n = total, n + 1
-            total += exact
+            total = EXACT.add(total, exact)
             if n == 1:
                 first = ts
             if mx is None or temp > mx:
@@ -128,7 +130,7 @@ def _fold_all_readings(window: int, scale: int):
             if btemp is None or temp > btemp:
                 bseq, bts, btemp = seq, ts, temp
             recent = (recent + [temp])[-window:]
-            changed = n > 1 and exact * (n - 1) != old_total
+            changed = n > 1 and EXACT.multiply(exact, Decimal(n - 1)) != old_total
             out.append((seq, key[0], ts, temp, n, mx, first, bseq, bts, btemp, last,
                         sum(recent) / len(recent), changed,
                         float(old_total) / (n - 1) if n > 1 else None, float(total) / n))
@@ -139,7 +141,7 @@ def _fold_all_readings(window: int, scale: int):
     return fold
 
 
-def reading_folds(readings: DataFrame, window: int = 10, scale: int = 13) -> DataFrame:
+def reading_folds(readings: DataFrame, window: int = 10) -> DataFrame:
     """Every per-sensor running value of a reading, from one stateful fold.
 
     Per reading: its number ``n``, running maximum, the first reading's time,
@@ -152,7 +154,7 @@ def reading_folds(readings: DataFrame, window: int = 10, scale: int = 13) -> Dat
     """
     ship_package(readings.sparkSession)
     return (readings.select("seq", "id", "ts_ms", "temperature").groupBy("id")
-            .applyInPandasWithState(_fold_all_readings(window, scale), READING_FOLD_OUTPUT,
+            .applyInPandasWithState(_fold_all_readings(window), READING_FOLD_OUTPUT,
                                     READING_FOLD_STATE, "append", GroupStateTimeout.NoTimeout))
 
 
