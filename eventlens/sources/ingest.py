@@ -110,16 +110,24 @@ def register_click_table(clicks: DataFrame, name: str = "clickTable",
     return table
 
 
-def write_parsed(result: Parsed, path: str, fmt: str = "parquet") -> str:
-    """Publish valid rows and the quarantine in one pass over the input.
+def classified_rows(result: Parsed) -> DataFrame:
+    """All input lines with a ``status``: ``valid`` with typed columns, or ``quarantine`` with the raw line and reason.
 
-    Rows land under ``status=valid`` and ``status=quarantine``; a valid row
-    does not keep its raw line.
+    Stored as one table, a batch's valid rows and its quarantine are committed
+    together.  On a stream, write it with :mod:`eventlens.streaming.runner`.
     """
-    out = result.parsed.select(
+    return result.parsed.select(
         "seq", *result.value_columns,
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "reason",
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
         .alias("status"))
-    return publish(out, path, fmt, partition_by=["status"])
+
+
+def write_parsed(result: Parsed, path: str, fmt: str = "parquet") -> str:
+    """Publish valid rows and the quarantine in one pass over the input.
+
+    Rows land under ``status=valid`` and ``status=quarantine``; a valid row
+    does not keep its raw line.
+    """
+    return publish(classified_rows(result), path, fmt, partition_by=["status"])
