@@ -36,3 +36,19 @@ def join_feeds(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "t
     rhs = rhs.withColumn("_salt", F.explode(F.when(
         hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     return lhs.join(rhs, [key, "_salt"], "inner").select(key, "left_ts", "right_ts")
+
+
+def reconcile_feeds(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "ts_ms") -> DataFrame:
+    """One row per key of either feed: its rows and first time on each side, and how long the right side took.
+
+    Both feeds are counted in one aggregation over their union, which combines
+    rows before the shuffle, so a key with very many rows costs no more than others.
+    """
+    both = left.select(F.col(key), F.lit(True).alias("is_left"), ts).unionByName(right.select(F.col(key), F.lit(False).alias("is_left"), ts))
+    left_ts, right_ts = F.when(F.col("is_left"), F.col(ts)), F.when(~F.col("is_left"), F.col(ts))
+    counts = both.groupBy(key).agg(
+        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"),
+        F.min(left_ts).alias("first_left_ms"), F.min(right_ts).alias("first_right_ms"))
+    status = F.when(F.col("right_rows") == 0, "left_only").when(F.col("left_rows") == 0, "right_only").otherwise("matched")
+    return counts.select(key, status.alias("status"), "left_rows", "right_rows", "first_left_ms", "first_right_ms",
+                         (F.col("first_right_ms") - F.col("first_left_ms")).alias("wait_ms"))

@@ -7,11 +7,12 @@ stage, and their filters and projections reach the Parquet reader.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import (java_double_text, java_split, java_timestamp_text,
+from eventlens.functions.text import (java_double_text, java_split, java_timestamp_text, java_trim,
                                       seconds_floor_timestamp, utf16_length)
 from eventlens.sinks.files import publish
 
@@ -110,3 +111,15 @@ def click_records(clicks: DataFrame) -> DataFrame:
 def write_text_records(records: DataFrame, path: str) -> str:
     """Publish one record per line as text files, one folder per kind."""
     return publish(records.select("kind", "record"), path, "text", partition_by=["kind"])
+
+
+def merged_clicks(sources: dict[str, DataFrame]) -> DataFrame:
+    """One row per distinct event of several click tables, with its number of records in each as a column of that name.
+
+    User and url lose blanks and control characters at both ends, and an empty one is
+    null.  Events are equal if user, url and time are; null equals null.
+    """
+    trimmed = {c: F.nullif(java_trim(F.col(c)), F.lit("")).alias(c) for c in ("user_id", "url")}
+    parts = [clicks.select(*trimmed.values(), "ts_ms", F.lit(name).alias("source")) for name, clicks in sources.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("user_id", "url", "ts_ms").agg(
+        *[F.count_if(F.col("source") == name).alias(name) for name in sources])

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from eventlens.operators import lateness, rolling, timers, windows
 from eventlens.operators.aggregates import clicks_per_user, views_by_folded_url
 from eventlens.operators.changelog import count_changelog
-from eventlens.operators.joins import join_feeds
-from eventlens.operators.transforms import click_records, reading_records
+from eventlens.operators.joins import join_feeds, reconcile_feeds
+from eventlens.operators.journeys import funnel, page_moves
+from eventlens.operators.transforms import click_records, merged_clicks, reading_records
 from eventlens.session import new_work_path
 from eventlens.sinks.files import publish, read_published
 from eventlens.sources.ingest import (failed_clicks, failures_per_hour, ingest_click_lines,
@@ -190,3 +191,32 @@ def join_feeds_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def folded_url_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much spelling variants split the views of each url."""
     return views_by_folded_url(page_views(spark, base_dir))
+
+
+def reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which keys arrived on both feeds, which on one only, and how long the second side took."""
+    return reconcile_feeds(read_table(spark, base_dir, "left_feed"), read_table(spark, base_dir, "right_feed"))
+
+
+def funnel_job(spark: SparkSession, base_dir: str, pages: tuple[str, ...] = ("./home", "./prod", "./cart", "./pay")) -> DataFrame:
+    """How many visitors get from the home page over a product and the cart to payment."""
+    return funnel(page_views(spark, base_dir), pages)
+
+
+def page_flow_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves from page to page within visits, with entries and exits."""
+    return page_moves(page_views(spark, base_dir))
+
+
+def click_history_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """One clean table of all click events of the stream, the click lines and the CSV file.
+
+    The history is written to ``<out_path>/history``, in place of an earlier one, and the
+    lines that fail to parse to ``<out_path>/quarantine``.
+    """
+    path = out_path or new_work_path(spark, "click-history")
+    lines, csv_lines = (read_table(spark, base_dir, name) for name in ("click_lines", "click_csv_lines"))
+    publish(failed_clicks(lines, csv_lines), f"{path}/quarantine")
+    history = merged_clicks({"from_stream": page_views(spark, base_dir), "from_lines": ingest_click_lines(lines).valid,
+                             "from_csv": scan_click_csv(csv_lines).valid})
+    return read_published(spark, publish(history, f"{path}/history"))

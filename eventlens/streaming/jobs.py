@@ -33,7 +33,7 @@ def word_totals(lines: DataFrame, sep: str = " ") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-RECORD_OUTPUT = "kafka_partition int, msg_offset long, value string"
+RECORD_OUTPUT = "kafka_partition int, msg_offset long, msg_ts timestamp, value string"
 
 
 def _unseen_records(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
@@ -52,7 +52,7 @@ def distinct_records(messages: DataFrame, topic: str) -> DataFrame:
     per partition, however long the stream runs.
     """
     ship_package(messages.sparkSession)
-    records = messages.where(F.col("topic") == topic).select("kafka_partition", "msg_offset", "value")
+    records = messages.where(F.col("topic") == topic).select("kafka_partition", "msg_offset", "msg_ts", "value")
     return records.groupBy("kafka_partition").applyInPandasWithState(
         _unseen_records, RECORD_OUTPUT, "highest long", "append", GroupStateTimeout.NoTimeout)
 
