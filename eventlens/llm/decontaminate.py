@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from eventlens.llm.columns import as_row, from_row
 from eventlens.llm.flat import (BYTE_CODES, char_table, prefix_hash, range_hash, ranges, slices, sliding_argmin,
                                 text_bytes, words)
 from eventlens.session import materialize, ship_package
@@ -87,16 +88,17 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     blocks = max(1, -(-wanted.count() // block_windows))
     added = ["n_words", "n_hit", "items"]
     kept = [c for c in docs.columns if c not in added]
-    found = docs.select(*kept).withColumns({"_text": F.col(text), "_marks": F.lit(b""), "items": F.array().cast("array<string>")})
+    found = docs.select(as_row(docs, (text,)), F.col(text).alias("_text"), F.lit(b"").alias("_marks"),
+                        F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).distinct().toPandas()
-        found = _scan(found, part, len(kept))
+        found = _scan(found, part)
         if block + 1 < blocks:
             found = materialize(found, "passages").drop("n_words", "n_hit")
-    return found.select(*kept, *added)
+    return found.select(*from_row(kept, **{text: F.col("_text")}), *added)
 
 
-def _scan(docs: DataFrame, wanted, kept: int) -> DataFrame:
+def _scan(docs: DataFrame, wanted) -> DataFrame:
     """One pass over the documents that adds the hits of a block of benchmark windows."""
     tables = []
     for size, group in wanted.sort_values(["window", "item"]).groupby("words"):
@@ -133,7 +135,7 @@ def _scan(docs: DataFrame, wanted, kept: int) -> DataFrame:
                     items[r] = sorted(names.union(items[r]))
                 total = np.concatenate([[0], np.cumsum(hit)])
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(i) for i in range(kept + 1)], pa.array(marks, pa.binary()), pa.array(items, pa.list_(pa.string())),
+                    [part.column("row"), part.column("_text"), pa.array(marks, pa.binary()), pa.array(items, pa.list_(pa.string())),
                      pa.array(np.diff(first)), pa.array(np.diff(total[first]))], names=schema.names)
 
     return docs.mapInArrow(scan, schema)

@@ -13,7 +13,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from eventlens.llm.columns import as_row, from_row
 from eventlens.session import materialize, new_work_path
 
 BLANKS = " \t\n\x0b\f\r"
@@ -27,6 +29,14 @@ def line_key(line: Column) -> Column:
     return F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(F.translate(bare, letters, letters.lower()))
 
 
+def id_number(table: DataFrame, doc_id: str) -> Column:
+    """A number that never falls where the id rises: the id itself, or the first seven bytes of a text id."""
+    if isinstance(table.schema[doc_id].dataType, NumericType):
+        return F.col(doc_id)
+    start = F.substring(F.col(doc_id).cast("string").cast("binary"), 1, 7)
+    return F.conv(F.rpad(F.hex(start), 14, "0"), 16, 10).cast("bigint")
+
+
 class LineRuns:
     """Sorted runs of (line hash, documents, keeper) in levels of at most ``fanout`` runs."""
 
@@ -64,18 +74,19 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     A line counts by its ``line_key``.  A key of at least ``min_chars``
     characters that is found in at least ``min_docs`` documents stays only in
-    the document with the largest id.  Other lines stay in their order.  A null
+    the document with the largest id; text ids compare by their bytes.  Other lines stay in their order.  A null
     text is one empty line.  Rows that share a doc_id count as one document;
     rows without a doc_id do not count and keep their lines.  Columns named
     n_lines or n_dropped are replaced.
     """
     spark = docs.sparkSession
-    rows = docs.drop("n_lines", "n_dropped").withColumns({
-        "_id": F.col(doc_id), "_hash": F.xxhash64(text), "_text": F.coalesce(text, F.lit(""))})
-    bounds = docs.agg(F.percentile_approx(doc_id, [i / batches for i in range(1, batches)], 1000)).first()[0] or []
-    batch = reduce(lambda a, b: a + b, [(F.col("_id") <= F.lit(b)).cast("int") for b in sorted(set(bounds))], F.lit(0))
-    lines = (rows.where("_id IS NOT NULL").select("_id", "_hash", F.posexplode(F.split("_text", "\n")).alias("at", "line"))
-             .select("_id", "_hash", "at", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= min_chars)
+    columns, number = [c for c in docs.columns if c not in ("n_lines", "n_dropped")], id_number(docs, doc_id)
+    rows = docs.select(as_row(docs, (text,)), F.col(text).alias("text"), F.col(doc_id).alias("_id"), number.alias("_number"),
+                       F.xxhash64(text).alias("_hash"), F.coalesce(text, F.lit("")).alias("_text"))
+    bounds = docs.agg(F.percentile_approx(number, [i / batches for i in range(1, batches)], 1000)).first()[0] or []
+    batch = reduce(lambda a, b: a + b, [(F.col("_number") <= F.lit(b)).cast("int") for b in sorted(set(bounds))], F.lit(0))
+    lines = (rows.where("_id IS NOT NULL").select("_id", "_number", "_hash", F.posexplode(F.split("_text", "\n")).alias("at", "line"))
+             .select("_id", "_number", "_hash", "at", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= min_chars)
              .select(batch.alias("batch"), "_id", "_hash", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
     path = new_work_path(spark, "lines")
     lines.write.partitionBy("batch").parquet(path)
@@ -92,11 +103,9 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # The one-element array makes Spark split the text once, not once per line.
     rest = F.transform(F.array(F.split("_text", "\n")), lambda parts: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_gone"), lambda i: parts[i]), "\n"))[0]
-    return joined.withColumns({
-        text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rest),
-        "n_lines": (F.length("_text") - F.length(F.replace("_text", F.lit("\n"), F.lit(""))) + 1).cast("long"),
-        "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-    }).select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
+    n_lines = F.length("_text") - F.length(F.replace("_text", F.lit("\n"), F.lit(""))) + 1
+    return joined.select(*from_row(columns, **{text: F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)}),
+                         n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.llm.columns import as_row, from_row
 from eventlens.llm.flat import prefix_hash, range_hash, ranges, slices, sliding_argmin, text_bytes
 from eventlens.session import materialize, ship_package
 
@@ -182,15 +183,13 @@ def remove_repeats(docs: DataFrame, text: str, doc_id: str, split: Splitter, com
 
     ``added`` names these four columns; earlier columns of the same names are replaced.
     """
-    kept_columns = [c for c in docs.columns if c not in added]
     # The tag tells rows apart that share an id but not a text.
-    rows = docs.select(*kept_columns, F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_tag"),
+    rows = docs.select(as_row(docs, (text,)), F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_tag"),
                        F.col(text).alias("_text"))
     found = repeated_runs(rows.select("_id", "_tag", "_text"), split, compare, window, gram)
     marks = found.groupBy(F.struct("_id", "_tag").alias("_key")).agg(F.collect_list(F.struct("at", "runs")).alias("_runs"))
-    carried = [c for c in kept_columns if c != text]
-    joined = (rows.select(*carried, F.struct("_id", "_tag").alias("_key"), "_text").join(marks.hint("shuffle_hash"), "_key", "left")
-              .select(*carried, "_text", "_runs"))
+    joined = (rows.select("row", F.struct("_id", "_tag").alias("_key"), "_text").join(marks.hint("shuffle_hash"), "_key", "left")
+              .select("row", "_text", "_runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,10 +227,10 @@ def remove_repeats(docs: DataFrame, text: str, doc_id: str, split: Splitter, com
                         left = np.flatnonzero(~gone[a:b]) + a
                         kept.append(glue.join([raw[s:e] for s, e in zip(units.starts[left].tolist(), units.ends[left].tolist())]))
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(i) for i in range(len(carried))], pa.array(np.diff(units.first)), pa.array(count(gone)),
+                    [part.column("row"), pa.array(np.diff(units.first)), pa.array(count(gone)),
                      pa.array(count(new)), pa.array(kept, pa.binary())], names=schema.names)
 
-    schema = StructType([*joined.select(*carried).schema])
+    schema = StructType([*joined.select("row").schema])
     for name, kind in zip(added, ("long", "long", "long", "binary")):
         schema = schema.add(name, kind)
-    return joined.mapInArrow(remove, schema)
+    return joined.mapInArrow(remove, schema).select(*from_row([c for c in docs.columns if c != text and c not in added]), *added)

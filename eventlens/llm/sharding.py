@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.columns import as_row, from_row
 from eventlens.session import materialize
 
 STEP_BITS = 8
@@ -53,7 +54,7 @@ def assign_shards(docs: DataFrame, key: list[str], text: str = "text", max_bytes
     """
     added = ["n_bytes", "shard", "shard_bytes", "fits"]
     kept = [c for c in docs.columns if c not in added]
-    rows = docs.select(*kept, F.xxhash64(*key, text).alias("_h"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
+    rows = docs.select(as_row(docs), F.xxhash64(*key, text).alias("_h"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
     waiting, depth, found = rows.select("_h", "n_bytes"), 0, []
     while depth < 64:
         cells = waiting.groupBy(leading_bits(depth + STEP_BITS).alias("bits")).agg(F.sum("n_bytes").alias("bytes"))
@@ -75,7 +76,7 @@ def assign_shards(docs: DataFrame, key: list[str], text: str = "text", max_bytes
         rows = rows.withColumn("_cell", leading_bits(step)).join(cells, "_cell", "left").drop("_cell")
     steps = range(STEP_BITS, depth + 1, STEP_BITS)
     size = F.coalesce(*[f"_bytes{s}" for s in steps])
-    return rows.select(*kept, "n_bytes", F.coalesce(*[f"_shard{s}" for s in steps]).alias("shard"),
+    return rows.select(*from_row(kept), "n_bytes", F.coalesce(*[f"_shard{s}" for s in steps]).alias("shard"),
                        size.alias("shard_bytes"), (size <= max_bytes).alias("fits"))
 
 

@@ -138,13 +138,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked,
     and groups are the connected components.  Equal fingerprints meet first, so
     thousands of copies count once in the search.  Documents without words all
-    have fingerprint 0 and form one group.  A row with a null doc_id joins its
-    group but never names it; a group of such rows alone has a null component_id.
+    have fingerprint 0 and form one group.  Ids may be numbers or text.  A row with
+    a null doc_id links others like any row but never names a group; a
+    group of such rows alone has a null component_id.
     """
     spark = docs.sparkSession
     found = materialize(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                      shingle_words=shingle_words, seed=seed), "fingerprints")
-    nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL")
+    nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     blocks = max_bits + 1
     edges = [round(i * 64 / blocks) for i in range(blocks + 1)]
     keys = F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", edges[i])
@@ -154,8 +155,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
         if table.num_rows:
-            block, value, code, node = (table.column(i).to_numpy() for i in range(4))
-            code = code.astype(np.int64).view(np.uint64)
+            block, value, node = (table.column(i).to_numpy() for i in range(3))
+            code = node.astype(np.int64).view(np.uint64)
             order = np.lexsort((gray_rank(code), value, block))
             block, value, code, node = block[order], value[order], code[order], node[order]
             group = np.cumsum(np.concatenate([[False], (block[1:] != block[:-1]) | (value[1:] != value[:-1])]))
@@ -163,10 +164,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             linked = root != node
             yield pa.record_batch({"a": node[linked], "b": root[linked]})
 
-    links = (nodes.select(F.explode(keys).alias("key"), "fingerprint", "node").select("key.*", "fingerprint", "node")
+    links = (nodes.select(F.explode(keys).alias("key"), "fingerprint").select("key.*", "fingerprint")
              .repartition("block", "value").mapInArrow(search, "a long, b long"))
-    labels = smallest_reachable(links).join(nodes, "node").select("fingerprint", "root")
-    named = nodes.join(labels, "fingerprint", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    labels = smallest_reachable(links).withColumnRenamed("node", "fingerprint")
+    groups = materialize(nodes.join(labels, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-roots")
+    named = groups.join(groups.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("fingerprint", "component_id")
     # Stored first: Spark splits the tasks of a very common fingerprint only if both sides of the join are plain shuffles.
     return found.join(materialize(named, "fingerprint-groups"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
