@@ -263,3 +263,19 @@ def silences(readings: DataFrame, threshold_ms: int = 60000, key: str = "id", ts
     before = F.lag("_last").over(Window.partitionBy(key).orderBy("_slot"))
     gaps = slots.select(key, before.alias("gap_start"), "gap_end")
     return gaps.withColumn("silent_ms", F.col("gap_end") - F.col("gap_start")).where(F.col("silent_ms") > threshold_ms)
+
+
+def even_series(readings: DataFrame, step_ms: int = 60000, stale_ms: int = 300000) -> DataFrame:
+    """Each id's latest temperature at every multiple of ``step_ms``, unless it is ``stale_ms`` old or older.
+
+    Of readings with equal id and time the one with the highest seq counts.  Only
+    the last reading before each multiple matters for it and those after, so rows are
+    reduced to one per id and step before they are copied to the next few steps.
+    """
+    first = F.col("ts_ms") + F.pmod(-F.col("ts_ms"), F.lit(int(step_ms)).cast("bigint"))
+    latest = readings.groupBy("id", first.alias("first")).agg(F.max(F.struct("ts_ms", "seq", "temperature")).alias("reading"))
+    end = F.col("reading.ts_ms") + (int(stale_ms) - 1)
+    steps = latest.where(F.col("first") <= end).select(
+        "id", "reading", F.explode(F.sequence("first", end, F.lit(int(step_ms)).cast("bigint"))).alias("minute_ms"))
+    return steps.groupBy("id", "minute_ms").agg(F.max("reading").alias("reading")).select(
+        "id", "minute_ms", "reading.temperature", (F.col("minute_ms") - F.col("reading.ts_ms")).alias("age_ms"))

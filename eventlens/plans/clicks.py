@@ -9,12 +9,12 @@ from eventlens.operators import lateness, rolling, timers, windows
 from eventlens.operators.aggregates import clicks_per_user, views_by_folded_url
 from eventlens.operators.changelog import count_changelog
 from eventlens.operators.joins import join_feeds, reconcile_feeds
-from eventlens.operators.journeys import funnel, page_moves
+from eventlens.operators.journeys import funnel, page_moves, retention, visits
 from eventlens.operators.transforms import click_records, merged_clicks, reading_records
-from eventlens.session import new_work_path
+from eventlens.session import materialize, new_work_path
 from eventlens.sinks.files import publish, read_published
-from eventlens.sources.ingest import (failed_clicks, failures_per_hour, ingest_click_lines,
-                                      register_click_table, scan_click_csv)
+from eventlens.sources.ingest import (classified_rows, failed_clicks, failures_per_hour,
+                                      ingest_click_lines, register_click_table, scan_click_csv)
 from eventlens.sources.tables import read_table, stream_stored_table
 from eventlens.streaming import runner
 
@@ -143,8 +143,10 @@ def top_n_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.top_n_per_window(page_views(spark, base_dir), 10000, 5000, 2)
 
 
-def traffic_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.traffic_summary(page_views(spark, base_dir), 10000)
+def traffic_summary_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """One dashboard row per 10 s window, written to ``out_path`` in place of the earlier summary."""
+    summary = windows.traffic_summary(page_views(spark, base_dir), 10000)
+    return read_published(spark, publish(summary, out_path or new_work_path(spark, "traffic-summary")))
 
 
 def classified_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,11 +171,19 @@ def closed_windows_job(spark: SparkSession, base_dir: str, delay_ms: int = 2000)
     return lateness.closed_window_counts(url_clicks(spark, base_dir), 10000, delay_ms)
 
 
-def click_file_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole late-data job from raw click text: parse, classify, fire windows."""
-    clicks = ingest_click_file(spark, base_dir)
-    classified = lateness.classify_lateness(clicks, 10000, 2000, 60000)
-    return lateness.late_window_updates(classified)
+def click_file_windows_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Whole late-data job from raw click text: parse, classify, fire windows.
+
+    Under ``out_path`` it writes ``windows``, the lines that do not parse as ``quarantine``,
+    and the rows whose window had expired as ``expired``.  The text is parsed once.
+    """
+    path = out_path or new_work_path(spark, "click-windows")
+    rows = materialize(classified_rows(ingest_click_lines(read_table(spark, base_dir, "click_lines"))), "click-rows")
+    publish(rows.where("status = 'quarantine'").select("seq", "line", "reason"), f"{path}/quarantine")
+    clicks = rows.where("status = 'valid'").select("seq", "user_id", "url", "ts_ms")
+    classified = materialize(lateness.classify_lateness(clicks, 10000, 2000, 60000), "classified-clicks")
+    publish(lateness.dropped_rows(classified).select("seq", "user_id", "url", "ts_ms"), f"{path}/expired")
+    return read_published(spark, publish(lateness.late_window_updates(classified), f"{path}/windows"))
 
 
 def click_file_dropped_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,3 +230,25 @@ def click_history_job(spark: SparkSession, base_dir: str, out_path: str | None =
     history = merged_clicks({"from_stream": page_views(spark, base_dir), "from_lines": ingest_click_lines(lines).valid,
                              "from_csv": scan_click_csv(csv_lines).valid})
     return read_published(spark, publish(history, f"{path}/history"))
+
+
+def retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the visitors first seen in an hour come back in each later hour."""
+    return retention(page_views(spark, base_dir))
+
+
+def write_visits(rows: DataFrame, path: str) -> DataFrame:
+    """Bring the table ``<path>/visits`` up to date with all classified click lines stored so far, and return it.
+
+    Lines that do not parse go to ``<path>/quarantine``.  Both tables replace their earlier
+    ones, so a late click can lengthen a visit or join two.
+    """
+    publish(rows.where("status = 'quarantine'").select("seq", "line", "reason"), f"{path}/quarantine")
+    found = visits(rows.where("status = 'valid'").select("seq", "user_id", "url", "ts_ms"))
+    return read_published(rows.sparkSession, publish(found, f"{path}/visits"))
+
+
+def visit_history_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Visits with entry and exit page, length and payment, from raw click lines."""
+    rows = materialize(classified_rows(ingest_click_lines(read_table(spark, base_dir, "click_lines"))), "click-rows")
+    return write_visits(rows, out_path or new_work_path(spark, "visit-history"))

@@ -11,8 +11,11 @@ from eventlens.operators import rolling, timers, transforms, windows
 from eventlens.operators.aggregates import count_and_mean
 from eventlens.operators.changelog import mean_retractions
 from eventlens.operators.udfs import ProjectingResource, map_with_resource, mean_by_key_udaf
-from eventlens.sources.ingest import ingest_sensor_lines
+from eventlens.session import materialize, new_work_path
+from eventlens.sinks.files import publish, read_published
+from eventlens.sources.ingest import classified_rows, ingest_sensor_lines
 from eventlens.sources.tables import read_table
+from eventlens.streaming import jobs, runner
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,17 +153,56 @@ def rising_alert_job(spark: SparkSession, base_dir: str, interval_ms: int = 1000
     return timers.rising_alerts(readings(spark, base_dir), interval_ms)
 
 
-def alert_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Jump alerts and rising-temperature alerts in one table."""
+def jump_rows(jumps: DataFrame) -> DataFrame:
+    """Jump alerts in the columns of the alert table."""
+    return jumps.select(F.lit("jump").alias("kind"), "seq", "id", F.col("ts_ms").alias("at_ms"),
+                        "previous_temp", "current_temp")
+
+
+def rising_rows(rising: DataFrame) -> DataFrame:
+    """Rising-temperature alerts in the columns of the alert table."""
+    none = F.lit(None)
+    return rising.select(F.lit("rising").alias("kind"), none.cast("bigint").alias("seq"), "id",
+                         F.col("alert_ms").alias("at_ms"), none.cast("double").alias("previous_temp"),
+                         none.cast("double").alias("current_temp"))
+
+
+def alert_feed_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Jump alerts and rising-temperature alerts in one table, written to ``out_path``."""
     r = readings(spark, base_dir)
-    jumps = rolling.jump_alert(r, 10.0, keep=("ts_ms",))
-    jump_rows = jumps.select(F.lit("jump").alias("kind"), "seq", "id",
-                             F.col("ts_ms").alias("at_ms"), "previous_temp", "current_temp")
-    rising = timers.rising_alerts(r, 10000).select(
-        F.lit("rising").alias("kind"), F.lit(None).cast("bigint").alias("seq"), "id",
-        F.col("alert_ms").alias("at_ms"), F.lit(None).cast("double").alias("previous_temp"),
-        F.lit(None).cast("double").alias("current_temp"))
-    return jump_rows.unionByName(rising)
+    alerts = jump_rows(rolling.jump_alert(r, 10.0, keep=("ts_ms",))).unionByName(
+        rising_rows(timers.rising_alerts(r, 10000)))
+    return read_published(spark, publish(alerts, out_path or new_work_path(spark, "alerts")))
+
+
+def extend_alert_feed(stream: DataFrame, path: str, checkpoint: str, delay_ms: int,
+                      threshold: float = 10.0, interval_ms: int = 10000) -> DataFrame:
+    """Add the alerts of all readings that have arrived since the last call, and return the whole alert table.
+
+    Each kind of alert has a checkpoint of its own, from which the next call goes
+    on.  ``delay_ms`` is how late readings may arrive to count for rising alerts.
+    """
+    folds = jobs.reading_folds(stream)
+    jumps = folds.where(F.abs(F.col("temperature") - F.col("prev_temp")) >= threshold).select(
+        "seq", "id", "ts_ms", F.col("prev_temp").alias("previous_temp"), F.col("temperature").alias("current_temp"))
+    rising = jobs.rising_alert_stream(stream, interval_ms, delay_ms)
+    runner.run_to_end(jump_rows(jumps), f"{path}/jump", f"{checkpoint}/jump")
+    runner.run_to_end(rising_rows(rising), f"{path}/rising", f"{checkpoint}/rising")
+    spark = stream.sparkSession
+    return runner.read_appended(spark, f"{path}/jump").unionByName(runner.read_appended(spark, f"{path}/rising"))
+
+
+def minute_series_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """One temperature per sensor and minute from the raw sensor file.
+
+    Under ``out_path`` it writes ``series``, and the lines that do not parse as
+    ``quarantine``, each in place of the earlier one.
+    """
+    path = out_path or new_work_path(spark, "minute-series")
+    rows = materialize(classified_rows(ingest_sensor_lines(sensor_lines(spark, base_dir))), "sensor-rows")
+    publish(rows.where("status = 'quarantine'").select("seq", "line", "reason"), f"{path}/quarantine")
+    series = windows.even_series(rows.where("status = 'valid'"))
+    return read_published(spark, publish(series, f"{path}/series"))
 
 
 def keyed_timer_job(spark: SparkSession, base_dir: str) -> DataFrame:
