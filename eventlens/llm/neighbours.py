@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.vector_blocks import best_rows, sent_to_all_cells
 from eventlens.session import materialize, ship_package
 
 SUBSTRING_BITS = 8
@@ -100,6 +101,18 @@ class SubstringIndex:
         return rows[np.bitwise_count(self.codes[rows] ^ code).sum(axis=1) <= radius]
 
 
+    def nearest(self, code: np.ndarray, radius: int, count: int) -> np.ndarray:
+        """All rows within the radius, or within the next wider one that holds at least ``count`` rows.
+
+        A radius grows by one bit for each substring, which are the steps at which more values are probed.
+        """
+        rows = self.within(code, radius)
+        while len(rows) < min(count, len(self.codes)):
+            radius += len(code)
+            rows = self.within(code, radius)
+        return rows
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components, not all of them zero."""
     return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & \
@@ -143,7 +156,6 @@ def nearest_neighbours(table: DataFrame, is_query: Column, vec_id: str = "vec_id
     if len(sample) < 2:
         sample = pd.Series([np.eye(1, width["width"])[0], -np.eye(1, width["width"])[0]])
     coder = spark.sparkContext.broadcast(learn_coder(np.stack(sample), neighbours, recall))
-    wanted = neighbours + 1
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder_here = coder.value
@@ -158,9 +170,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, vec_id: str = "vec_id
                 query_ids, query_vectors = np.frombuffer(query_ids, np.int64), np.frombuffer(query_vectors).reshape(-1, width["width"])
                 found = []
                 for query, own, code in zip(query_ids, query_vectors, coder_here.codes(query_vectors)):
-                    near = index.within(code, coder_here.radius)
-                    if len(near) < wanted:
-                        near = np.arange(len(ids))
+                    near = index.nearest(code, coder_here.radius, neighbours + int((ids == query).sum()))
                     near = near[ids[near] != query]
                     score = cosines(vectors[near], own)
                     best = np.lexsort((ids[near], -score))[:neighbours]
@@ -170,14 +180,12 @@ def nearest_neighbours(table: DataFrame, is_query: Column, vec_id: str = "vec_id
     index = materialize(_packed(rows.select("id", "vector"), block_rows), "vector-blocks")
     queries = materialize(_packed(rows.where("is_query").select("id", "vector").repartition(
         max(1, round(width["count"] / 50 / block_rows))), block_rows), "query-blocks")
-    # Each query block is sent to every index block by that block's number.
-    blocks = queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-                            F.explode(F.array(*[F.lit(r["block"]) for r in index.select("block").collect()])).alias("block"))
-    found = (index.join(blocks, "block").select("block", "ids", "vectors", "query_ids", "query_vectors")
+    cells = -(-width["count"] // block_rows)
+    asked = sent_to_all_cells(queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")), cells)
+    placed = index.withColumn("cell", F.pmod(F.xxhash64("block"), F.lit(cells)).cast("int"))
+    found = (placed.join(asked, "cell").select("block", "ids", "vectors", "query_ids", "query_vectors")
              .mapInArrow(search, "query_id long, vec_id long, score double"))
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, neighbours)
-    return (found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "x"))
-            .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), "x.vec_id", (-F.col("x.far")).alias("score")))
+    return best_rows(found, ["query_id"], neighbours).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,10 @@ def test_every_code_within_the_radius_is_found():
         for radius in (0, 7, 8, 20):
             want = np.flatnonzero(np.bitwise_count(codes ^ code).sum(axis=1) <= radius)
             assert index.within(code, radius).tolist() == want.tolist()
+            for count in (1, 50, 5000):
+                wider = next(r for r in range(radius, 100, 8) if (np.bitwise_count(codes ^ code).sum(axis=1) <= r).sum() >= min(count, 3000))
+                want = np.flatnonzero(np.bitwise_count(codes ^ code).sum(axis=1) <= wider)
+                assert index.nearest(code, radius, count).tolist() == want.tolist()
 
 
 def test_ties_odd_vectors_and_few_rows(spark):
