@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -29,7 +30,8 @@ from eventlens.session import ship_package
 # Pattern of the byte-level vocabulary family that splits a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
-KNOWN_WORDS = 300_000
+# A task keeps the prefix tables of so many distinct words, or of words with so many bytes.
+KNOWN_WORDS, KNOWN_BYTES = 300_000, 8_000_000
 NEVER = 1 << 60
 
 
@@ -120,14 +122,19 @@ class PrefixCounter:
         parts = self.special_split.split(text) if self.special_split else [text]
         return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.word_pattern.findall(part))]
 
+    def table(self, word: str) -> array:
+        """Tokens of each prefix of a word, by bytes; a special token counts as a whole."""
+        return array("i", (0, 1) if word in self.special else self.prefix_counts(word.encode()))
+
     def count(self, word: str) -> int:
-        return 1 if word in self.special else self.prefix_counts(word.encode())[-1]
+        return self.table(word)[-1]
 
-    def fitting_chars(self, words: list[str], before: list[int], budget: int) -> int:
+    def fitting_chars(self, words: list[str], before: list[int], budget: int, known: dict[str, array] | None = None) -> int:
         """Characters of the longest prefix of a text with at most ``budget`` tokens.
 
         A text is never cut inside a contraction or a special token, nor between
         a word and the blank before it, as the rest would then split otherwise.
+        ``known`` holds the tables of words that were counted before.
         """
         at = next((i for i, n in enumerate(before) if n > budget), len(words))
         if at == len(words):
@@ -135,7 +142,7 @@ class PrefixCounter:
         chars, word, left = sum(map(len, words[:at])), words[at], budget - (before[at - 1] if at else 0)
         if word in CONTRACTIONS or word in self.special:
             return chars
-        counts = self.prefix_counts(word.encode())
+        counts = (known or {}).get(word) or self.table(word)
         cuts = range(len(word) - 1, 1 if word[0] == " " else 0, -1)
         return chars + next((n for n in cuts if counts[len(word[:n].encode())] <= left), 0)
 
@@ -159,20 +166,22 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int, text: str =
         spec = spark.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = load_counter(spec.value), {}
+        counter, known, volume = load_counter(spec.value), {}, 0
         for batch in batches:
             for part in slices(batch, "_text"):
-                if len(known) > KNOWN_WORDS:
+                if len(known) > KNOWN_WORDS or volume > KNOWN_BYTES:
                     known.clear()
+                    volume = 0
                 totals, fitting = [], []
                 for words in map(counter.split, part.column("_text").to_pylist()):
                     for word in words:
                         if word not in known:
-                            known[word] = counter.count(word)
-                    counts = [known[w] for w in words]
+                            known[word] = counter.table(word)
+                            volume += len(known[word])
+                    counts = [known[w][-1] for w in words]
                     totals.append(sum(counts))
                     fitting.append(sum(map(len, words)) if totals[-1] <= budget
-                                   else counter.fitting_chars(words, list(accumulate(counts)), budget))
+                                   else counter.fitting_chars(words, list(accumulate(counts)), budget, known))
                 columns = [part.column(i) for i in range(len(keep) + 1)]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(totals, pa.int64()), pa.array(fitting, pa.int64())], names=schema.names)
