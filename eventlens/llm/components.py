@@ -16,15 +16,17 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     its smallest node.  A round's links are a table in the shared folder, so a
     lost executor costs no earlier round.  Neighbours are never gathered: only
     the least one is kept for each node, and it is combined before the shuffle.
+    Both sides of each join are stored tables, so that Spark can split the tasks
+    of a node with very many links.
     """
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     down = materialize(down, "links")
     while True:
         both = down.union(down.select("b", "a")).toDF("a", "b")
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")), "least-neighbours")
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        larger = larger.distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = materialize(larger.distinct(), "larger-neighbours")
+        least = materialize(larger.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         smaller = larger.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("x"))
         after = materialize(smaller.select("x.*").where("a <> b").distinct(), "links")

@@ -128,3 +128,28 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     total = int(counts.sum())
     before = np.cumsum(counts) - counts
     return np.arange(total) + np.repeat(starts - before, counts)
+
+
+def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """True for each row whose number keys differ from those of the row before, and for the first row."""
+    new = np.zeros(table.num_rows, bool)
+    new[:1] = True
+    for key in keys:
+        values = table.column(key).to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return new
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int) -> Iterator[pa.Table]:
+    """Join sorted batches to tables of at least ``rows`` rows, the last one aside, that never cut a group of equal keys."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) > rows:
+            table = pa.Table.from_batches(waiting)
+            last = int(np.flatnonzero(group_starts(table, keys))[-1])
+            if last:
+                yield table.slice(0, last)
+                waiting = table.slice(last).combine_chunks().to_batches()
+    if sum(b.num_rows for b in waiting):
+        yield pa.Table.from_batches(waiting)

@@ -1,9 +1,9 @@
 """Near-duplicate groups by SimHash fingerprints and a Gray-ordered index.
 
 Fingerprints within three bits of each other agree in at least one of four
-16-bit blocks, so each block's value names a group in which to search.  Inside
-a group the fingerprints are sorted by Gray rank, which puts similar ones side
-by side.  Upper nodes hold the bits that all fingerprints below them share; a
+16-bit blocks, so each block's value names a group in which to search.  A crowded
+group is split once more, by four parts of the other 48 bits.  Inside a group
+the fingerprints are sorted by Gray rank, which puts similar ones side by side.  Upper nodes hold the bits that all fingerprints below them share; a
 search adds up differences on the way down and drops a whole node as soon as
 they exceed the limit.
 """
@@ -15,15 +15,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import smallest_reachable
-from eventlens.llm.flat import ranges, slices, text_bytes
+from eventlens.llm.flat import group_starts, ranges, slices, text_bytes, whole_groups
 from eventlens.session import materialize, ship_package
 
 FANOUT = 8
 SEARCH_PAIRS = 2_000_000
+# A block value with more fingerprints than this is split by the other bits.
+CROWDED = 50_000
+# Fingerprints that a task searches at once, rounded up to whole groups.
+SEARCH_ROWS = 200_000
 
 
 def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
@@ -131,8 +135,38 @@ def tie(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             roots = roots[roots]
 
 
+def equal_bit_groups(nodes: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
+    """(block, value, part, rest, fingerprint): groups in which any two fingerprints within ``max_bits`` bits meet.
+
+    One more block than bits may differ is cut from the 64 bits, so one block
+    agrees.  If over ``crowded`` fingerprints share its value, the remaining bits are
+    cut in the same way, and one of those parts agrees as well.
+    """
+    def bits(code: Column, a: int, b: int) -> Column:
+        return code if b - a == 64 else F.shiftrightunsigned(code, a).bitwiseAND((1 << (b - a)) - 1)
+
+    def edges(width: int) -> list[tuple[int, int]]:
+        ends = [round(i * width / (max_bits + 1)) for i in range(max_bits + 2)]
+        return list(zip(ends, ends[1:]))
+
+    code, keys = F.col("fingerprint"), []
+    for i, (a, b) in enumerate(edges(64)):
+        others = bits(code, 0, a)
+        if b < 64:
+            others = others.bitwiseOR(F.shiftleft(F.shiftrightunsigned(code, b), a))
+        parts = F.array(*[F.struct(F.lit(j).alias("part"), bits(others, c, d).alias("rest")) for j, (c, d) in enumerate(edges(64 - (b - a)))])
+        keys.append(F.struct(F.lit(i).alias("block"), bits(code, a, b).alias("value"), parts.alias("parts")))
+    cells = nodes.select(F.explode(F.array(*keys)).alias("key"), "fingerprint").select("key.*", "fingerprint")
+    # Stored, so that Spark knows its size: few values are crowded.
+    full = materialize(cells.groupBy("block", "value").count().where(F.col("count") > crowded).select("block", "value", F.lit(True).alias("full")),
+                       "crowded-blocks")
+    whole = F.array(F.struct(F.lit(-1).alias("part"), F.lit(0).cast("long").alias("rest")))
+    return cells.join(full, ["block", "value"], "left").select(
+        "block", "value", F.inline(F.when(F.col("full"), F.col("parts")).otherwise(whole)), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
-                          max_bits: int = 3, seed: int = 42) -> DataFrame:
+                          max_bits: int = 3, seed: int = 42, crowded: int = CROWDED) -> DataFrame:
     """Each row's doc_id, fingerprint and component_id, the smallest doc_id of its group.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked,
@@ -145,27 +179,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spark = docs.sparkSession
     found = materialize(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                                      shingle_words=shingle_words, seed=seed), "fingerprints")
-    nodes = found.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    blocks = max_bits + 1
-    edges = [round(i * 64 / blocks) for i in range(blocks + 1)]
-    keys = F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", edges[i])
-                              .bitwiseAND((1 << (edges[i + 1] - edges[i])) - 1).alias("value")) for i in range(blocks)])
+    nodes = materialize(found.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
     ship_package(spark)
+    keys = ["block", "value", "part", "rest"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows:
-            block, value, node = (table.column(i).to_numpy() for i in range(3))
-            code = node.astype(np.int64).view(np.uint64)
-            order = np.lexsort((gray_rank(code), value, block))
-            block, value, code, node = block[order], value[order], code[order], node[order]
-            group = np.cumsum(np.concatenate([[False], (block[1:] != block[:-1]) | (value[1:] != value[:-1])]))
+        for table in whole_groups(batches, keys, SEARCH_ROWS):
+            node = table.column("fingerprint").to_numpy()
+            code = node.view(np.uint64)
+            group = np.cumsum(group_starts(table, keys)) - 1
+            order = np.lexsort((gray_rank(code), group))
+            code, node = code[order], node[order]
             root = linked_roots(group, code, node, max_bits)
             linked = root != node
             yield pa.record_batch({"a": node[linked], "b": root[linked]})
 
-    links = (nodes.select(F.explode(keys).alias("key"), "fingerprint").select("key.*", "fingerprint")
-             .repartition("block", "value").mapInArrow(search, "a long, b long"))
+    links = (equal_bit_groups(nodes.select("fingerprint"), max_bits, crowded).repartition(*keys).sortWithinPartitions(*keys)
+             .mapInArrow(search, "a long, b long"))
     labels = smallest_reachable(links).withColumnRenamed("node", "fingerprint")
     groups = materialize(nodes.join(labels, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-roots")
     named = groups.join(groups.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("fingerprint", "component_id")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from eventlens.llm import simhash
+from eventlens.llm.flat import whole_groups
 
 
 def brute_fingerprint(text: str | None) -> int:
@@ -68,3 +72,39 @@ def test_empty_table_and_null_ids(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
     rows = simhash.near_duplicate_groups(spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (7, "a b c d"), (None, "zz")], schema)).collect()
     assert sorted(f"{r.doc_id} {r.component_id}" for r in rows) == ["7 7", "7 7", "None 7", "None None"]
+
+
+def test_crowded_blocks_are_split_without_losing_a_link(spark):
+    rng = random.Random(8)
+    codes = {0, 2**64 - 1}
+    for _ in range(60):
+        # One block in common, so that all of these meet under its value.
+        code = rng.getrandbits(48) << 16 | 7
+        for _ in range(4):
+            codes.add(code)
+            for bit in rng.sample(range(64), 3):
+                code ^= 1 << bit
+    table = spark.createDataFrame([(c - (c >> 63 << 64),) for c in codes], "fingerprint long")
+    for bits in (0, 1, 3):
+        want = {tuple(sorted(p)) for p in itertools.combinations(codes, 2) if (p[0] ^ p[1]).bit_count() <= bits}
+        for crowded in (1, 20, 10**6):
+            groups = defaultdict(list)
+            for *key, code in simhash.equal_bit_groups(table, bits, crowded).collect():
+                groups[tuple(key)].append(code & (2**64 - 1))
+            met = {tuple(sorted(p)) for members in groups.values() for p in itertools.combinations(members, 2)}
+            assert want <= met
+
+
+def test_groups_do_not_depend_on_splitting(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f g h i j k l m n o p q r s t u v w x y z {i % 40}") for i in range(200)], "doc_id long, text string")
+    plain, split = (sorted(simhash.near_duplicate_groups(docs, crowded=n).collect()) for n in (10**6, 1))
+    assert plain == split
+
+
+def test_tables_of_whole_groups():
+    keys = np.repeat(np.arange(9), [1, 5, 1, 1, 12, 2, 1, 1, 3])
+    batches = pa.table({"k": keys}).to_batches(max_chunksize=4)
+    tables = [t.column("k").to_pylist() for t in whole_groups(iter(batches), ["k"], 3)]
+    assert sum(tables, []) == keys.tolist() and len(tables) > 3
+    assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))
+    assert not list(whole_groups(iter([]), ["k"], 3))
