@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import lateness, rolling, timers, windows
 from eventlens.operators.aggregates import clicks_per_user, views_by_folded_url
+from eventlens.operators.blocks import rapid_blocks
 from eventlens.operators.changelog import count_changelog
 from eventlens.operators.joins import join_feeds, reconcile_feeds
 from eventlens.operators.journeys import funnel, page_moves, retention, visits
+from eventlens.operators.pairing import pair_in_order
 from eventlens.operators.transforms import click_records, merged_clicks, reading_records
 from eventlens.session import materialize, new_work_path
 from eventlens.sinks.files import publish, read_published
@@ -208,6 +210,16 @@ def reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile_feeds(read_table(spark, base_dir, "left_feed"), read_table(spark, base_dir, "right_feed"))
 
 
+def order_payment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of the left feed with their payments of the right feed, and those left open."""
+    return pair_in_order(read_table(spark, base_dir, "left_feed"), read_table(spark, base_dir, "right_feed"))
+
+
+def rapid_blocks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When visitors who load pages faster than people do would be blocked, and how many views that saves."""
+    return rapid_blocks(page_views(spark, base_dir))
+
+
 def funnel_job(spark: SparkSession, base_dir: str, pages: tuple[str, ...] = ("./home", "./prod", "./cart", "./pay")) -> DataFrame:
     """How many visitors get from the home page over a product and the cart to payment."""
     return funnel(page_views(spark, base_dir), pages)
