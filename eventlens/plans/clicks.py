@@ -11,6 +11,7 @@ from eventlens.operators.blocks import rapid_blocks
 from eventlens.operators.changelog import count_changelog
 from eventlens.operators.joins import join_feeds, reconcile_feeds
 from eventlens.operators.journeys import funnel, page_moves, retention, visits
+from eventlens.operators.overlap import also_viewed
 from eventlens.operators.pairing import pair_in_order
 from eventlens.operators.transforms import click_records, merged_clicks, reading_records
 from eventlens.session import materialize, new_work_path
@@ -220,6 +221,11 @@ def rapid_blocks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rapid_blocks(page_views(spark, base_dir))
 
 
+def also_viewed_job(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Recommendations for the product pages, written to ``out_path`` in place of the earlier ones."""
+    return read_published(spark, publish(also_viewed(page_views(spark, base_dir)), out_path or new_work_path(spark, "also-viewed")))
+
+
 def funnel_job(spark: SparkSession, base_dir: str, pages: tuple[str, ...] = ("./home", "./prod", "./cart", "./pay")) -> DataFrame:
     """How many visitors get from the home page over a product and the cart to payment."""
     return funnel(page_views(spark, base_dir), pages)

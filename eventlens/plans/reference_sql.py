@@ -311,3 +311,15 @@ WITH timed AS (SELECT id, ts_ms AS gap_end, lag(ts_ms) OVER (PARTITION BY id ORD
                FROM sensor_readings)
 SELECT id, gap_start, gap_end, gap_end - gap_start AS silent_ms FROM timed WHERE gap_end - gap_start > 60000
 """
+
+PRODUCTS_WITH_COMMON_VISITORS_SQL = """
+WITH seen AS (SELECT DISTINCT user_id, string_split(substr(url, 11), '&')[1] AS product
+              FROM page_views WHERE starts_with(url, './prod?id=')),
+sizes AS (SELECT product, count(*) AS visitors FROM seen GROUP BY product),
+pairs AS (SELECT a.product, b.product AS other, count(*) AS shared
+          FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.product <> b.product GROUP BY ALL),
+scored AS (SELECT product, other, shared, shared / (a.visitors + b.visitors - shared) AS similarity
+           FROM pairs JOIN sizes a USING (product) JOIN sizes b ON b.product = other)
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY similarity DESC, other)::INTEGER AS rank, other, shared, similarity
+FROM scored QUALIFY rank <= 5
+"""
