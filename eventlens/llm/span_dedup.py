@@ -1,11 +1,11 @@
-"""Removal of long word sequences that occur more than once, with a De Bruijn graph.
+"""Removal of long word sequences that occur more than once, with word windows as graph edges.
 
 Every window of words is an edge from its first words but the last to its last
 words but the first.  Edges that stand in several places are repeated text.
-Texts are cut into pieces so that equal edges meet in one group; there, successive
-repeated edges are compacted into paths that end where the graph branches.  Spark
-joins take each path back to all its places in the sources, and paths that touch
-there make up the long repeated spans.
+Texts are cut into pieces so that equal edges meet in one group, where they are
+counted by their 64-bit hash.  Successive repeated edges make a path that ends where
+the group's graph branches.  A Spark join takes each path back to all its places in
+the sources, and paths that touch there make up the long repeated spans.
 """
 
 from __future__ import annotations
