@@ -15,14 +15,14 @@ only its own part of every score.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.vector_blocks import (best_rows, finite, matrix, padded, products, sent_to_all_cells, store_blocks, top_of_each,
-                                         whole_numbers)
+from eventlens.llm.vector_blocks import best_rows, finite, matrix, meetings, padded, products, store_blocks, top_of_each, whole_numbers
 from eventlens.session import materialize, ship_package
 
 LOWEST = np.iinfo(np.int64).min
@@ -90,7 +90,7 @@ def highest_products(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
     size = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries"), F.max(F.size("vector")).alias("width")).first()
     if not size["queries"]:
         return spark.createDataFrame([], RESULT)
-    width, cells = max(1, size["width"]), -(-size["rows"] // block_rows)
+    width = max(1, size["width"])
     parts = np.array_split(np.arange(width), min(lists, width))
     rows = rows.select("id", "is_query", padded(whole_numbers(F.col("vector"), scale), width).alias("vector"))
 
@@ -99,9 +99,9 @@ def highest_products(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
         return {"ids": batch.column("id").to_numpy().tobytes(), "parts": [np.ascontiguousarray(values[:, p]).tobytes() for p in parts]}
 
     layout = "ids binary, parts array<binary>"
-    blocks = store_blocks(rows.select("id", "vector").repartition(cells), pack, layout, block_rows, cells, "vector-blocks")
+    blocks = store_blocks(rows.select("id", "vector").repartition(-(-size["rows"] // block_rows)), pack, layout, block_rows, "vector-blocks")
     queries = store_blocks(rows.where("is_query").select("id", "vector").repartition(-(-size["queries"] // QUERY_BLOCK_ROWS)), pack, layout,
-                           QUERY_BLOCK_ROWS, cells, "query-blocks").select(
+                           QUERY_BLOCK_ROWS, "query-blocks").select(
         F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("parts").alias("query_parts"))
 
     def ints(data: bytes, columns: np.ndarray) -> np.ndarray:
@@ -146,10 +146,13 @@ def highest_products(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
 
     def phase(queries: DataFrame) -> DataFrame:
         """Whole scores of the entries that the lists send: the best ones, or all that the cutoffs ask for."""
-        asked = sent_to_all_cells(queries, cells).select("cell", "query_block", "query_ids", "cutoffs",
-                                                         F.posexplode("query_parts").alias("part", "query_values"))
-        held = blocks.select("cell", "block", "ids", F.posexplode("parts").alias("part", "values"))
-        sent = asked.join(held, ["cell", "part"]).mapInArrow(send, "query_block long, block long, entries binary")
+        def part_of(table: DataFrame, columns: list[str], values: str, part: int, name: str) -> DataFrame:
+            return table.select(*columns, F.col(values)[part].alias(name))
+
+        sent = reduce(DataFrame.unionByName, [
+            meetings(part_of(blocks, ["block", "ids"], "parts", i, "values"),
+                     part_of(queries, ["query_block", "query_ids", "cutoffs"], "query_parts", i, "query_values")).withColumn("part", F.lit(i))
+            for i in range(len(parts))]).mapInArrow(send, "query_block long, block long, entries binary")
         met = sent.groupBy("query_block", "block").agg(F.collect_list("entries").alias("entries"))
         whole = met.join(queries, "query_block").join(blocks, "block").mapInArrow(
             settle, "query_block long, at int, query_id long, vec_id long, score long")

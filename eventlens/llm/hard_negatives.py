@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.vector_blocks import best_rows, finite, matrix, padded, products, sent_to_all_cells, store_blocks, whole_numbers
+from eventlens.llm.vector_blocks import best_rows, finite, matrix, meetings, padded, products, store_blocks, whole_numbers
 from eventlens.session import materialize, ship_package
 
 ANCHOR_BLOCK_ROWS = 512
@@ -126,7 +126,7 @@ def mine_hard_negatives(table: DataFrame, is_anchor: Column, vec_id: str = "vec_
     size = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_anchor").alias("anchors"), F.max(F.size("vector")).alias("width")).first()
     if not size["anchors"]:
         return spark.createDataFrame([], RESULT)
-    width, cells = max(1, size["width"]), -(-size["rows"] // block_rows)
+    width = max(1, size["width"])
     rows = rows.select("id", "is_anchor", "label", padded(whole_numbers(F.col("vector"), scale), width).alias("vector"))
 
     def pack(batch: pa.RecordBatch) -> dict:
@@ -136,10 +136,10 @@ def mine_hard_negatives(table: DataFrame, is_anchor: Column, vec_id: str = "vec_
 
     layout = "ids binary, labels array<string>, vectors binary"
     # The first cuts are made between blocks: by label, then by the first component.
-    tiles = rows.select("id", "label", "vector").repartitionByRange(cells, "label", F.col("vector")[0], "id")
-    trees = store_blocks(tiles, pack, layout, block_rows, cells, "vector-trees")
+    tiles = rows.select("id", "label", "vector").repartitionByRange(-(-size["rows"] // block_rows), "label", F.col("vector")[0], "id")
+    trees = store_blocks(tiles, pack, layout, block_rows, "vector-trees")
     anchors = store_blocks(rows.where("is_anchor").select("id", "label", "vector").repartition(-(-size["anchors"] // ANCHOR_BLOCK_ROWS)), pack,
-                           layout, ANCHOR_BLOCK_ROWS, cells, "anchor-blocks").select(
+                           layout, ANCHOR_BLOCK_ROWS, "anchor-blocks").select(
         F.col("block").alias("anchor_block"), F.col("ids").alias("anchor_ids"), F.col("labels").alias("anchor_labels"),
         F.col("vectors").alias("anchor_vectors"))
 
@@ -175,7 +175,7 @@ def mine_hard_negatives(table: DataFrame, is_anchor: Column, vec_id: str = "vec_
 
     def meet(anchors: DataFrame) -> DataFrame:
         """What each anchor finds in each tree: positives, or negatives of the positives that come with it."""
-        return sent_to_all_cells(anchors, cells).join(trees, "cell").mapInArrow(search, ", ".join(f"{c} {kind}" for c, kind in columns.items()))
+        return meetings(trees, anchors).mapInArrow(search, ", ".join(f"{c} {kind}" for c, kind in columns.items()))
 
     kind = "array<struct<at:int,rank:int,positive_id:long,score:long>>"
     nearest = best_rows(meet(anchors.withColumn("positives", F.lit(None).cast(kind))), ["anchor_block", "at"], positives)

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.vector_blocks import best_rows, sent_to_all_cells
-from eventlens.session import materialize, ship_package
+from eventlens.llm.vector_blocks import best_rows, meetings, store_blocks
+from eventlens.session import ship_package
 
 SUBSTRING_BITS = 8
 
@@ -119,16 +119,8 @@ def usable(vector: Column) -> Column:
         F.exists(vector, lambda x: x != 0)
 
 
-def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Blocks (block, ids, vectors) of at most ``block_rows`` rows as binary columns."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, block_rows):
-                part = batch.slice(at, block_rows)
-                yield pa.record_batch({"ids": [part.column("id").to_numpy().tobytes()],
-                                       "vectors": [part.column("vector").flatten().to_numpy().tobytes()]})
-
-    return rows.mapInArrow(pack, "ids binary, vectors binary").withColumn("block", F.monotonically_increasing_id())
+def _pack(rows: pa.RecordBatch) -> dict:
+    return {"ids": rows.column("id").to_numpy().tobytes(), "vectors": rows.column("vector").flatten().to_numpy().tobytes()}
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, vec_id: str = "vec_id", vector: str = "embedding", neighbours: int = 5,
@@ -146,7 +138,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, vec_id: str = "vec_id
     ship_package(spark)
     rows = table.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
                         F.coalesce(is_query, F.lit(False)).alias("is_query")).where(F.col("id").isNotNull() & usable(F.col("vector")))
-    width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("count"), F.count_if("is_query").alias("queries")).orderBy(
+        F.desc("count"), "width").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if width is None:
         return spark.createDataFrame([], schema)
@@ -177,14 +170,14 @@ def nearest_neighbours(table: DataFrame, is_query: Column, vec_id: str = "vec_id
                     found.append((np.full(len(best), query), ids[near][best], score[best]))
                 yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    index = materialize(_packed(rows.select("id", "vector"), block_rows), "vector-blocks")
-    queries = materialize(_packed(rows.where("is_query").select("id", "vector").repartition(
-        max(1, round(width["count"] / 50 / block_rows))), block_rows), "query-blocks")
-    cells = -(-width["count"] // block_rows)
-    asked = sent_to_all_cells(queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")), cells)
-    placed = index.withColumn("cell", F.pmod(F.xxhash64("block"), F.lit(cells)).cast("int"))
-    found = (placed.join(asked, "cell").select("block", "ids", "vectors", "query_ids", "query_vectors")
-             .mapInArrow(search, "query_id long, vec_id long, score double"))
+    def stored(some: DataFrame, count: int, purpose: str) -> DataFrame:
+        parts = some.select("id", "vector").repartition(max(1, -(-count // block_rows)))
+        return store_blocks(parts, _pack, "ids binary, vectors binary", block_rows, purpose)
+
+    index = stored(rows, width["count"], "vector-blocks")
+    asked = stored(rows.where("is_query"), width["queries"], "query-blocks")
+    found = meetings(index.select("block", "ids", "vectors"), asked.select(
+        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))).mapInArrow(search, "query_id long, vec_id long, score double")
     return best_rows(found, ["query_id"], neighbours).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 

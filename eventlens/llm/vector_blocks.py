@@ -1,8 +1,8 @@
 """Whole-number vectors in blocks, and the meetings of query blocks with row blocks.
 
-Searches that compare a set of queries with every row work block by block.  A
-query block is sent to every cell, a row block lies in one cell, and each pair
-of blocks that meets is one piece of work of bounded size.
+Searches that compare a set of queries with every row work block by block.
+Every query block meets every row block, and each pair is one piece of work of
+bounded size.
 """
 
 from __future__ import annotations
@@ -48,21 +48,23 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) @ right.T.astype(np.int64)
 
 
-def store_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], dict], schema: str, block_rows: int, cells: int,
-                 purpose: str) -> DataFrame:
-    """A stored table of blocks of at most ``block_rows`` rows, each with a number ``block`` and its ``cell``."""
+def store_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], dict], schema: str, block_rows: int, purpose: str) -> DataFrame:
+    """A stored table of blocks of at most ``block_rows`` rows, each with a number ``block``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, block_rows):
                 yield pa.record_batch({name: [value] for name, value in pack(batch.slice(at, block_rows)).items()})
 
-    blocks = rows.mapInArrow(cut, schema).withColumn("block", F.monotonically_increasing_id())
-    return materialize(blocks.withColumn("cell", F.pmod(F.xxhash64("block"), F.lit(cells)).cast("int")), purpose)
+    return materialize(rows.mapInArrow(cut, schema).withColumn("block", F.monotonically_increasing_id()), purpose)
 
 
-def sent_to_all_cells(queries: DataFrame, cells: int) -> DataFrame:
-    """One copy of each query block for every cell."""
-    return queries.drop("cell").withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
+def meetings(blocks: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each row block with each query block; both are stored tables.
+
+    A task reads one partition of either table, so no copies of the queries are
+    shuffled, or gathered for a broadcast.
+    """
+    return blocks.crossJoin(queries.hint("shuffle_replicate_nl"))
 
 
 def best_rows(found: DataFrame, keys: list[str], count: int) -> DataFrame:

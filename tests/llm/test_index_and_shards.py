@@ -66,3 +66,9 @@ def test_shards_fit_and_split_only_when_needed(spark, tmp_path):
     sharding.write_shards(sharding.assign_shards(docs, ["doc_id"], max_bytes=20_000), str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(rows)
     assert sharding.assign_shards(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_neighbour_queries_meet_all_rows_without_copies(spark, sf001):
+    """Copies of the queries for every block would be gathered for a broadcast, as Spark does not see how many there are."""
+    plan = neighbours.embedding_neighbours(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan
