@@ -74,3 +74,14 @@ def test_hard_negatives_of_tables_without_pairs(spark):
     table = table_of(spark, rows)
     for part in (table, table.limit(0)):
         assert hard_negatives.mine_hard_negatives(part, F.col("vec_id") == 0).count() == 0
+
+
+def meets_without_copies(found):
+    """Copies of the queries for every block would be gathered for a broadcast, as Spark does not see how many there are."""
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    return "CartesianProduct" in plan and "explode" not in plan
+
+
+def test_anchors_meet_all_rows_without_copies(spark):
+    rows = made_up_vectors(5, 60, 4, 3)
+    assert meets_without_copies(hard_negatives.mine_hard_negatives(table_of(spark, rows), F.col("vec_id") % 5 == 0, block_rows=20))
