@@ -85,3 +85,8 @@ def meets_without_copies(found):
 def test_anchors_meet_all_rows_without_copies(spark):
     rows = made_up_vectors(5, 60, 4, 3)
     assert meets_without_copies(hard_negatives.mine_hard_negatives(table_of(spark, rows), F.col("vec_id") % 5 == 0, block_rows=20))
+
+
+def test_product_queries_meet_all_rows_without_copies(spark):
+    rows = made_up_vectors(6, 60, 4, 3)
+    assert meets_without_copies(exact_top_k.highest_products(table_of(spark, rows), F.col("vec_id") % 5 == 0, block_rows=20))
