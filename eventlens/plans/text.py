@@ -9,7 +9,7 @@ from eventlens.operators.rolling import word_count_running
 from eventlens.operators.transforms import line_lengths
 from eventlens.session import new_work_path
 from eventlens.sinks.files import read_published
-from eventlens.sources.tables import read_table, stream_stored_table
+from eventlens.sources.tables import REPLAY_BYTES, read_table, stream_stored_table
 from eventlens.streaming import jobs as stream_jobs
 from eventlens.streaming import runner
 
@@ -42,13 +42,13 @@ def word_count_file_job(spark: SparkSession, base_dir: str,
     return read_published(spark, path)
 
 
-def live_word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_word_count_job(spark: SparkSession, base_dir: str, max_bytes_per_trigger: int = REPLAY_BYTES) -> DataFrame:
     """Word totals maintained by a streaming query over the stored lines.
 
     The stream runs to the end of the available input with its own checkpoint
-    under the shared folder, writing updated totals per micro-batch; the
-    result is the latest total of every word.
+    under the shared folder, writing updated totals per micro-batch of about
+    ``max_bytes_per_trigger``; the result is the latest total of every word.
     """
-    lines = stream_stored_table(spark, base_dir, "text_lines", max_files_per_trigger=1)
+    lines = stream_stored_table(spark, base_dir, "text_lines", max_bytes_per_trigger=max_bytes_per_trigger)
     out, _ = runner.run_to_end(stream_jobs.word_totals(lines), output_mode="update")
     return runner.read_latest(spark, out, ["word"])
