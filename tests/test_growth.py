@@ -32,3 +32,10 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert batches(together) == 1 and batches(apart) == 4
     want = [("w0", 4), ("w1", 4), ("w2", 4), ("x", 12)]
     assert sorted(map(tuple, together.collect())) == sorted(map(tuple, apart.collect())) == want
+
+
+def test_periodic_counts_shuffle_twice(clicks):
+    counts = timers.periodic_counts(clicks)
+    assert plan_of(counts, "executedPlan").count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, counts.collect())) == [
+        ("a", 11000, 2), ("a", 21000, 2), ("a", 31000, 2), ("a", 41000, 2), ("b", 13000, 2), ("b", 23000, 2), ("b", 33000, 2), ("b", 43000, 2)]
