@@ -39,3 +39,10 @@ def test_periodic_counts_shuffle_twice(clicks):
     assert plan_of(counts, "executedPlan").count("Exchange hashpartitioning") == 2
     assert sorted(map(tuple, counts.collect())) == [
         ("a", 11000, 2), ("a", 21000, 2), ("a", 31000, 2), ("a", 41000, 2), ("b", 13000, 2), ("b", 23000, 2), ("b", 33000, 2), ("b", 43000, 2)]
+
+
+def test_pairs_of_products_are_counted_once(clicks):
+    """One aggregate counts the pairs; the other lists the masks."""
+    found = overlap.also_viewed(clicks, broad_users=1)
+    assert plan_of(found, "optimizedPlan").count("Aggregate [") == 2
+    assert sorted(map(tuple, found.collect())) == [("1", 1, "2", 2, 1.0), ("2", 1, "1", 2, 1.0)]
