@@ -4,9 +4,8 @@ Windows are ``[start, end)`` aligned to the epoch, bounds in epoch ms, and
 empty windows produce nothing.  Window starts are plain arithmetic on the
 millisecond column, so results never depend on the session time zone; a
 sliding window is a ``sequence`` of starts exploded per row (the same fan-out
-Spark's ``window`` produces).  Distinct counts aggregate in two levels
-(distinct ``(window, user)`` pairs, then a count per window), so no window
-ever gathers its raw rows in one task.
+Spark's ``window`` produces).  Distinct counts first combine the rows of each
+user and time slot, so no window ever gathers its raw rows in one task.
 """
 
 from __future__ import annotations
@@ -78,20 +77,34 @@ def _slot_counts(clicks: DataFrame, user: str, ts: str, size_ms: int, slide_ms:
     return _with_slide(per_slot, "_slot", size_ms, slide_ms)
 
 
+def _slide_traffic(clicks: DataFrame, size_ms: int, slide_ms: int, user: str, ts: str) -> DataFrame:
+    """Rows (``pv``) and exact distinct users (``uv``) per sliding window.
+
+    A user is new in a window if the window starts after the last slot that
+    saw the user before.  Users are counted per slot and such earlier slot,
+    and only these few counts are copied to the windows, not the users.  The
+    ordered step sees one row per user and slot, however many clicks there are.
+    """
+    slots = clicks.groupBy(F.col(user).alias("_user"), tumble_start(ts, slide_ms).alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.lag("_slot").over(Window.partitionBy("_user").orderBy("_slot"))
+    # Slots further back than a window's length share no window with this one.
+    seen = slots.withColumn("_before", before).withColumn("_before", F.when(F.col("_before") > F.col("_slot") - size_ms, F.col("_before")))
+    counts = seen.groupBy("_slot", "_before").agg(F.sum("_n").alias("_n"), F.count("_user").alias("_users"))
+    new = F.when(F.col("_before").isNull() | (F.col("window_start") > F.col("_before")), F.col("_users")).otherwise(0)
+    return _with_slide(counts, "_slot", size_ms, slide_ms).groupBy("window_start", "window_end").agg(
+        F.sum("_n").alias("pv"), F.sum(new).alias("uv"))
+
+
 def slide_unique(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 2000,
                  user: str = "user_id", ts: str = "ts_ms") -> DataFrame:
     """Exact distinct users per sliding window."""
-    w = _slot_counts(clicks, user, ts, size_ms, slide_ms)
-    return (w.groupBy("window_start", "window_end")
-            .agg(F.count_distinct(user).alias("uv")))
+    return _slide_traffic(clicks, size_ms, slide_ms, user, ts).drop("pv")
 
 
 def slide_views_per_visitor(clicks: DataFrame, size_ms: int = 10000, slide_ms: int = 2000,
                             user: str = "user_id", ts: str = "ts_ms") -> DataFrame:
     """Per sliding window: rows, distinct users and rows per user."""
-    w = _slot_counts(clicks, user, ts, size_ms, slide_ms)
-    out = w.groupBy("window_start", "window_end").agg(
-        F.sum("_n").cast("bigint").alias("pv"), F.count_distinct(user).alias("uv"))
+    out = _slide_traffic(clicks, size_ms, slide_ms, user, ts)
     return out.withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv"))
 
 

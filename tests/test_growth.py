@@ -46,3 +46,10 @@ def test_pairs_of_products_are_counted_once(clicks):
     found = overlap.also_viewed(clicks, broad_users=1)
     assert plan_of(found, "optimizedPlan").count("Aggregate [") == 2
     assert sorted(map(tuple, found.collect())) == [("1", 1, "2", 2, 1.0), ("2", 1, "1", 2, 1.0)]
+
+
+def test_views_per_visitor_do_not_copy_visitors(clicks):
+    found = windows.slide_views_per_visitor(clicks)
+    assert "distinct" not in plan_of(found, "optimizedPlan")
+    assert {r.window_start: (r.pv, r.uv, r.pv_per_uv) for r in found.collect() if r.window_start in (-8000, 0, 2000, 4000)} == {
+        -8000: (1, 1, 1.0), 0: (3, 2, 1.5), 2000: (3, 2, 1.5), 4000: (1, 1, 1.0)}
