@@ -53,3 +53,10 @@ def test_views_per_visitor_do_not_copy_visitors(clicks):
     assert "distinct" not in plan_of(found, "optimizedPlan")
     assert {r.window_start: (r.pv, r.uv, r.pv_per_uv) for r in found.collect() if r.window_start in (-8000, 0, 2000, 4000)} == {
         -8000: (1, 1, 1.0), 0: (3, 2, 1.5), 2000: (3, 2, 1.5), 4000: (1, 1, 1.0)}
+
+
+def test_visitors_are_not_copied_to_every_window(clicks):
+    found = windows.slide_unique(clicks)
+    assert "distinct" not in plan_of(found, "optimizedPlan")
+    assert {r.window_start: r.uv for r in found.collect()} == {
+        -8000: 1, -6000: 2, -4000: 2, -2000: 2, 0: 2, 2000: 2, **dict.fromkeys([4000, 6000, 8000, 10000], 1), **dict.fromkeys(range(36000, 46000, 2000), 1)}
