@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.vector_blocks import best_rows, finite, matrix, meetings, padded, products, store_blocks, whole_numbers
+from eventlens.llm.vector_blocks import best_rows, finite, matrix, meetings, padded, products, query_parts, row_parts, store_blocks
+from eventlens.llm.vector_blocks import whole_numbers, with_answers
 from eventlens.session import materialize, ship_package
 
 ANCHOR_BLOCK_ROWS = 512
@@ -136,9 +137,10 @@ def mine_hard_negatives(table: DataFrame, is_anchor: Column, vec_id: str = "vec_
 
     layout = "ids binary, labels array<string>, vectors binary"
     # The first cuts are made between blocks: by label, then by the first component.
-    tiles = rows.select("id", "label", "vector").repartitionByRange(-(-size["rows"] // block_rows), "label", F.col("vector")[0], "id")
+    tiling = ["label", F.col("vector")[0], "id"]
+    tiles = rows.select("id", "label", "vector").repartitionByRange(row_parts(size["rows"], block_rows), *tiling).sortWithinPartitions(*tiling)
     trees = store_blocks(tiles, pack, layout, block_rows, "vector-trees")
-    anchors = store_blocks(rows.where("is_anchor").select("id", "label", "vector").repartition(-(-size["anchors"] // ANCHOR_BLOCK_ROWS)), pack,
+    anchors = store_blocks(rows.where("is_anchor").select("id", "label", "vector").repartition(query_parts(size["anchors"], ANCHOR_BLOCK_ROWS)), pack,
                            layout, ANCHOR_BLOCK_ROWS, "anchor-blocks").select(
         F.col("block").alias("anchor_block"), F.col("ids").alias("anchor_ids"), F.col("labels").alias("anchor_labels"),
         F.col("vectors").alias("anchor_vectors"))
@@ -180,7 +182,7 @@ def mine_hard_negatives(table: DataFrame, is_anchor: Column, vec_id: str = "vec_
     kind = "array<struct<at:int,rank:int,positive_id:long,score:long>>"
     nearest = best_rows(meet(anchors.withColumn("positives", F.lit(None).cast(kind))), ["anchor_block", "at"], positives)
     asked = nearest.groupBy("anchor_block").agg(F.collect_list(F.struct("at", "rank", F.col("vec_id").alias("positive_id"), "score")).alias("positives"))
-    asked = materialize(anchors.join(asked, "anchor_block"), "anchor-positives")
+    asked = materialize(with_answers(anchors, asked, "anchor_block"), "anchor-positives")
     return best_rows(meet(asked), ["anchor_block", "at", "positive_rank"], negatives).select(
         "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), F.col("vec_id").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.vector_blocks import best_rows, meetings, store_blocks
+from eventlens.llm.vector_blocks import best_rows, meetings, query_parts, row_parts, store_blocks
 from eventlens.session import ship_package
 
 SUBSTRING_BITS = 8
@@ -170,12 +170,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, vec_id: str = "vec_id
                     found.append((np.full(len(best), query), ids[near][best], score[best]))
                 yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    def stored(some: DataFrame, count: int, purpose: str) -> DataFrame:
-        parts = some.select("id", "vector").repartition(max(1, -(-count // block_rows)))
-        return store_blocks(parts, _pack, "ids binary, vectors binary", block_rows, purpose)
+    def stored(some: DataFrame, parts: int, purpose: str) -> DataFrame:
+        return store_blocks(some.select("id", "vector").repartition(parts), _pack, "ids binary, vectors binary", block_rows, purpose)
 
-    index = stored(rows, width["count"], "vector-blocks")
-    asked = stored(rows.where("is_query"), width["queries"], "query-blocks")
+    index = stored(rows, row_parts(width["count"], block_rows), "vector-blocks")
+    asked = stored(rows.where("is_query"), query_parts(width["queries"], block_rows), "query-blocks")
     found = meetings(index.select("block", "ids", "vectors"), asked.select(
         F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))).mapInArrow(search, "query_id long, vec_id long, score double")
     return best_rows(found, ["query_id"], neighbours).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -18,6 +18,9 @@ from eventlens.session import materialize
 
 # Scaled components stay within this bound, so that products of vectors with up to 2,000 components fit 64 bits.
 COMPONENT_LIMIT = 2**26
+# Blocks are stored in no more parts than these.  Every part of the rows meets every part of the queries in a task of its
+# own, so parts in proportion to the rows would give the driver tasks by the square of the rows.
+ROW_PARTS, QUERY_PARTS = 256, 8
 
 
 def finite(vector: Column) -> Column:
@@ -48,6 +51,16 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) @ right.T.astype(np.int64)
 
 
+def row_parts(count: int, block_rows: int) -> int:
+    """Number of partitions in which to store the blocks of ``count`` rows."""
+    return max(1, min(ROW_PARTS, -(-count // block_rows)))
+
+
+def query_parts(count: int, block_rows: int) -> int:
+    """Number of partitions in which to store the blocks of ``count`` queries."""
+    return max(1, min(QUERY_PARTS, -(-count // block_rows)))
+
+
 def store_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], dict], schema: str, block_rows: int, purpose: str) -> DataFrame:
     """A stored table of blocks of at most ``block_rows`` rows, each with a number ``block``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +80,14 @@ def meetings(blocks: DataFrame, queries: DataFrame) -> DataFrame:
     return blocks.crossJoin(queries.hint("shuffle_replicate_nl"))
 
 
+def with_answers(queries: DataFrame, answers: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Query blocks with what an earlier search found for them, one row of ``answers`` for each block.
+
+    Both sides grow with the queries, so neither is gathered in the driver for a broadcast.
+    """
+    return queries.join(answers.hint("merge"), key, how).repartition(QUERY_PARTS)
+
+
 def best_rows(found: DataFrame, keys: list[str], count: int) -> DataFrame:
     """The ``count`` highest scores of each key with their ``rank``; ties go to the smaller vec_id.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm import exact_top_k, hard_negatives
+from eventlens.llm import exact_top_k, hard_negatives, neighbours, vector_blocks
 
 SCHEMA = "vec_id long, embedding array<double>, label string, block string, rank string, score string"
 
@@ -90,3 +90,22 @@ def test_anchors_meet_all_rows_without_copies(spark):
 def test_product_queries_meet_all_rows_without_copies(spark):
     rows = made_up_vectors(6, 60, 4, 3)
     assert meets_without_copies(exact_top_k.highest_products(table_of(spark, rows), F.col("vec_id") % 5 == 0, block_rows=20))
+
+
+@pytest.mark.parametrize("search", [hard_negatives.mine_hard_negatives, neighbours.nearest_neighbours])
+def test_stored_parts_do_not_grow_with_the_rows(spark, monkeypatch, search):
+    """Each pair of parts is a task that the driver keeps, so more blocks must not mean more parts."""
+    monkeypatch.setattr(vector_blocks, "ROW_PARTS", 3, raising=False)
+    monkeypatch.setattr(vector_blocks, "QUERY_PARTS", 2, raising=False)
+    table = table_of(spark, made_up_vectors(7, 120, 4, 3))
+    found = search(table, F.col("vec_id") % 5 == 0, block_rows=10)
+    assert len(found.inputFiles()) <= 3 + 2
+    if search is not neighbours.nearest_neighbours:
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, search(table, F.col("vec_id") % 5 == 0).collect()))
+
+
+def test_answers_are_not_gathered_for_a_broadcast(spark):
+    queries, answers = spark.createDataFrame([(1, "a"), (2, "b")], "block long, name string"), spark.createDataFrame([(1, 5)], "block long, score int")
+    found = vector_blocks.with_answers(queries, answers, "block", "left")
+    assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 5), (2, "b", None)]
