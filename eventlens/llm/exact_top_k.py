@@ -10,19 +10,23 @@ only its own part of every score.
    entries.
 3. Resolve: entries that may still reach the cutoff get their missing parts,
    and the best k of them are exact.
+
+The lists are stored block by block.  Where a block of queries meets a block of
+rows, all lists send their entries for this pair, and these are resolved on
+the spot.  Only each query's best rows and its cutoff are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.vector_blocks import best_rows, finite, matrix, meetings, padded, products, store_blocks, top_of_each, whole_numbers
+from eventlens.llm.vector_blocks import best_rows, finite, matrix, meetings, padded, products, query_parts, row_parts, store_blocks
+from eventlens.llm.vector_blocks import top_of_each, whole_numbers, with_answers
 from eventlens.session import materialize, ship_package
 
 LOWEST = np.iinfo(np.int64).min
@@ -99,8 +103,8 @@ def highest_products(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
         return {"ids": batch.column("id").to_numpy().tobytes(), "parts": [np.ascontiguousarray(values[:, p]).tobytes() for p in parts]}
 
     layout = "ids binary, parts array<binary>"
-    blocks = store_blocks(rows.select("id", "vector").repartition(-(-size["rows"] // block_rows)), pack, layout, block_rows, "vector-blocks")
-    queries = store_blocks(rows.where("is_query").select("id", "vector").repartition(-(-size["queries"] // QUERY_BLOCK_ROWS)), pack, layout,
+    blocks = store_blocks(rows.select("id", "vector").repartition(row_parts(size["rows"], block_rows)), pack, layout, block_rows, "vector-blocks")
+    queries = store_blocks(rows.where("is_query").select("id", "vector").repartition(query_parts(size["queries"], QUERY_BLOCK_ROWS)), pack, layout,
                            QUERY_BLOCK_ROWS, "query-blocks").select(
         F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("parts").alias("query_parts"))
 
@@ -113,55 +117,33 @@ def highest_products(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
             found[c["at"]] = c["score"]
         return found
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
                 query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                columns, thresholds = parts[row["part"]], None
+                asked, held = ([ints(d, p) for d, p in zip(row[name], parts)] for name in ("query_parts", "parts"))
+                cutoffs = thresholds = None
                 if row["cutoffs"] is not None:
                     cutoffs = dense(row["cutoffs"], len(query_ids))
                     thresholds = np.where(cutoffs == LOWEST, LOWEST, -(-cutoffs // len(parts)))
-                found = partial_entries(query_ids, ints(row["query_values"], columns), ids, ints(row["values"], columns), count, thresholds)
-                yield pa.record_batch({"query_block": [row["query_block"]], "block": [row["block"]],
-                                       "entries": [b"".join(x.tobytes() for x in found)]})
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
-                query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                entries = []
-                for data in row["entries"]:
-                    n = len(data) // 16
-                    entries.append((np.frombuffer(data, np.int32, n), np.frombuffer(data, np.int32, n, 4 * n), np.frombuffer(data, np.int64, n, 8 * n)))
+                entries = [partial_entries(query_ids, q, ids, r, count, thresholds) for q, r in zip(asked, held)]
                 if not sum(len(q) for q, _, _ in entries):
                     continue
-                cutoffs = None if row["cutoffs"] is None else dense(row["cutoffs"], len(query_ids))
-                query, found, score = resolve(entries, [ints(d, p) for d, p in zip(row["query_parts"], parts)],
-                                              [ints(d, p) for d, p in zip(row["parts"], parts)], cutoffs)
+                query, found, score = resolve(entries, asked, held, cutoffs)
                 best = top_of_each(query, score, ids[found], count)
                 yield pa.record_batch({"query_block": np.full(len(best), row["query_block"]), "at": query[best].astype(np.int32),
                                        "query_id": query_ids[query[best]], "vec_id": ids[found[best]], "score": score[best]})
 
     def phase(queries: DataFrame) -> DataFrame:
         """Whole scores of the entries that the lists send: the best ones, or all that the cutoffs ask for."""
-        def part_of(table: DataFrame, columns: list[str], values: str, part: int, name: str) -> DataFrame:
-            return table.select(*columns, F.col(values)[part].alias(name))
-
-        sent = reduce(DataFrame.unionByName, [
-            meetings(part_of(blocks, ["block", "ids"], "parts", i, "values"),
-                     part_of(queries, ["query_block", "query_ids", "cutoffs"], "query_parts", i, "query_values")).withColumn("part", F.lit(i))
-            for i in range(len(parts))]).mapInArrow(send, "query_block long, block long, entries binary")
-        met = sent.groupBy("query_block", "block").agg(F.collect_list("entries").alias("entries"))
-        whole = met.join(queries, "query_block").join(blocks, "block").mapInArrow(
-            settle, "query_block long, at int, query_id long, vec_id long, score long")
+        whole = meetings(blocks, queries).mapInArrow(search, "query_block long, at int, query_id long, vec_id long, score long")
         return best_rows(whole, ["query_block", "at"], count)
 
     no_cutoff = F.lit(None).cast("array<struct<at:int,score:long>>")
     cutoffs = phase(queries.withColumn("cutoffs", no_cutoff)).where(F.col("rank") == count).groupBy("query_block").agg(
         F.collect_list(F.struct("at", "score")).alias("cutoffs"))
-    asked = materialize(queries.join(cutoffs, "query_block", "left").withColumn(
+    asked = materialize(with_answers(queries, cutoffs, "query_block", "left").withColumn(
         "cutoffs", F.coalesce("cutoffs", F.array().cast("array<struct<at:int,score:long>>"))), "query-cutoffs")
     return phase(asked).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 

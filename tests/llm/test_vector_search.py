@@ -92,7 +92,7 @@ def test_product_queries_meet_all_rows_without_copies(spark):
     assert meets_without_copies(exact_top_k.highest_products(table_of(spark, rows), F.col("vec_id") % 5 == 0, block_rows=20))
 
 
-@pytest.mark.parametrize("search", [hard_negatives.mine_hard_negatives, neighbours.nearest_neighbours])
+@pytest.mark.parametrize("search", [hard_negatives.mine_hard_negatives, exact_top_k.highest_products, neighbours.nearest_neighbours])
 def test_stored_parts_do_not_grow_with_the_rows(spark, monkeypatch, search):
     """Each pair of parts is a task that the driver keeps, so more blocks must not mean more parts."""
     monkeypatch.setattr(vector_blocks, "ROW_PARTS", 3, raising=False)
@@ -104,6 +104,12 @@ def test_stored_parts_do_not_grow_with_the_rows(spark, monkeypatch, search):
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, search(table, F.col("vec_id") % 5 == 0).collect()))
 
 
+def test_entries_of_the_lists_are_resolved_where_blocks_meet(spark):
+    found = exact_top_k.highest_products(table_of(spark, made_up_vectors(8, 60, 4, 3)), F.col("vec_id") % 5 == 0, block_rows=20)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("CartesianProduct") == 1
+
+
 def test_answers_are_not_gathered_for_a_broadcast(spark):
     queries, answers = spark.createDataFrame([(1, "a"), (2, "b")], "block long, name string"), spark.createDataFrame([(1, 5)], "block long, score int")
     found = vector_blocks.with_answers(queries, answers, "block", "left")
