@@ -81,15 +81,23 @@ def _slide_traffic(clicks: DataFrame, size_ms: int, slide_ms: int, user: str, ts
     """Rows (``pv``) and exact distinct users (``uv``) per sliding window.
 
     A user is new in a window if the window starts after the last slot that
-    saw the user before.  Users are counted per slot and such earlier slot,
-    and only these few counts are copied to the windows, not the users.  The
-    ordered step sees one row per user and slot, however many clicks there are.
+    saw the user before.  Rows are counted per slot and such earlier slot,
+    and only these few counts are copied to the windows, not the users.
+
+    Each user's rows are put in order one stretch of ten window lengths at a
+    time, so a user who is always there fills no task.  Rows that share
+    a window with the next stretch also go there, only to be seen as earlier ones.
+    They are not combined before the shuffle: few users come twice in a slot, and a
+    table of all users and slots of a file would have to fit one task.
     """
-    slots = clicks.groupBy(F.col(user).alias("_user"), tumble_start(ts, slide_ms).alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.lag("_slot").over(Window.partitionBy("_user").orderBy("_slot"))
+    length = 10 * size_ms
+    stretches = F.sequence(tumble_start("_slot", length), tumble_start(F.col("_slot") + (size_ms - 1), length), F.lit(length).cast("bigint"))
+    rows = clicks.select(F.col(user).alias("_user"), tumble_start(ts, slide_ms).alias("_slot")).withColumn("_stretch", F.explode(stretches))
+    before = F.lag("_slot").over(Window.partitionBy("_user", "_stretch").orderBy("_slot"))
+    seen = rows.withColumn("_before", before).where(F.col("_stretch") == tumble_start("_slot", length))
     # Slots further back than a window's length share no window with this one.
-    seen = slots.withColumn("_before", before).withColumn("_before", F.when(F.col("_before") > F.col("_slot") - size_ms, F.col("_before")))
-    counts = seen.groupBy("_slot", "_before").agg(F.sum("_n").alias("_n"), F.count("_user").alias("_users"))
+    seen = seen.withColumn("_before", F.when(F.col("_before") > F.col("_slot") - size_ms, F.col("_before")))
+    counts = seen.groupBy("_slot", "_before").agg(F.count(F.lit(1)).alias("_n"), F.count("_user").alias("_users"))
     new = F.when(F.col("_before").isNull() | (F.col("window_start") > F.col("_before")), F.col("_users")).otherwise(0)
     return _with_slide(counts, "_slot", size_ms, slide_ms).groupBy("window_start", "window_end").agg(
         F.sum("_n").alias("pv"), F.sum(new).alias("uv"))

@@ -60,3 +60,21 @@ def test_visitors_are_not_copied_to_every_window(clicks):
     assert "distinct" not in plan_of(found, "optimizedPlan")
     assert {r.window_start: r.uv for r in found.collect()} == {
         -8000: 1, -6000: 2, -4000: 2, -2000: 2, 0: 2, 2000: 2, **dict.fromkeys([4000, 6000, 8000, 10000], 1), **dict.fromkeys(range(36000, 46000, 2000), 1)}
+
+
+def test_visitors_of_all_slots_need_not_fit_one_task(clicks):
+    """Clicks are not combined by visitor and slot before the shuffle, and put in order one stretch of time at a time."""
+    plan = plan_of(windows.slide_unique(clicks), "optimizedPlan")
+    assert not re.search(r"Aggregate \[_user", plan) and re.search(r"Window .*\[_user#\d+, _stretch#\d+L\]", plan)
+
+
+def test_visitors_are_known_across_stretches(spark):
+    """A stretch is 100 s long; clicks just before its end share windows with those just after."""
+    times = {"a": [91000, 97999, 99999, 100000, 104000], "b": [98000, 107999, 108000], "c": [-1, 0, 200000], "d": [95000] * 3}
+    table = spark.createDataFrame([(u, t) for u, all_times in times.items() for t in all_times], "user_id string, ts_ms long")
+    want = {}
+    for start in range(-20000, 210000, 2000):
+        seen = [u for u, all_times in times.items() for t in all_times if start <= t < start + 10000]
+        if seen:
+            want[start] = len(seen), len(set(seen))
+    assert {r.window_start: (r.pv, r.uv) for r in windows.slide_views_per_visitor(table).collect()} == want
