@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Row
 
-from eventlens.operators import overlap, timers, windows
+from eventlens.operators import journeys, overlap, timers, windows
 from eventlens.plans import text
 
 CLICKS = [("a", "./prod?id=1", 1000), ("a", "./prod?id=2", 11000), ("b", "./prod?id=1", 3000), ("b", "./prod?id=2", 3000), ("a", None, 45000)]
@@ -48,6 +49,14 @@ def test_pairs_of_products_are_counted_once(clicks):
     assert sorted(map(tuple, found.collect())) == [("1", 1, "2", 2, 1.0), ("2", 1, "1", 2, 1.0)]
 
 
+def test_page_moves_read_the_views_once(clicks):
+    found = journeys.page_moves(clicks.selectExpr("*", "coalesce(ts_ms, 0) AS seq"), gap_ms=5000)
+    assert sorted(map(str, found.collect())) == sorted(map(str, [
+        Row(from_url=start, to_url=end, moves=n, users=n) for start, end, n in (
+            (None, "./prod?id=1", 2), ("./prod?id=1", "./prod?id=2", 1), ("./prod?id=1", None, 1), (None, "./prod?id=2", 1), ("./prod?id=2", None, 2))]))
+    assert plan_of(found, "executedPlan").split("Initial Plan")[0].count("Scan parquet") == 1
+
+
 def test_views_per_visitor_do_not_copy_visitors(clicks):
     found = windows.slide_views_per_visitor(clicks)
     assert "distinct" not in plan_of(found, "optimizedPlan")

@@ -110,6 +110,14 @@ def test_page_moves(spark, base):
     check(clicks.page_flow_job(spark, base), plain_moves(views, 1800000), "from_url to_url moves users")
 
 
+def test_page_moves_without_times_or_users(spark):
+    """Views without a time come before all others, and those without a user share one."""
+    rows = [(1, "a", "x", None), (2, "a", "y", None), (3, "a", "z", 700000), (4, "b", "x", None), (5, None, "x", 5), (6, None, "y", 650000), (7, None, "y", None)]
+    views = spark.createDataFrame(rows, "seq long, user_id string, url string, ts_ms long")
+    check(page_moves(views), [(None, "x", 2, 2), ("x", "y", 2, 2), ("y", "z", 1, 1), ("z", None, 1, 1), ("x", None, 1, 1),
+                              (None, "y", 1, 1), ("y", "x", 1, 1), ("y", None, 1, 1)], "from_url to_url moves users")
+
+
 def test_every_view_is_entered_and_left(spark, sf0001):
     views = clicks.page_views(spark, sf0001)
     want = {r["url"]: r["n"] for r in views.where("url IS NOT NULL").select("user_id", "url", "ts_ms").distinct().groupBy("url").agg(F.count("*").alias("n")).collect()}
