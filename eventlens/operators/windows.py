tumble_full_window: hand windows to the function as arrays

Symptom: tumble_full_window used far more CPU than its work needs, nearly all of it in Python.
Evidence: 2,000,000 readings fall into 1,631,003 windows. Python took 5,254 of 5,573 CPU seconds per input GB, as each window of one or two rows became a pandas DataFrame of its own.
Fix: apply_full_window can pass a window's rows as a dict of one NumPy array per column (as_arrays=True), and this job does so. Functions that take a DataFrame work as before. Each call still gets all columns and rows of its window.
Effect: at 1 GB of input CPU 1039 -> 257 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6364 -> 887 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 789 -> 250 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -202,15 +202,18 @@ def session_count(readings: DataFrame, gap_ms: int = 60000, key: str = "id",
         F.sum("_rows").alias("count"))
 
 
-def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame | dict[str, np.ndarray]], pd.DataFrame | list[tuple]],
                       schema: StructType | str, size_ms: int = 15000, key: str = "id",
-                      ts: str = "ts_ms") -> DataFrame:
+                      ts: str = "ts_ms", as_arrays: bool = False) -> DataFrame:
     """Hand all rows of each (key, tumbling window) to one call of ``fn``.
 
     ``fn`` receives a pandas DataFrame with the group's rows plus
     ``window_start`` and ``window_end`` and returns rows of ``schema``: a
     pandas DataFrame, or a list of tuples in schema order (cheaper: the rows
     of a whole Arrow batch become one DataFrame).
+    With ``as_arrays`` it receives the same rows as a dict of one NumPy array per
+    column.  This suits windows of few rows, where building a DataFrame for
+    each costs far more than the function itself.
     Rows are hash-partitioned by group and sorted inside each partition, so
     a group's rows are contiguous; Arrow batches stream through one Python
     worker per partition, which cuts them into whole groups.  Only one group
@@ -249,6 +252,13 @@ def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataF
             frames.append(pd.DataFrame.from_records(rows, columns=columns))
         return pd.concat(frames, ignore_index=True) if len(frames) != 1 else frames[0]
 
+    def in_groups(frame: pd.DataFrame, bounds: list[int]):
+        cuts = zip(bounds, bounds[1:])
+        if not as_arrays:
+            return (frame.iloc[a:b] for a, b in cuts)
+        arrays = {c: frame[c].to_numpy() for c in frame}
+        return ({c: values[a:b] for c, values in arrays.items()} for a, b in cuts)
+
     def per_partition(batches):
         pending = None
         for batch in batches:
@@ -256,20 +266,20 @@ def apply_full_window(readings: DataFrame, fn: Callable[[pd.DataFrame], pd.DataF
             if not len(frame):
                 continue
             starts = group_starts(frame)
-            bounds = list(starts) + [len(frame)]
-            pending = frame.iloc[bounds[-2]:]
-            done = [fn(frame.iloc[a:b]) for a, b in zip(bounds[:-2], bounds[1:-1])]
+            pending = frame.iloc[starts[-1]:]
+            done = [fn(group) for group in in_groups(frame, starts.tolist())]
             if done:
                 yield as_frame(done)
         if pending is not None and len(pending):
-            yield as_frame([fn(pending)])
+            yield as_frame([fn(group) for group in in_groups(pending, [0, len(pending)])])
 
     return arranged.mapInPandas(per_partition, schema)
 
 
-def window_row_count(group: pd.DataFrame) -> list[tuple]:
+def window_row_count(group: pd.DataFrame | dict[str, np.ndarray]) -> list[tuple]:
     """Example full-window function: (id, window_end, number of rows)."""
-    return [(group["id"].iat[0], int(group["window_end"].iat[0]), len(group))]
+    ids, ends = np.asarray(group["id"]), np.asarray(group["window_end"])
+    return [(ids[0], int(ends[0]), len(ids))]
 
 
 def silences(readings: DataFrame, threshold_ms: int = 60000, key: str = "id", ts: str = "ts_ms") -> DataFrame:

@@ -216,7 +216,7 @@ def tumble_sensor_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def full_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
     src = readings(spark, base_dir).select("id", "ts_ms", "temperature")
     return windows.apply_full_window(src, windows.window_row_count,
-                                     "id string, window_end bigint, count bigint", 15000)
+                                     "id string, window_end bigint, count bigint", 15000, as_arrays=True)
 
 
 def session_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Long CSV fields, tiny readings, and unfinished stream attempts."""
+"""Long CSV fields, tiny readings, unfinished stream attempts, and windows longer than an Arrow batch."""
 
 from __future__ import annotations
 
+import pytest
+
 from eventlens.functions.parse import parse_click_csv_lines
 from eventlens.operators.changelog import mean_retractions
+from eventlens.operators.windows import apply_full_window
 from eventlens.sinks.files import read_batches, write_batch
 from eventlens.sources.ingest import failed_clicks, failures_per_hour
 
@@ -22,6 +25,24 @@ def test_means_of_tiny_readings(spark):
     assert [(r["seq"], r["is_add"], round(r["avg_temp"] * 1e7, 6)) for r in got] == [(1, True, 1.0), (2, False, 1.0), (2, True, 2.0)]
 
 
+@pytest.mark.parametrize("as_arrays", [False, True])
+def test_window_function_gets_whole_windows(spark, as_arrays):
+    def summary(group):
+        assert isinstance(group, dict) == as_arrays and list(group) == ["id", "ts_ms", "temperature", "window_start", "window_end"]
+        return [(list(group["id"])[0], int(max(group["window_end"])), len(group["id"]), int(sum(group["ts_ms"])), float(max(group["temperature"])))]
+
+    rows = [(name, at, at / 2) for name in ("a", "b", None) for at in (*range(0, 11), 15000, 15001, -1)]
+    readings = spark.createDataFrame(rows, "id string, ts_ms long, temperature double").repartition(5)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = apply_full_window(readings, summary, "id string, window_end long, n long, times long, highest double", as_arrays=as_arrays).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(got) == 9 and set(map(tuple, got)) == {
+        row for name in ("a", "b", None) for row in ((name, 0, 1, -1, -0.5), (name, 15000, 11, 55, 5.0), (name, 30000, 2, 30001, 7500.5))}
+
+
 def test_unfinished_attempt_is_not_read(spark, tmp_path):
     path = str(tmp_path / "out")
     write_batch(spark.range(10), path, 0)
